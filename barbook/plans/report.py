@@ -122,10 +122,17 @@ bars AS (
   WHERE ISIN IS NOT NULL AND Date IS NOT NULL AND Time IS NOT NULL
 )"""
 
-ROLLUP_CTE_SQL = (
-    "WITH"
-    + NORMALISED_BARS_SQL
-    + """,
+def rollup_cte_sql(bar_filter: str | None = None) -> str:
+    """The roll-up and report as SQL common table expressions, optionally over
+    the bars that satisfy ``bar_filter`` only."""
+    bars = NORMALISED_BARS_SQL
+    if bar_filter:
+        bars = bars.replace("WHERE ISIN IS NOT NULL", f"WHERE ({bar_filter}) AND ISIN IS NOT NULL")
+    return "WITH" + bars + ROLLUP_TAIL_SQL
+
+
+ROLLUP_TAIL_SQL = (
+    """,
 rollup AS (
   SELECT ISIN, Date, min(Time) AS Time,
          first(StartPrice ORDER BY Time, StartPrice) FILTER (WHERE StartPrice IS NOT NULL)
@@ -153,6 +160,7 @@ report AS (
 )
 """
 )
+ROLLUP_CTE_SQL = rollup_cte_sql()
 
 DAILY_ROLLUP_SQL = ROLLUP_CTE_SQL + "SELECT * FROM rollup"
 FIRST_BAR_TIME_SQL = "WITH" + NORMALISED_BARS_SQL + " SELECT ISIN, Date, min(Time) AS Time FROM bars GROUP BY ISIN, Date"
