@@ -90,10 +90,11 @@ def scan_since(bars: DataFrame, run_date: str, look_back_days: int = 1) -> DataF
     ).select(*REPORT_COLUMNS, "source_key")
 
 
-def normalised_bars(bars: DataFrame) -> DataFrame:
+def normalised_bars(bars: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Bars the report can group: ISIN, Date and Time present, NaN as NULL,
     Time zero-padded to ``HH:mm``. ISIN is kept exactly as stored, repeated rows
-    all count, and the delivery folder plays no part."""
+    all count, and the delivery folder plays no part. ``extra`` columns are
+    carried along unchanged."""
     return bars.where(
         F.col("ISIN").isNotNull() & F.col("Date").isNotNull() & F.col("Time").isNotNull()
     ).select(
@@ -103,6 +104,7 @@ def normalised_bars(bars: DataFrame) -> DataFrame:
         pad_time("Time").alias("Time"),
         *[null_if_nan(c).alias(c) for c in PRICE_COLUMNS],
         "TradedVolume",
+        *extra,
     )
 
 

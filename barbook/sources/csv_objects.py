@@ -68,6 +68,7 @@ BAR_SCHEMA = (
     "ISIN string, Mnemonic string, Date string, Time string, StartPrice double, "
     "EndPrice double, MinPrice double, MaxPrice double, TradedVolume bigint, source_key string"
 )
+BAR_SCHEMA_COLUMNS = [f.split(" ")[0] for f in BAR_SCHEMA.split(", ")]
 QUARANTINE_SCHEMA = "object_key string, line_no bigint, reason string"
 
 
