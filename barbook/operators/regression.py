@@ -63,6 +63,11 @@ def term_names(k: int = len(FEATURES)) -> list[str]:
     return [f"x{i}" for i in range(k)] + [f"x{i}x{j}" for i, j in term_pairs(k)]
 
 
+def feature_label_projection(report: DataFrame) -> DataFrame:
+    """The regression's five features and its label, keyed by ISIN and datetime."""
+    return report.select("ISIN", "datetime", *FEATURES, LABEL)
+
+
 def polynomial_features(report: DataFrame, keys: tuple[str, ...] = ("ISIN", "datetime")) -> DataFrame:
     """The five raw features as ``x0 … x4``, their 15 products and the label."""
     xs = [F.col(f).cast("double") for f in FEATURES]

@@ -93,6 +93,11 @@ def feature_label_bins(spark: SparkSession, folder: str) -> DataFrame:
     return reg.feature_label_bins(_report(spark, folder), 1.0)
 
 
+def feature_label_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """The five regression features and the label of every report row."""
+    return reg.feature_label_projection(_report(spark, folder))
+
+
 def polynomial_features(spark: SparkSession, folder: str) -> DataFrame:
     """The five features, their 15 products and the label, per report row."""
     return reg.polynomial_features(_report(spark, folder))
@@ -136,6 +141,11 @@ SELECT ISIN, datetime, x0, x1, x2, x3, x4, """
     + _PRODUCTS
     + ", label FROM f"
 )
+FEATURE_LABEL_PROJECTION_SQL = (
+    ROLLUP_CTE_SQL
+    + """SELECT ISIN, datetime, opening_price_eur, minimum_price_eur, maximum_price_eur,
+       daily_traded_volume, StartPrice_eur, EndPrice_eur FROM report"""
+)
 FEATURE_LABEL_BINS_SQL = (
     ROLLUP_CTE_SQL
     + """SELECT CAST(floor(minimum_price_eur / 1.0) AS BIGINT) AS x_bin,

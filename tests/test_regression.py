@@ -14,6 +14,7 @@ from barbook.plans import regression as plans
 from tests.oracle import assert_same
 
 SQL_CASES = [
+    ("feature_label_projection", plans.feature_label_projection, plans.FEATURE_LABEL_PROJECTION_SQL),
     ("polynomial_features", plans.polynomial_features, plans.POLYNOMIAL_FEATURES_SQL),
     ("feature_label_bins", plans.feature_label_bins, plans.FEATURE_LABEL_BINS_SQL),
     ("feature_label_pairs", plans.feature_label_pairs, plans.FEATURE_LABEL_PAIRS_SQL),
