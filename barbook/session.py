@@ -45,3 +45,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a table folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def spread(df, key: str, min_partitions: int | None = None):
+    """Hash-distribute ``df`` on ``key`` when it has fewer partitions than the
+    cluster can run at once (a small table stored as one file scans as a
+    single task). Large inputs already have more partitions and pass through
+    unchanged, so this never adds a shuffle where parallelism already exists."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barbook.functions import folder_of, is_calendar_date, pad_time
+from barbook.session import spread
 from barbook.sources.bars import BAR_TYPES, PRICE_COLUMNS, REPORT_COLUMNS
 
 NULL_TOKENS = ["", "NA", "null", "NaN", "n/a"]
@@ -106,7 +107,7 @@ def object_lines(objects: DataFrame) -> DataFrame:
     without BOM and line end), ``header_fields``, ``line_no`` (1-based, counting
     the header and empty lines) and ``line`` (without its line end). The
     header line itself is included with ``line_no`` 1."""
-    dated = objects.where(is_calendar_date(folder_of("object_key")))
+    dated = spread(objects.where(is_calendar_date(folder_of("object_key"))), "object_key")
     text = F.regexp_replace(F.col("content"), "^\ufeff", "")
     lines = F.transform(F.split(text, "\n", -1), lambda s: F.regexp_replace(s, "\r$", ""))
     with_header = dated.select(
@@ -157,29 +158,28 @@ def _valid(name: str, value: Column) -> Column:
 
 def classify_lines(objects: DataFrame) -> DataFrame:
     """Data lines of objects that have every report column, each with its typed
-    bar columns and ``reason`` (NULL for accepted lines)."""
+    bar columns and ``reason`` (NULL for accepted lines).
+
+    The nine raw values are projected once; validation and casting then read
+    those columns, so no field lookup is repeated per check."""
     lines = object_lines(objects).where((F.col("line_no") > 1) & (F.col("line") != ""))
     lines = lines.where(_has_columns(REPORT_COLUMNS)).withColumn("fields", tokenise(F.col("line")))
-    values = {c: _present(_field(c)) for c in REPORT_COLUMNS}
-    bad_value = F.lit(False)
-    for c, v in values.items():
-        bad_value = bad_value | ~_valid(c, v)
-    count_ok = F.col("line").rlike(WELL_FORMED_LINE) & (
-        F.size("fields") == F.size("header_fields")
+    count_ok = F.col("line").rlike(WELL_FORMED_LINE) & (F.size("fields") == F.size("header_fields"))
+    raw = lines.select(
+        F.col("object_key").alias("source_key"),
+        "line_no",
+        count_ok.alias("_count_ok"),
+        *[_present(_field(c)).alias(c) for c in REPORT_COLUMNS],
     )
-    reason = F.when(~count_ok, "field_count").when(bad_value, "bad_value")
+    bad_value = F.lit(False)
+    for c in REPORT_COLUMNS:
+        bad_value = bad_value | ~_valid(c, F.col(c))
+    reason = F.when(~F.col("_count_ok"), "field_count").when(bad_value, "bad_value")
     typed = []
     for c in REPORT_COLUMNS:
-        v = values[c]
-        if c == "Time":
-            v = pad_time(v)
+        v = pad_time(F.col(c)) if c == "Time" else F.col(c)
         typed.append(v.try_cast(BAR_TYPES[c]).alias(c) if BAR_TYPES[c] != "string" else v.alias(c))
-    return lines.select(
-        *typed,
-        F.col("object_key").alias("source_key"),
-        "line_no",
-        reason.alias("reason"),
-    )
+    return raw.select(*typed, "source_key", "line_no", reason.alias("reason"))
 
 
 def missing_column_objects(objects: DataFrame) -> DataFrame:
