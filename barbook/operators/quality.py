@@ -73,13 +73,36 @@ DUPLICATE_KEY_COLUMNS = [
 ]
 
 
+def _fingerprint(df: DataFrame, keys: list[str]) -> F.Column:
+    """A 64-bit hash of the key columns that equal rows always share: doubles
+    are hashed after mapping every NaN to one NaN and -0.0 to 0.0, as Spark's
+    grouping does. Different rows may collide; the exact grouping decides."""
+    parts = []
+    for c in keys:
+        if dict(df.dtypes)[c] == "double":
+            parts.append(F.nanvl(F.col(c), F.lit(float("nan"))) + F.lit(0.0))
+        else:
+            parts.append(F.col(c))
+    return F.xxhash64(*parts)
+
+
 def duplicate_bar_lines(bars: DataFrame, key_columns: list[str] | None = None) -> DataFrame:
     """Groups of bar lines equal in every column but ``source_key`` that occur
     at least twice, with their copy count and number of distinct objects.
-    Grouping treats NULL as equal to NULL and NaN as equal to NaN."""
+    Grouping treats NULL as equal to NULL and NaN as equal to NaN.
+
+    Repeats are rare, so the rows are not shuffled whole: first only a 64-bit
+    fingerprint per row is aggregated (with map-side combining) to find the
+    fingerprints seen twice, then only rows carrying such a fingerprint are
+    grouped exactly. The candidate set is joined without a broadcast hint;
+    adaptive execution broadcasts it only when its measured size is small and
+    uses a shuffle join otherwise."""
     keys = [c for c in (key_columns or DUPLICATE_KEY_COLUMNS) if c in bars.columns]
+    keyed = bars.select(*keys, "source_key", _fingerprint(bars, keys).alias("_fp"))
+    repeated = keyed.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_fp")
+    candidates = keyed.join(repeated, "_fp", "left_semi")
     return (
-        bars.groupBy(*keys)
+        candidates.groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("source_key").alias("n_objects"),
