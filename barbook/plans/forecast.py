@@ -97,32 +97,55 @@ def lstm_predict(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def per_instrument_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Next-day forecasts from each instrument's own previous seven report days,
-    with one model trained on every instrument's training windows."""
-    report = daily_report(read_price_bars(spark, folder))
+def run_per_instrument_forecast(report: DataFrame, cfg: fc.TrainConfig = QUERY_CONFIG) -> DataFrame:
+    """Forecasts of each instrument's test days from its own previous seven
+    days, with one model trained on every instrument's training windows.
+    Columns: ISIN, k, datetime, actual, predicted, previous (the naive
+    forecast: the instrument's previous report value)."""
     wins = sequence.per_instrument_windows(report)
-    model = fc.train_distributed(wins.where(F.col("split") == "train"), QUERY_CONFIG)
+    model = fc.train_distributed(wins.where(F.col("split") == "train"), cfg)
     bounds = report.groupBy("ISIN").agg(F.min("EndPrice_eur").alias("lo"), F.max("EndPrice_eur").alias("hi"))
     test = wins.where(F.col("split") == "test").join(bounds, "ISIN")
+    span = F.col("hi") - F.col("lo")
     return fc.predict_windows(test.select("ISIN", "k", "datetime", "x", "y", "lo", "hi"), model).select(
         "ISIN",
         "k",
         "datetime",
         F.col("y").alias("actual"),
-        (F.col("p") * (F.col("hi") - F.col("lo")) + F.col("lo")).alias("predicted"),
+        (F.col("p") * span + F.col("lo")).alias("predicted"),
+        (F.col("x")[sequence.LOOK_BACK - 1] * span + F.col("lo")).alias("previous"),
     )
 
 
-def per_instrument_metrics(predictions: DataFrame, windows: DataFrame) -> DataFrame:
-    """Test RMSE per instrument and overall (ISIN NULL), next to the
-    previous-value RMSE, from forecasts and the windows they came from."""
+def per_instrument_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-day forecasts from each instrument's own previous seven report days."""
+    report = daily_report(read_price_bars(spark, folder))
+    return run_per_instrument_forecast(report).drop("previous")
+
+
+def per_instrument_metrics(forecasts: DataFrame) -> DataFrame:
+    """Test RMSE of the model and of the previous-value forecast per
+    instrument, plus an overall row with ISIN NULL (one ``rollup``)."""
     err = F.col("predicted") - F.col("actual")
-    return predictions.rollup("ISIN").agg(
-        F.count(F.lit(1)).alias("n_test"), F.sqrt(F.avg(err * err)).alias("model_rmse")
+    naive = F.col("previous") - F.col("actual")
+    return forecasts.rollup("ISIN").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.sqrt(F.avg(err * err)).alias("model_rmse"),
+        F.sqrt(F.avg(naive * naive)).alias("previous_value_rmse"),
     )
 
 
+def per_instrument_forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-instrument and overall test RMSE next to the previous-value RMSE."""
+    report = daily_report(read_price_bars(spark, folder))
+    return per_instrument_metrics(run_per_instrument_forecast(report))
+
+
+def lstm_forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Test RMSE of the series forecast next to the previous-value RMSE."""
+    return run_forecast(_series(spark, folder)).metrics
+
+
 def day_report_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Whole one-day run: publish the run date's report, export it with
     positions, read the export back and forecast from that series."""

@@ -55,3 +55,11 @@ def test_saved_weights_reload_identically(spark, tmp_path):
 def test_too_short_series_is_a_clear_error(spark):
     with pytest.raises(sequence.SeriesTooShort):
         plans.run_forecast(_sine_series(spark, 8))
+
+
+def test_per_instrument_metrics_have_an_overall_row(spark, sf001):
+    rows = plans.per_instrument_forecast_metrics(spark, sf001).collect()
+    overall = [r for r in rows if r["ISIN"] is None]
+    assert len(overall) == 1
+    assert overall[0]["n_test"] == sum(r["n_test"] for r in rows if r["ISIN"] is not None)
+    assert all(math.isfinite(r["model_rmse"]) and math.isfinite(r["previous_value_rmse"]) for r in rows)
