@@ -57,37 +57,41 @@ def bar_projection(bars: DataFrame) -> DataFrame:
     return bars.select(*REPORT_COLUMNS)
 
 
-def scan_day(bars: DataFrame, run_date: str) -> DataFrame:
-    """Bars delivered under the ``<run_date>/`` folder, whatever their own Date.
-
-    The prefix test is pushed to the Parquet scan as a string-prefix filter.
-    """
+def in_day_folder(run_date: str, key_col: str = "source_key") -> F.Column:
+    """True for keys under the ``<run_date>/`` folder. A string-prefix test, so
+    Spark pushes it into the Parquet scan."""
     day = dt.date.fromisoformat(run_date).isoformat()
-    return bars.where(F.col("source_key").startswith(day + "/")).select(
-        *REPORT_COLUMNS, "source_key"
+    return F.col(key_col).startswith(day + "/")
+
+
+def in_since_folders(run_date: str, look_back_days: int = 1, key_col: str = "source_key") -> F.Column:
+    """True for keys in a valid date folder on or after ``run_date`` minus the
+    look-back, with no upper bound. Valid ``yyyy-MM-dd`` names sort like their
+    dates, so the leading key range test is a safe superset that the Parquet
+    scan can use to skip row groups; the calendar-date test then decides."""
+    cutoff = since_cutoff(run_date, look_back_days)
+    folder = folder_of(key_col)
+    return (
+        (F.col(key_col) >= F.lit(cutoff))
+        & is_calendar_date(folder)
+        & (folder.try_cast("date") >= F.lit(cutoff).cast("date"))
     )
 
 
+def scan_day(bars: DataFrame, run_date: str) -> DataFrame:
+    """Bars delivered under the ``<run_date>/`` folder, whatever their own Date."""
+    return bars.where(in_day_folder(run_date)).select(*REPORT_COLUMNS, "source_key")
+
+
 def since_cutoff(run_date: str, look_back_days: int = 1) -> str:
     """First folder date a since-date scan selects: the run date minus the look-back."""
     return (dt.date.fromisoformat(run_date) - dt.timedelta(days=look_back_days)).isoformat()
 
 
 def scan_since(bars: DataFrame, run_date: str, look_back_days: int = 1) -> DataFrame:
-    """Bars of every valid date folder on or after ``run_date - look_back_days``.
-
-    There is no upper bound; folders whose name is not a date are skipped.
-    Valid ``yyyy-MM-dd`` folder names sort like their dates, so the key range
-    test is a safe superset that the Parquet scan can use to skip row groups;
-    the calendar-date test then decides.
-    """
-    cutoff = since_cutoff(run_date, look_back_days)
-    folder = folder_of("source_key")
-    return bars.where(
-        (F.col("source_key") >= F.lit(cutoff))
-        & is_calendar_date(folder)
-        & (folder.try_cast("date") >= F.lit(cutoff).cast("date"))
-    ).select(*REPORT_COLUMNS, "source_key")
+    """Bars of every valid date folder on or after ``run_date - look_back_days``;
+    folders whose name is not a date are skipped."""
+    return bars.where(in_since_folders(run_date, look_back_days)).select(*REPORT_COLUMNS, "source_key")
 
 
 def normalised_bars(bars: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

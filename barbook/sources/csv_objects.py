@@ -77,11 +77,8 @@ def read_csv_objects(spark: SparkSession, root: str) -> DataFrame:
     """CSV files under a folder tree as ``(object_key, content)``, one row per
     file, the key being the path relative to ``root``."""
     base = root.rstrip("/") + "/"
-    files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(root)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")
     )
     key = F.regexp_replace(F.col("path"), r"^.*?" + _regex_literal(base.split("://")[-1]), "")
     return files.select(key.alias("object_key"), "content")
