@@ -47,7 +47,8 @@ STATE_MERGE = {
 }
 
 
-def _state_aggregates() -> list:
+def state_aggregates() -> list:
+    """The aggregate expressions of the mergeable roll-up state."""
     start, end = F.col("StartPrice"), F.col("EndPrice")
     return [
         F.min("Time").alias("Time"),
@@ -68,7 +69,7 @@ def _state_aggregates() -> list:
 
 def rollup_state(normalised: DataFrame) -> DataFrame:
     """Mergeable per-(ISIN, Date) state of normalised bars."""
-    return normalised.groupBy(*KEYS).agg(*_state_aggregates())
+    return normalised.groupBy(*KEYS).agg(*state_aggregates())
 
 
 def merge_rollup_state(states: DataFrame) -> DataFrame:

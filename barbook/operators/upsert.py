@@ -68,14 +68,20 @@ class StoredReport:
     def merge(self, bars: DataFrame) -> None:
         """Merge a batch of delivered bars (with ``source_key``) into the report."""
         normal = normalised_bars(bars, extra=("source_key",))
-        partial = normal.groupBy(*STATE_KEYS).agg(*rollup._state_aggregates())
+        partial = normal.groupBy(*STATE_KEYS).agg(*rollup.state_aggregates())
+        # Semi-joins on the partition column let Spark prune to the touched days:
+        # an object merged before has its partial states in the days of its own
+        # bars, so only those partitions are read, however long the history.
+        touched = normal.select("Date").distinct()
         if _path_exists(self.spark, self.state_path):
-            merged_keys = self.spark.read.parquet(self.state_path).select("source_key")
+            merged_keys = (
+                self.spark.read.parquet(self.state_path)
+                .join(touched, "Date", "left_semi")
+                .select("source_key")
+            )
             partial = partial.join(merged_keys, "source_key", "left_anti")
         partial.write.mode("append").partitionBy("Date").parquet(self.state_path)
 
-        # The semi-join on the partition column lets Spark prune to the touched days.
-        touched = normal.select("Date").distinct()
         state = self.spark.read.parquet(self.state_path).join(touched, "Date", "left_semi")
         days = with_datetime(rollup.finish_rollup(rollup.merge_rollup_state(state.drop("source_key"))))
         days = add_report_measures(days, self.rate)
