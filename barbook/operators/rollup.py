@@ -14,7 +14,7 @@ that has one; among bars at that minute the lowest price wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barbook.sources.bars import normalised_bars
@@ -93,11 +93,123 @@ def finish_rollup(state: DataFrame) -> DataFrame:
     )
 
 
+# Exact fixed-width ordering keys for the hash-aggregate path, all in a
+# 64-bit integer. A minute "HH:mm" becomes HH * 100 + mm, which orders exactly
+# like the text. A price p becomes m = rint(p * 10^6) when m / 10^6 gives back
+# exactly the same double and |p| < 10^8: on the rows that qualify (every
+# price with up to six decimals) the mapping is monotone and one-to-one.
+# key = minute * 2 * 10^14 + m + 10^14 stays below 2^63.
+_MICRO = 1_000_000.0
+_PRICE_LIMIT = 1e8
+_PRICE_SHIFT = 10**14
+_MINUTE_SCALE = 2 * 10**14
+_TIME_DIGITS = r"^[0-9]{2}:[0-9]{2}$"
+
+
+def _price_units(p: Column) -> Column:
+    """A price as an exact integer count of millionths, or NULL when it has
+    no such exact form or is out of range."""
+    m = F.rint(p * F.lit(_MICRO))
+    exact = (F.abs(p) < F.lit(_PRICE_LIMIT)) & (m / F.lit(_MICRO) == p)
+    return F.when(exact, m.cast("bigint"))
+
+
+def _minute(t: Column) -> Column:
+    return (F.substring(t, 1, 2).cast("int") * 100 + F.substring(t, 4, 2).cast("int")).cast("bigint")
+
+
+def _minute_text(m: Column) -> Column:
+    m = m.cast("int")
+    return F.concat(
+        F.lpad(F.floor(m / 100).cast("string"), 2, "0"), F.lit(":"), F.lpad((m % 100).cast("string"), 2, "0")
+    )
+
+
+def _minute_of(key: str) -> Column:
+    return F.floor(F.col(key) / F.lit(_MINUTE_SCALE))
+
+
+def fast_rollup_state(normalised: DataFrame) -> DataFrame:
+    """The same state as ``rollup_state``, with the bars hash-aggregated.
+
+    Bars whose minute is two digits, a colon and two digits and whose start
+    and end prices have exact integer keys (every ordinary bar) are combined
+    with fixed-width buffers only (``min_by``/``max_by`` over 64-bit keys), so
+    Spark hash-aggregates them and combines them before the shuffle. Any other
+    bar is kept apart by grouping on its own Time and prices as extra keys
+    (constant for ordinary bars). One scan, one hash aggregate over the bars;
+    the exact merge then runs on the rolled-up rows only. The result is
+    identical to ``rollup_state`` for every input."""
+    t, start, end = F.col("Time"), F.col("StartPrice"), F.col("EndPrice")
+    minute = F.when(t.rlike(_TIME_DIGITS), _minute(t))
+    start_units, end_units = _price_units(start), _price_units(end)
+    fits = F.coalesce(
+        minute.isNotNull()
+        & (start.isNull() | start_units.isNotNull())
+        & (end.isNull() | end_units.isNotNull()),
+        F.lit(False),
+    )
+    keyed = normalised.select(
+        *KEYS,
+        "StartPrice",
+        "EndPrice",
+        "MinPrice",
+        "MaxPrice",
+        "TradedVolume",
+        fits.alias("_fits"),
+        F.when(fits, minute).alias("_minute"),
+        F.when(fits, start_units).alias("_su"),
+        F.when(fits, end_units).alias("_eu"),
+        F.when(~fits, t).alias("_rt"),
+        F.when(~fits, start).alias("_rs"),
+        F.when(~fits, end).alias("_re"),
+    )
+    base = F.col("_minute") * F.lit(_MINUTE_SCALE) + F.lit(_PRICE_SHIFT)
+    open_key = F.when(start.isNotNull(), base + F.col("_su"))
+    close_key = F.when(end.isNotNull(), base - F.col("_eu"))
+    grouped = keyed.groupBy(*KEYS, "_fits", "_rt", "_rs", "_re").agg(
+        F.min("_minute").alias("_tmin"),
+        F.min(open_key).alias("_okey"),
+        F.min_by(start, open_key).alias("_open"),
+        F.max(close_key).alias("_ckey"),
+        F.max_by(end, close_key).alias("_close"),
+        F.min("MinPrice").alias("minimum_price_eur"),
+        F.max("MaxPrice").alias("maximum_price_eur"),
+        F.sum("TradedVolume").alias("volume_sum"),
+        F.min("StartPrice").alias("StartPrice_eur"),
+        F.min("EndPrice").alias("EndPrice_eur"),
+    )
+    fitted = F.col("_fits")
+    rare_time = F.col("_rt")
+    state = grouped.select(
+        *KEYS,
+        F.when(fitted, _minute_text(F.col("_tmin"))).otherwise(rare_time).alias("Time"),
+        F.when(
+            fitted & F.col("_okey").isNotNull(),
+            F.struct(_minute_text(_minute_of("_okey")).alias("t"), F.col("_open").alias("p")),
+        )
+        .when(~fitted & F.col("_rs").isNotNull(), F.struct(rare_time.alias("t"), F.col("_rs").alias("p")))
+        .alias("open_key"),
+        F.when(
+            fitted & F.col("_ckey").isNotNull(),
+            F.struct(_minute_text(_minute_of("_ckey")).alias("t"), (-F.col("_close")).alias("p")),
+        )
+        .when(~fitted & F.col("_re").isNotNull(), F.struct(rare_time.alias("t"), (-F.col("_re")).alias("p")))
+        .alias("close_key"),
+        "minimum_price_eur",
+        "maximum_price_eur",
+        "volume_sum",
+        "StartPrice_eur",
+        "EndPrice_eur",
+    )
+    return merge_rollup_state(state)
+
+
 def daily_rollup(bars: DataFrame) -> DataFrame:
     """One row per (ISIN, Date) of normalised bars with first bar time, open,
     close, low, high, volume (0 when all are missing) and the lowest start and
     end prices. No time-of-day filter and no null dropping."""
-    return finish_rollup(rollup_state(normalised_bars(bars)))
+    return finish_rollup(fast_rollup_state(normalised_bars(bars)))
 
 
 def first_bar_time(bars: DataFrame) -> DataFrame:

@@ -71,3 +71,36 @@ def test_open_close_on_every_bar_agree_with_rollup(spark):
     rollup = {(r["ISIN"], r["Date"]): (r["opening_price_eur"], r["closing_price_eur"]) for r in daily_rollup(bars).collect()}
     for r in bar_open_close(bars).collect():
         assert (r["opening_price"], r["closing_price"]) == rollup[(r["ISIN"], r["Date"])]
+
+
+def test_fast_rollup_equals_general_rollup_on_odd_values(spark):
+    from barbook.operators.rollup import fast_rollup_state, finish_rollup, rollup_state
+    from barbook.sources.bars import normalised_bars
+
+    # Made-up bars: ordinary ones next to times that are not HH:mm and prices
+    # without an exact 18-decimal form, on the same instrument-days.
+    rows = []
+    odd_times = ["08:00", "8:05", "ab:cd", "", "08:00:30", "23:59", "99:99", "7:5"]
+    odd_prices = [1.5, 1.5, 1e-9, 3e-19, 1e15, -2.25, 0.1 + 0.2, 7.0, None, 123456.789]
+    for i in range(400):
+        isin = f"I{i % 7}"
+        date = f"2022-12-{30 + i % 2}"
+        t = odd_times[i % len(odd_times)]
+        sp = odd_prices[i % len(odd_prices)]
+        ep = odd_prices[(i * 3 + 1) % len(odd_prices)]
+        rows.append((isin, None, date, t, sp, ep, 1.0, 2.0, i))
+    bars = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    n = normalised_bars(bars)
+    fast = {(r["ISIN"], r["Date"]): tuple(r) for r in finish_rollup(fast_rollup_state(n)).collect()}
+    general = {(r["ISIN"], r["Date"]): tuple(r) for r in finish_rollup(rollup_state(n)).collect()}
+    assert fast == general
+
+
+def test_rollup_hash_aggregates_ordinary_bars(spark, sf0001):
+    import os
+
+    from barbook.operators.rollup import daily_rollup
+
+    bars = spark.read.parquet(os.path.join(sf0001, "price_bars.parquet"))
+    plan = daily_rollup(bars)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan
