@@ -56,6 +56,20 @@ def qualifies(days: DataFrame) -> F.Column:
     return F.coalesce(time_of_day_between("datetime", WINDOW_START, WINDOW_END) & complete, F.lit(False))
 
 
+STATE_SCHEMA = (
+    "ISIN string, source_key string, Time string, "
+    "open_key struct<t: string, p: double>, close_key struct<t: string, p: double>, "
+    "minimum_price_eur double, maximum_price_eur double, volume_sum bigint, "
+    "StartPrice_eur double, EndPrice_eur double, Date string"
+)
+DAYS_SCHEMA = (
+    "datetime timestamp_ntz, ISIN string, opening_price_eur double, closing_price_eur double, "
+    "minimum_price_eur double, maximum_price_eur double, daily_traded_volume bigint, "
+    "StartPrice_eur double, EndPrice_eur double, desviacion_estandar double, "
+    "EndPrice_mxn double, in_report boolean, Date string"
+)
+
+
 class StoredReport:
     """A daily report stored under ``path`` and merged incrementally."""
 
@@ -65,28 +79,32 @@ class StoredReport:
         self.state_path = f"{path.rstrip('/')}/state"
         self.days_path = f"{path.rstrip('/')}/days"
 
+    def _read(self, path: str, schema: str, dates: list[str]) -> DataFrame:
+        # Explicit schemas skip footer inference; the literal date filter prunes
+        # partitions when the plan is made.
+        return self.spark.read.schema(schema).parquet(path).where(F.col("Date").isin(dates))
+
     def merge(self, bars: DataFrame) -> None:
         """Merge a batch of delivered bars (with ``source_key``) into the report."""
         normal = normalised_bars(bars, extra=("source_key",))
+        # The days a batch touches are bounded by the calendar, not by its size.
+        dates = [r[0] for r in normal.select("Date").distinct().collect()]
+        if not dates:
+            return
         partial = normal.groupBy(*STATE_KEYS).agg(*rollup.state_aggregates())
-        # Semi-joins on the partition column let Spark prune to the touched days:
-        # an object merged before has its partial states in the days of its own
+        # An object merged before has its partial states in the days of its own
         # bars, so only those partitions are read, however long the history.
-        touched = normal.select("Date").distinct()
         if _path_exists(self.spark, self.state_path):
-            merged_keys = (
-                self.spark.read.parquet(self.state_path)
-                .join(touched, "Date", "left_semi")
-                .select("source_key")
-            )
+            merged_keys = self._read(self.state_path, STATE_SCHEMA, dates).select("source_key")
             partial = partial.join(merged_keys, "source_key", "left_anti")
-        partial.write.mode("append").partitionBy("Date").parquet(self.state_path)
+        partial.repartition("Date").write.mode("append").partitionBy("Date").parquet(self.state_path)
 
-        state = self.spark.read.parquet(self.state_path).join(touched, "Date", "left_semi")
+        state = self._read(self.state_path, STATE_SCHEMA, dates)
         days = with_datetime(rollup.finish_rollup(rollup.merge_rollup_state(state.drop("source_key"))))
         days = add_report_measures(days, self.rate)
         (
             days.select(*REPORT_COLUMNS, qualifies(days).alias("in_report"), "Date")
+            .repartition("Date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("Date")
@@ -95,11 +113,13 @@ class StoredReport:
 
     def report(self) -> DataFrame:
         """The current report: every stored day that qualifies."""
-        return self.spark.read.parquet(self.days_path).where("in_report").select(*REPORT_COLUMNS)
+        return (
+            self.spark.read.schema(DAYS_SCHEMA).parquet(self.days_path).where("in_report").select(*REPORT_COLUMNS)
+        )
 
     def merged_objects(self) -> DataFrame:
         """Keys of the objects merged so far."""
-        return self.spark.read.parquet(self.state_path).select("source_key").distinct()
+        return self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path).select("source_key").distinct()
 
 
 def folders_in_order(bars: DataFrame) -> list[str]:
