@@ -9,6 +9,7 @@ from barbook.functions import folder_of
 from barbook.sources.bars import PRICE_COLUMNS
 
 TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]$"
+FLAG_SCHEMA = "source_key string, ISIN string, Date string, Time string, reason string"
 
 
 def late_bars(bars: DataFrame) -> DataFrame:

@@ -25,6 +25,16 @@ class ForecastRun:
     predictions: DataFrame  # pos, ISIN, datetime, actual, predicted
     metrics: DataFrame  # metric, value: n_test, model_rmse, previous_value_rmse
     model: fc.TrainedModel
+    baseline: DataFrame  # n_test, rmse, r2 of the previous-value forecast
+
+    def publish(self, path: str) -> DataFrame:
+        """Write the forecasts, then the metrics computed from the written
+        forecasts, under ``path``; return the forecasts read back. Inference
+        runs once and later readers do not depend on the training lineage."""
+        self.predictions.write.mode("errorifexists").parquet(f"{path}/forecasts")
+        written = self.predictions.sparkSession.read.parquet(f"{path}/forecasts")
+        _metrics(written, self.baseline).write.mode("errorifexists").parquet(f"{path}/metrics")
+        return written
 
 
 def _metrics(predictions: DataFrame, baseline: DataFrame, actual: str = "actual") -> DataFrame:
@@ -55,7 +65,7 @@ def run_forecast(series: DataFrame, cfg: fc.TrainConfig = QUERY_CONFIG) -> Forec
         (F.col("p") * F.lit(hi - lo) + F.lit(lo)).alias("predicted"),
     )
     baseline = sequence.forecast_metrics(sequence.previous_value_scores(series, stats["T"]))
-    return ForecastRun(predictions, _metrics(predictions, baseline), model)
+    return ForecastRun(predictions, _metrics(predictions, baseline), model, baseline)
 
 
 def _series(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,8 +73,9 @@ def _series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lstm_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """One-step-ahead forecasts of the report's lowest end price."""
-    return run_forecast(_series(spark, folder)).predictions
+    """One-step-ahead forecasts of the report's lowest end price; the test RMSE
+    next to the previous-value RMSE is written beside them."""
+    return run_forecast(_series(spark, folder)).publish(run_dir(spark, "lstm-forecast"))
 
 
 def lstm_train(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +131,11 @@ def run_per_instrument_forecast(report: DataFrame, cfg: fc.TrainConfig = QUERY_C
 def per_instrument_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next-day forecasts from each instrument's own previous seven report days."""
     report = daily_report(read_price_bars(spark, folder))
-    return run_per_instrument_forecast(report).drop("previous")
+    out = run_dir(spark, "instrument-forecast")
+    run_per_instrument_forecast(report).write.parquet(f"{out}/forecasts")
+    forecasts = spark.read.parquet(f"{out}/forecasts")
+    per_instrument_metrics(forecasts).write.parquet(f"{out}/metrics")
+    return forecasts.drop("previous")
 
 
 def per_instrument_metrics(forecasts: DataFrame) -> DataFrame:
@@ -154,4 +169,4 @@ def day_report_forecast(spark: SparkSession, folder: str) -> DataFrame:
     published = publish.run_day_report(spark, bars, publish.RUN_DATE, target, publish._now())
     export = store.export_with_positions(published.report, f"{target}/export_csv")
     series = store.read_export(spark, export).select("pos", "ISIN", "datetime", "EndPrice_eur")
-    return run_forecast(series).predictions
+    return run_forecast(series).publish(f"{target}/forecast")

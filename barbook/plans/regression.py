@@ -27,6 +27,13 @@ class RegressionRun:
     what_if: DataFrame  # the what-if inputs and prediction
     train_pairs: DataFrame  # ISIN, datetime, minimum_price_eur, EndPrice_eur
 
+    def write_reports(self, path: str) -> None:
+        """Write the held-out R-squared, the what-if prediction and the
+        training pairs as tables under ``path``."""
+        self.test_r2.write.mode("errorifexists").parquet(f"{path}/test_r2")
+        self.what_if.write.mode("errorifexists").parquet(f"{path}/what_if")
+        self.train_pairs.write.mode("errorifexists").parquet(f"{path}/train_pairs")
+
 
 def what_if_rows(spark: SparkSession, rows: list[dict] | None = None) -> DataFrame:
     """Feature rows to score; by default the single what-if row."""
@@ -62,8 +69,11 @@ def _report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_regression(spark: SparkSession, folder: str) -> DataFrame:
-    """Every report row with its split and the fitted model's prediction."""
-    return run_regression(_report(spark, folder)).predictions
+    """Every report row with its split and the fitted model's prediction; the
+    test R-squared, what-if prediction and training pairs are written beside it."""
+    run = run_regression(_report(spark, folder))
+    run.write_reports(run_dir(spark, "price-regression"))
+    return run.predictions
 
 
 def regression_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,17 +124,21 @@ def day_report_regression(spark: SparkSession, folder: str) -> DataFrame:
     """One-day run: publish the run date's report, then fit the regression on
     its rows inside the time window."""
     bars = read_price_bars(spark, folder)
-    published = publish.run_day_report(spark, bars, publish.RUN_DATE, run_dir(spark, "day-regression"), publish._now())
-    return run_regression(timestamp_range(published.report, *REGRESSION_WINDOW)).predictions
+    target = run_dir(spark, "day-regression")
+    published = publish.run_day_report(spark, bars, publish.RUN_DATE, target, publish._now())
+    run = run_regression(timestamp_range(published.report, *REGRESSION_WINDOW))
+    run.write_reports(f"{target}/regression")
+    return run.predictions
 
 
 def since_report_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Since-date run: publish the whole report, fit the regression on the window."""
     bars = read_price_bars(spark, folder)
-    published = publish.run_since_report(
-        spark, bars, publish.RUN_DATE, run_dir(spark, "since-regression"), publish._now()
-    )
-    return run_regression(timestamp_range(published.report, *REGRESSION_WINDOW)).predictions
+    target = run_dir(spark, "since-regression")
+    published = publish.run_since_report(spark, bars, publish.RUN_DATE, target, publish._now())
+    run = run_regression(timestamp_range(published.report, *REGRESSION_WINDOW))
+    run.write_reports(f"{target}/regression")
+    return run.predictions
 
 
 _PRODUCTS = ", ".join(
