@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from barbook.functions import folder_of, is_calendar_date, pad_time
 from barbook.session import spread
+from barbook.sources.bucket import relative_key
 from barbook.sources.bars import BAR_TYPES, PRICE_COLUMNS, REPORT_COLUMNS
 
 NULL_TOKENS = ["", "NA", "null", "NaN", "n/a"]
@@ -75,17 +76,11 @@ QUARANTINE_SCHEMA = "object_key string, line_no bigint, reason string"
 
 def read_csv_objects(spark: SparkSession, root: str) -> DataFrame:
     """CSV files under a folder tree as ``(object_key, content)``, one row per
-    file, the key being the path relative to ``root``."""
-    base = root.rstrip("/") + "/"
-    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("content")
+    file, the key being the path below ``root``."""
+    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+    return files.select(
+        relative_key(F.col("_metadata.file_path"), root).alias("object_key"), F.col("value").alias("content")
     )
-    key = F.regexp_replace(F.col("path"), r"^.*?" + _regex_literal(base.split("://")[-1]), "")
-    return files.select(key.alias("object_key"), "content")
-
-
-def _regex_literal(text: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() and ch not in "/_-" else ch for ch in text)
 
 
 def tokenise(line: Column) -> Column:

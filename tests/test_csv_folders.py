@@ -68,3 +68,15 @@ def test_parse_binds_by_name_and_keeps_copies(spark, tmp_path):
     assert csv.quarantine(objects, csv.classify_lines(objects)).count() == 0
     layouts = {r["header"]: r["n_objects"] for r in csv.header_layouts(objects).collect()}
     assert layouts[C.strip()] == 3
+
+
+def test_listing_from_folder_feeds_the_manifest(spark, tmp_path):
+    from barbook.sources.bucket import file_manifest, listing_from_folder
+
+    root = str(tmp_path / "bucket")
+    _write(root)
+    manifest = {r["object_key"]: r for r in file_manifest(listing_from_folder(spark, root)).collect()}
+    assert set(manifest) == set(LAYOUT)
+    assert manifest["2022-12-31/a.csv"]["size_bytes"] == len(LAYOUT["2022-12-31/a.csv"].encode())
+    assert str(manifest["2022-12-31/a.csv"]["folder_date"]) == "2022-12-31"
+    assert manifest["notes/x.txt"]["folder_date"] is None
