@@ -29,8 +29,8 @@ from barbook.session import checkpoint_dir
 
 @dataclass
 class TrainConfig:
-    """Training settings. The original job used batch size 1 and 3 epochs;
-    small batches train the same model faster."""
+    """Training settings: 3 epochs; batch size 1 works, and small mini-batches
+    train the same model in far fewer steps."""
 
     epochs: int = 3
     batch_size: int = 8

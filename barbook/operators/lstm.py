@@ -1,6 +1,6 @@
 """A two-layer LSTM regressor as a small NumPy kernel that runs inside Spark tasks.
 
-Architecture (the original forecast's): LSTM(50, returning sequences),
+Architecture: LSTM(50, returning sequences),
 LSTM(50), Dense(25), Dense(1); mean squared error; Adam with learning rate
 0.001. Initialisation follows the usual Keras defaults: Glorot-uniform input
 and dense kernels, orthogonal recurrent kernels, zero biases except a forget

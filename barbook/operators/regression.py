@@ -41,7 +41,7 @@ FEATURES = [
     "StartPrice_eur",
 ]
 LABEL = "EndPrice_eur"
-# The single what-if row scored by the original job: open, low, high, volume, lowest start.
+# The standard what-if feature row: open, low, high, volume, lowest start price.
 WHAT_IF = {
     "opening_price_eur": 50.0,
     "minimum_price_eur": 40.0,
