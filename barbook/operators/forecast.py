@@ -48,10 +48,9 @@ class TrainedModel:
     history: list[dict]
 
 
-def _shard_count(spark, n: int, cfg: TrainConfig) -> int:
+def _shard_count(slots: int, n: int, cfg: TrainConfig) -> int:
     if cfg.shards:
         return cfg.shards
-    slots = spark.sparkContext.defaultParallelism
     return max(1, min(slots, math.ceil(n / cfg.min_windows_per_shard)))
 
 
@@ -85,11 +84,16 @@ def train_distributed(windows: DataFrame, cfg: TrainConfig = TrainConfig()) -> T
     """Train on windows ``(x array<double>, y double)`` and return the weights."""
     spark = windows.sparkSession
     checkpoint_dir(spark)
-    n = windows.count()
+    slots = cfg.shards or spark.sparkContext.defaultParallelism
+    # Shard once and checkpoint, so every round reads the same stable shards
+    # and the windows are computed a single time.
+    data = windows.select("x", "y").repartition(slots).checkpoint(eager=True)
+    n = data.count()
     if n == 0:
         raise ValueError("no training windows")
-    shards = _shard_count(spark, n, cfg)
-    data = windows.select("x", "y").repartition(shards).checkpoint(eager=True)
+    shards = _shard_count(slots, n, cfg)
+    if shards < slots:
+        data = data.coalesce(shards)
     params = lstm.init_params(cfg.shape, cfg.seed)
     history = []
     for r in range(cfg.epochs):

@@ -27,12 +27,21 @@ class RegressionRun:
     what_if: DataFrame  # the what-if inputs and prediction
     train_pairs: DataFrame  # ISIN, datetime, minimum_price_eur, EndPrice_eur
 
-    def write_reports(self, path: str) -> None:
-        """Write the held-out R-squared, the what-if prediction and the
-        training pairs as tables under ``path``."""
-        self.test_r2.write.mode("errorifexists").parquet(f"{path}/test_r2")
+    def publish(self, path: str) -> DataFrame:
+        """Write the predictions, then the held-out R-squared computed from the
+        written predictions, the what-if prediction and the training pairs,
+        as tables under ``path``; return the predictions read back, so the
+        model is applied to the report once."""
+        spark = self.predictions.sparkSession
+        self.predictions.write.mode("errorifexists").parquet(f"{path}/predictions")
+        written = spark.read.parquet(f"{path}/predictions")
+        test = reg.r2(written.where(F.col("split") == "test")).select(
+            F.lit(self.model.n_train).cast("bigint").alias("n_train"), F.col("n").alias("n_test"), "r2"
+        )
+        test.write.mode("errorifexists").parquet(f"{path}/test_r2")
         self.what_if.write.mode("errorifexists").parquet(f"{path}/what_if")
         self.train_pairs.write.mode("errorifexists").parquet(f"{path}/train_pairs")
+        return written
 
 
 def what_if_rows(spark: SparkSession, rows: list[dict] | None = None) -> DataFrame:
@@ -71,9 +80,7 @@ def _report(spark: SparkSession, folder: str) -> DataFrame:
 def price_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Every report row with its split and the fitted model's prediction; the
     test R-squared, what-if prediction and training pairs are written beside it."""
-    run = run_regression(_report(spark, folder))
-    run.write_reports(run_dir(spark, "price-regression"))
-    return run.predictions
+    return run_regression(_report(spark, folder)).publish(run_dir(spark, "price-regression"))
 
 
 def regression_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,9 +133,7 @@ def day_report_regression(spark: SparkSession, folder: str) -> DataFrame:
     bars = read_price_bars(spark, folder)
     target = run_dir(spark, "day-regression")
     published = publish.run_day_report(spark, bars, publish.RUN_DATE, target, publish._now())
-    run = run_regression(timestamp_range(published.report, *REGRESSION_WINDOW))
-    run.write_reports(f"{target}/regression")
-    return run.predictions
+    return run_regression(timestamp_range(published.report, *REGRESSION_WINDOW)).publish(f"{target}/regression")
 
 
 def since_report_regression(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,9 +141,7 @@ def since_report_regression(spark: SparkSession, folder: str) -> DataFrame:
     bars = read_price_bars(spark, folder)
     target = run_dir(spark, "since-regression")
     published = publish.run_since_report(spark, bars, publish.RUN_DATE, target, publish._now())
-    run = run_regression(timestamp_range(published.report, *REGRESSION_WINDOW))
-    run.write_reports(f"{target}/regression")
-    return run.predictions
+    return run_regression(timestamp_range(published.report, *REGRESSION_WINDOW)).publish(f"{target}/regression")
 
 
 _PRODUCTS = ", ".join(
