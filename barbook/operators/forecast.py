@@ -33,10 +33,12 @@ class TrainConfig:
     train the same model in far fewer steps."""
 
     epochs: int = 3
-    batch_size: int = 8
+    batch_size: int = 4
     seed: int = 0
     shards: int | None = None
-    min_windows_per_shard: int = 512
+    # Each shard trains sequentially between averaging rounds; shards smaller
+    # than this make too few updates per round for the average to learn.
+    min_windows_per_shard: int = 4096
     shape: lstm.Shape = lstm.Shape()
 
 

@@ -17,7 +17,7 @@ from barbook.session import run_dir
 from barbook.sources import report_store as store
 from barbook.sources.bars import read_price_bars
 
-QUERY_CONFIG = fc.TrainConfig(epochs=3, batch_size=8, seed=0)
+QUERY_CONFIG = fc.TrainConfig(epochs=3, batch_size=4, seed=0)
 
 
 @dataclass
