@@ -122,3 +122,31 @@ def duplicate_bar_lines(bars: DataFrame, key_columns: list[str] | None = None) -
             "n_objects",
         )
     )
+
+
+def delivery_completeness(listing: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per delivery folder: objects in the listing against objects that
+    delivered bars. Bars are first counted per object (map-side combined), so
+    only one row per object meets the listing in the join."""
+    per_object = bars.groupBy("source_key").agg(F.count(F.lit(1)).alias("n_bars"))
+    listed = listing.where(~F.col("object_key").endswith("/")).select("object_key", "size_bytes")
+    joined = listed.join(per_object, listed["object_key"] == per_object["source_key"], "full_outer")
+    key = F.coalesce(F.col("object_key"), F.col("source_key"))
+    folder = folder_of(key)
+    return (
+        joined.where(folder.isNotNull())
+        .groupBy(folder.alias("folder"))
+        .agg(
+            F.count("object_key").alias("n_listed"),
+            F.count(F.when(F.col("object_key").isNotNull() & F.col("n_bars").isNotNull(), True)).alias(
+                "n_with_bars"
+            ),
+            F.count(F.when(F.col("object_key").isNotNull() & F.col("n_bars").isNull(), True)).alias(
+                "n_without_bars"
+            ),
+            F.count(F.when(F.col("object_key").isNull(), True)).alias("n_unlisted"),
+            F.count(F.when(key.contains("_resend"), True)).alias("n_resent"),
+            F.coalesce(F.sum("n_bars"), F.lit(0)).cast("bigint").alias("n_bars"),
+            F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("listed_bytes"),
+        )
+    )

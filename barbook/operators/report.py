@@ -115,3 +115,38 @@ def price_dispersion(rollup: DataFrame) -> DataFrame:
 def currency_conversion(rollup: DataFrame, rate: float = EUR_TO_MXN) -> DataFrame:
     """Per roll-up row: the lowest end price converted to MXN at ``rate``."""
     return rollup.select("ISIN", "Date", to_mxn("EndPrice_eur", rate).alias("EndPrice_mxn"))
+
+
+REVISION_COLUMNS = ["datetime", "daily_traded_volume", "opening_price_eur", "closing_price_eur", "EndPrice_eur"]
+
+
+def late_revisions(bars: DataFrame, rate: float = EUR_TO_MXN) -> DataFrame:
+    """Instrument-days whose report row changes because of late deliveries.
+
+    The report built from on-time bars (delivered in their own Date's folder)
+    is compared with the report of all bars, per (ISIN, report date): rows only
+    in the full report were ``added`` by late bars, rows only in the on-time
+    report were ``removed`` (a late bar before 08:00, say), and rows in both
+    with any different value were ``revised``. Both reports are grouped by the
+    same keys, so the comparison is one join of co-partitioned sides."""
+    folder = F.substring_index(F.col("source_key"), "/", 1)
+    on_time = daily_report(bars.where(F.col("Date") == folder), rate)
+    full = daily_report(bars, rate)
+
+    def keyed(df: DataFrame, tag: str) -> DataFrame:
+        return df.select(
+            "ISIN",
+            F.to_date("datetime").alias("report_date"),
+            F.struct(*REPORT_COLUMNS).alias(tag),
+        )
+
+    joined = keyed(on_time, "before").join(keyed(full, "after"), ["ISIN", "report_date"], "full_outer")
+    change = (
+        F.when(F.col("before").isNull(), "added")
+        .when(F.col("after").isNull(), "removed")
+        .when(~F.col("before").eqNullSafe(F.col("after")), "revised")
+    )
+    out = [F.col("ISIN"), F.col("report_date"), change.alias("change")]
+    for c in REVISION_COLUMNS:
+        out += [F.col(f"before.{c}").alias(f"{c}_before"), F.col(f"after.{c}").alias(f"{c}_after")]
+    return joined.select(*out).where(F.col("change").isNotNull())
