@@ -56,7 +56,11 @@ def _shard_count(slots: int, n: int, cfg: TrainConfig) -> int:
     return max(1, min(slots, math.ceil(n / cfg.min_windows_per_shard)))
 
 
-def _round_fn(weights, shape: lstm.Shape, cfg: TrainConfig, round_no: int):
+def _round_fn(state, shape: lstm.Shape, cfg: TrainConfig, round_no: int):
+    """One local epoch per shard from the broadcast weights and optimizer
+    moments; emits everything weighted by the shard's window count."""
+    size = shape.size()
+
     def train_shard(batches):
         xs, ys = [], []
         for pdf in batches:
@@ -69,21 +73,33 @@ def _round_fn(weights, shape: lstm.Shape, cfg: TrainConfig, round_no: int):
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId() if TaskContext.get() else 0
-        params = lstm.unflatten(weights.value, shape)
+        flat = state.value
+        params = lstm.unflatten(flat[:size], shape)
+        opt = lstm.Adam()
+        opt.load(lstm.unflatten(flat[size : 2 * size], shape), lstm.unflatten(flat[2 * size : 3 * size], shape), int(flat[-1]))
         params, loss = lstm.train_local(
-            params, x, y, epochs=1, batch_size=cfg.batch_size, seed=cfg.seed * 1_000_003 + round_no * 7919 + part
+            params,
+            x,
+            y,
+            epochs=1,
+            batch_size=cfg.batch_size,
+            seed=cfg.seed * 1_000_003 + round_no * 7919 + part,
+            optimizer=opt,
         )
         n = float(len(y))
-        flat = lstm.flatten(params) * n
-        idx = np.arange(-2, len(flat), dtype=np.int32)
-        values = np.concatenate([[loss * n, n], flat])
-        yield pd.DataFrame({"idx": idx, "v": values})
+        body = np.concatenate([lstm.flatten(params), lstm.flatten(opt.m), lstm.flatten(opt.v), [float(opt.t)]]) * n
+        idx = np.arange(-2, len(body), dtype=np.int32)
+        yield pd.DataFrame({"idx": idx, "v": np.concatenate([[loss * n, n], body])})
 
     return train_shard
 
 
 def train_distributed(windows: DataFrame, cfg: TrainConfig = TrainConfig()) -> TrainedModel:
-    """Train on windows ``(x array<double>, y double)`` and return the weights."""
+    """Train on windows ``(x array<double>, y double)`` and return the weights.
+
+    Each round averages the weights and the optimizer's moment estimates
+    (weighted by shard size), so Adam continues across rounds instead of
+    restarting its moments every epoch."""
     spark = windows.sparkSession
     checkpoint_dir(spark)
     slots = cfg.shards or spark.sparkContext.defaultParallelism
@@ -96,24 +112,30 @@ def train_distributed(windows: DataFrame, cfg: TrainConfig = TrainConfig()) -> T
     shards = _shard_count(slots, n, cfg)
     if shards < slots:
         data = data.coalesce(shards)
+    size = cfg.shape.size()
     params = lstm.init_params(cfg.shape, cfg.seed)
+    moments = np.zeros(2 * size)
+    steps = 0.0
     history = []
     for r in range(cfg.epochs):
-        weights = spark.sparkContext.broadcast(lstm.flatten(params))
+        state = spark.sparkContext.broadcast(np.concatenate([lstm.flatten(params), moments, [steps]]))
         try:
             sums = (
-                data.mapInPandas(_round_fn(weights, cfg.shape, cfg, r), "idx int, v double")
+                data.mapInPandas(_round_fn(state, cfg.shape, cfg, r), "idx int, v double")
                 .groupBy("idx")
                 .agg(F.sum("v").alias("v"))
                 .collect()
             )
         finally:
-            weights.unpersist()
-        total = np.zeros(cfg.shape.size() + 2)
+            state.unpersist()
+        total = np.zeros(3 * size + 3)
         for row in sums:
             total[row["idx"] + 2] = row["v"]
         loss_sum, count = total[0], total[1]
-        params = lstm.unflatten(total[2:] / count, cfg.shape)
+        body = total[2:] / count
+        params = lstm.unflatten(body[:size], cfg.shape)
+        moments = body[size : 3 * size]
+        steps = round(body[-1])
         history.append({"round": r + 1, "windows": int(count), "train_loss": float(loss_sum / count)})
     return TrainedModel(params, cfg.shape, n, history)
 

@@ -183,6 +183,10 @@ class Adam:
         self.v = None
         self.t = 0
 
+    def load(self, m, v, t: int) -> None:
+        """Continue from moment estimates and a step count (zeros start fresh)."""
+        self.m, self.v, self.t = [a.copy() for a in m], [a.copy() for a in v], t
+
     def step(self, params, grads):
         if self.m is None:
             self.m = [np.zeros_like(p) for p in params]
