@@ -89,10 +89,3 @@ def split_size(n: int, share: float) -> int:
     """``ceil(share * n)`` computed exactly for shares given as decimals
     (``0.8 * 35`` is 28, not 29 as binary floating point would give)."""
     return int((Decimal(str(share)) * n).to_integral_value(rounding=ROUND_CEILING))
-
-
-def seeded_key_sql(seed: int, *cols: str) -> str:
-    """The same seeded key as SQL text, for cross-checks with other engines."""
-    inner = " || '|' || ".join([f"'{seed}'"] + [f"coalesce(CAST({c} AS VARCHAR), '')" for c in cols])
-    return f"md5({inner})"
-

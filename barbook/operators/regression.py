@@ -58,11 +58,6 @@ def term_pairs(k: int = len(FEATURES)) -> list[tuple[int, int]]:
     return list(combinations_with_replacement(range(k), 2))
 
 
-def term_names(k: int = len(FEATURES)) -> list[str]:
-    """Linear terms ``x0 … x4`` then products ``x0x0, x0x1, …, x4x4``."""
-    return [f"x{i}" for i in range(k)] + [f"x{i}x{j}" for i, j in term_pairs(k)]
-
-
 def feature_label_projection(report: DataFrame) -> DataFrame:
     """The regression's five features and its label, keyed by ISIN and datetime."""
     return report.select("ISIN", "datetime", *FEATURES, LABEL)

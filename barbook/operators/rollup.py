@@ -213,8 +213,10 @@ def daily_rollup(bars: DataFrame) -> DataFrame:
 
 
 def first_bar_time(bars: DataFrame) -> DataFrame:
-    """Earliest zero-padded bar Time per (ISIN, Date), priced or not."""
-    return normalised_bars(bars).groupBy(*KEYS).agg(F.min("Time").alias("Time"))
+    """Earliest zero-padded bar Time per (ISIN, Date), priced or not. Taken from
+    the roll-up, whose unused measures Spark prunes, so it keeps the exact
+    hash-aggregate path."""
+    return daily_rollup(bars).select("ISIN", "Date", "Time")
 
 
 def daily_open(bars: DataFrame) -> DataFrame:

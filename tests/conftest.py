@@ -38,11 +38,6 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def scratch_dir():
-    return tempfile.mkdtemp(prefix="barbook-scratch-")
-
-
 @pytest.fixture(scope="session")
 def sf001():
     return os.path.join(data_root(), "sf0.01")
