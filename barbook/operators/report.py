@@ -120,18 +120,11 @@ def currency_conversion(rollup: DataFrame, rate: float = EUR_TO_MXN) -> DataFram
 REVISION_COLUMNS = ["datetime", "daily_traded_volume", "opening_price_eur", "closing_price_eur", "EndPrice_eur"]
 
 
-def late_revisions(bars: DataFrame, rate: float = EUR_TO_MXN) -> DataFrame:
-    """Instrument-days whose report row changes because of late deliveries.
-
-    The report built from on-time bars (delivered in their own Date's folder)
-    is compared with the report of all bars, per (ISIN, report date): rows only
-    in the full report were ``added`` by late bars, rows only in the on-time
-    report were ``removed`` (a late bar before 08:00, say), and rows in both
-    with any different value were ``revised``. Both reports are grouped by the
-    same keys, so the comparison is one join of co-partitioned sides."""
-    folder = F.substring_index(F.col("source_key"), "/", 1)
-    on_time = daily_report(bars.where(F.col("Date") == folder), rate)
-    full = daily_report(bars, rate)
+def report_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Instrument-days that differ between two reports, per (ISIN, report
+    date): ``added`` (only in ``after``), ``removed`` (only in ``before``) or
+    ``revised`` (any value differs), with the main columns before and after.
+    Both sides are keyed the same way, so this is one join."""
 
     def keyed(df: DataFrame, tag: str) -> DataFrame:
         return df.select(
@@ -140,7 +133,7 @@ def late_revisions(bars: DataFrame, rate: float = EUR_TO_MXN) -> DataFrame:
             F.struct(*REPORT_COLUMNS).alias(tag),
         )
 
-    joined = keyed(on_time, "before").join(keyed(full, "after"), ["ISIN", "report_date"], "full_outer")
+    joined = keyed(before, "before").join(keyed(after, "after"), ["ISIN", "report_date"], "full_outer")
     change = (
         F.when(F.col("before").isNull(), "added")
         .when(F.col("after").isNull(), "removed")
@@ -150,3 +143,12 @@ def late_revisions(bars: DataFrame, rate: float = EUR_TO_MXN) -> DataFrame:
     for c in REVISION_COLUMNS:
         out += [F.col(f"before.{c}").alias(f"{c}_before"), F.col(f"after.{c}").alias(f"{c}_after")]
     return joined.select(*out).where(F.col("change").isNotNull())
+
+
+def late_revisions(bars: DataFrame, rate: float = EUR_TO_MXN) -> DataFrame:
+    """Instrument-days whose report row changes because of late deliveries:
+    the report of on-time bars (delivered in their own Date's folder) against
+    the report of all bars. Late bars can add a day, remove one (a late bar
+    before 08:00) or revise its values."""
+    folder = F.substring_index(F.col("source_key"), "/", 1)
+    return report_diff(daily_report(bars.where(F.col("Date") == folder), rate), daily_report(bars, rate))

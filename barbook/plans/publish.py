@@ -12,9 +12,10 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barbook.operators.report import EUR_TO_MXN, daily_report
-from barbook.plans.report import rollup_cte_sql
+from barbook.operators.report import EUR_TO_MXN, daily_report, report_diff
+from barbook.plans.report import report_diff_sql, rollup_cte_sql
 from barbook.session import run_dir
 from barbook.sources import bars as src
 from barbook.sources import report_store as store
@@ -150,6 +151,18 @@ def publish_since_report(spark: SparkSession, folder: str) -> DataFrame:
     return run_since_report(spark, bars, RUN_DATE, run_dir(spark, "since-report"), _now()).report
 
 
+def report_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What the run date's delivery changed: the report of every folder before
+    the run date and the report including it are published as two run-stamped
+    snapshots, read back and compared per instrument-day."""
+    bars = src.read_price_bars(spark, folder)
+    target = run_dir(spark, "snapshot-diff")
+    earlier = bars.where(F.col("source_key") < F.lit(RUN_DATE + "/"))
+    first = store.publish_snapshot(daily_report(earlier), target, SNAPSHOT_STAMPS[0])
+    second = store.publish_snapshot(daily_report(bars), target, SNAPSHOT_STAMPS[1])
+    return report_diff(store.read_snapshot(spark, first), store.read_snapshot(spark, second))
+
+
 def publish_report_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """The report of all bars with one folder per report date, read back."""
     path = run_dir(spark, "report-by-date") + "/report"
@@ -172,3 +185,4 @@ REPORT_EXPORT_POSITIONS_SQL = (
 )
 PUBLISH_DAY_REPORT_SQL = rollup_cte_sql(DAY_FOLDER_SQL) + "SELECT * FROM report"
 PUBLISH_SINCE_REPORT_SQL = rollup_cte_sql(SINCE_FOLDERS_SQL) + "SELECT * FROM report"
+REPORT_SNAPSHOT_DIFF_SQL = report_diff_sql("source_key < '2022-12-31/'", None)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barbook.operators import report as rpt
@@ -216,3 +218,37 @@ SCAN_SINCE_SQL = """SELECT ISIN, Mnemonic, Date, Time, StartPrice, EndPrice, Min
 WHERE contains(source_key, '/')
   AND regexp_matches(split_part(source_key, '/', 1), '^\\d{4}-\\d{2}-\\d{2}$')
   AND TRY_CAST(split_part(source_key, '/', 1) AS DATE) >= DATE '2022-12-30'"""
+
+
+def _renamed_report_sql(bar_filter: str | None, suffix: str) -> str:
+    sql = rollup_cte_sql(bar_filter)
+    for name in ("bars", "rollup", "report"):
+        sql = re.sub(rf"\b{name}\b", f"{name}_{suffix}", sql)
+    return sql
+
+
+def report_diff_sql(before_filter: str | None, after_filter: str | None) -> str:
+    """SQL comparing the report over two sets of bars per (ISIN, report date)."""
+    before = _renamed_report_sql(before_filter, "before").rstrip()
+    after = _renamed_report_sql(after_filter, "after").replace("WITH", ",", 1).rstrip()
+    cols = ["datetime", "opening_price_eur", "closing_price_eur", "minimum_price_eur", "maximum_price_eur",
+            "daily_traded_volume", "StartPrice_eur", "EndPrice_eur", "desviacion_estandar", "EndPrice_mxn"]
+    pairs = ", ".join(
+        f"b.{c} AS {c}_before, a.{c} AS {c}_after"
+        for c in ["datetime", "daily_traded_volume", "opening_price_eur", "closing_price_eur", "EndPrice_eur"]
+    )
+    return (
+        before
+        + after
+        + f""", joined AS (
+  SELECT coalesce(b.ISIN, a.ISIN) AS ISIN,
+         coalesce(CAST(b.datetime AS DATE), CAST(a.datetime AS DATE)) AS report_date,
+         CASE WHEN b.ISIN IS NULL THEN 'added' WHEN a.ISIN IS NULL THEN 'removed'
+              WHEN ({", ".join("b." + c for c in cols)}) IS DISTINCT FROM ({", ".join("a." + c for c in cols)})
+              THEN 'revised' END AS change,
+         {pairs}
+  FROM report_before b FULL OUTER JOIN report_after a
+    ON b.ISIN = a.ISIN AND CAST(b.datetime AS DATE) = CAST(a.datetime AS DATE)
+)
+SELECT * FROM joined WHERE change IS NOT NULL"""
+    )

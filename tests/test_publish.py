@@ -94,9 +94,24 @@ SQL_CASES = [
     ("exported_report_scan", plans.exported_report_scan, plans.REPORT_EXPORT_POSITIONS_SQL),
     ("publish_day_report", plans.publish_day_report, plans.PUBLISH_DAY_REPORT_SQL),
     ("publish_since_report", plans.publish_since_report, plans.PUBLISH_SINCE_REPORT_SQL),
+    ("report_snapshot_diff", plans.report_snapshot_diff, plans.REPORT_SNAPSHOT_DIFF_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,fn,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
 def test_matches_sql(spark, sf001, name, fn, sql):
     assert_same(fn(spark, sf001), sf001, sql)
+
+
+def test_snapshot_diff_lists_what_the_last_delivery_changed(spark, sf001):
+    from barbook.operators.report import daily_report, report_diff
+
+    diff = plans.report_snapshot_diff(spark, sf001)
+    rows = diff.collect()
+    assert rows and {r["change"] for r in rows} <= {"added", "removed", "revised"}
+    bars = spark.read.parquet(os.path.join(sf001, "price_bars.parquet"))
+    earlier = bars.where(F.col("source_key") < "2022-12-31/")
+    direct = report_diff(daily_report(earlier), daily_report(bars))
+    assert rows_of_spark(diff) == rows_of_spark(direct)
+    # Nothing changes between a report and itself.
+    assert report_diff(daily_report(bars), daily_report(bars)).count() == 0
