@@ -38,7 +38,7 @@ class TrainConfig:
     shards: int | None = None
     # Each shard trains sequentially between averaging rounds; shards smaller
     # than this make too few updates per round for the average to learn.
-    min_windows_per_shard: int = 4096
+    min_windows_per_shard: int = 2048
     shape: lstm.Shape = lstm.Shape()
 
 
