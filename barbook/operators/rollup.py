@@ -14,7 +14,7 @@ that has one; among bars at that minute the lowest price wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barbook.sources.bars import normalised_bars
@@ -98,35 +98,28 @@ def finish_rollup(state: DataFrame) -> DataFrame:
 # like the text. A price p becomes m = rint(p * 10^6) when m / 10^6 gives back
 # exactly the same double and |p| < 10^8: on the rows that qualify (every
 # price with up to six decimals) the mapping is monotone and one-to-one.
-# key = minute * 2 * 10^14 + m + 10^14 stays below 2^63.
-_MICRO = 1_000_000.0
-_PRICE_LIMIT = 1e8
-_PRICE_SHIFT = 10**14
+# key = minute * 2 * 10^14 + m + 10^14 stays below 2^63, and integer division
+# by 2 * 10^14 gives the minute back exactly.
+# The expressions are SQL text so that each is one call into the JVM.
 _MINUTE_SCALE = 2 * 10**14
-_TIME_DIGITS = r"^[0-9]{2}:[0-9]{2}$"
-
-
-def _price_units(p: Column) -> Column:
-    """A price as an exact integer count of millionths, or NULL when it has
-    no such exact form or is out of range."""
-    m = F.rint(p * F.lit(_MICRO))
-    exact = (F.abs(p) < F.lit(_PRICE_LIMIT)) & (m / F.lit(_MICRO) == p)
-    return F.when(exact, m.cast("bigint"))
-
-
-def _minute(t: Column) -> Column:
-    return (F.substring(t, 1, 2).cast("int") * 100 + F.substring(t, 4, 2).cast("int")).cast("bigint")
+_PRICE_SHIFT = 10**14
+_MINUTE_SQL = (
+    "CASE WHEN Time RLIKE '^[0-9]{2}:[0-9]{2}$' "
+    "THEN CAST(CAST(substring(Time, 1, 2) AS INT) * 100 + CAST(substring(Time, 4, 2) AS INT) AS BIGINT) END"
+)
 
 
-def _minute_text(m: Column) -> Column:
-    m = m.cast("int")
-    return F.concat(
-        F.lpad(F.floor(m / 100).cast("string"), 2, "0"), F.lit(":"), F.lpad((m % 100).cast("string"), 2, "0")
+def _units_sql(price: str) -> str:
+    """A price as an exact integer count of millionths, or NULL when it has no
+    such exact form or is out of range (1e6 and 1e8 are double literals)."""
+    return (
+        f"CASE WHEN abs({price}) < 1e8 AND rint({price} * 1e6) / 1e6 = {price} "
+        f"THEN CAST(rint({price} * 1e6) AS BIGINT) END"
     )
 
 
-def _minute_of(key: str) -> Column:
-    return F.floor(F.col(key) / F.lit(_MINUTE_SCALE))
+def _minute_text_sql(minute: str) -> str:
+    return f"concat(lpad(CAST({minute} div 100 AS STRING), 2, '0'), ':', lpad(CAST({minute} % 100 AS STRING), 2, '0'))"
 
 
 def fast_rollup_state(normalised: DataFrame) -> DataFrame:
@@ -140,62 +133,66 @@ def fast_rollup_state(normalised: DataFrame) -> DataFrame:
     (constant for ordinary bars). One scan, one hash aggregate over the bars;
     the exact merge then runs on the rolled-up rows only. The result is
     identical to ``rollup_state`` for every input."""
-    t, start, end = F.col("Time"), F.col("StartPrice"), F.col("EndPrice")
-    minute = F.when(t.rlike(_TIME_DIGITS), _minute(t))
-    start_units, end_units = _price_units(start), _price_units(end)
-    fits = F.coalesce(
-        minute.isNotNull()
-        & (start.isNull() | start_units.isNotNull())
-        & (end.isNull() | end_units.isNotNull()),
-        F.lit(False),
+    raw = normalised.selectExpr(
+        *KEYS,
+        "Time",
+        "StartPrice",
+        "EndPrice",
+        "MinPrice",
+        "MaxPrice",
+        "TradedVolume",
+        f"{_MINUTE_SQL} AS _m",
+        f"{_units_sql('StartPrice')} AS _su0",
+        f"{_units_sql('EndPrice')} AS _eu0",
     )
-    keyed = normalised.select(
+    fits = (
+        "coalesce(_m IS NOT NULL AND (StartPrice IS NULL OR _su0 IS NOT NULL) "
+        "AND (EndPrice IS NULL OR _eu0 IS NOT NULL), false)"
+    )
+    keyed = raw.selectExpr(
         *KEYS,
         "StartPrice",
         "EndPrice",
         "MinPrice",
         "MaxPrice",
         "TradedVolume",
-        fits.alias("_fits"),
-        F.when(fits, minute).alias("_minute"),
-        F.when(fits, start_units).alias("_su"),
-        F.when(fits, end_units).alias("_eu"),
-        F.when(~fits, t).alias("_rt"),
-        F.when(~fits, start).alias("_rs"),
-        F.when(~fits, end).alias("_re"),
+        f"{fits} AS _fits",
+        f"CASE WHEN {fits} THEN _m END AS _minute",
+        f"CASE WHEN {fits} THEN _su0 END AS _su",
+        f"CASE WHEN {fits} THEN _eu0 END AS _eu",
+        f"CASE WHEN NOT {fits} THEN Time END AS _rt",
+        f"CASE WHEN NOT {fits} THEN StartPrice END AS _rs",
+        f"CASE WHEN NOT {fits} THEN EndPrice END AS _re",
     )
-    base = F.col("_minute") * F.lit(_MINUTE_SCALE) + F.lit(_PRICE_SHIFT)
-    open_key = F.when(start.isNotNull(), base + F.col("_su"))
-    close_key = F.when(end.isNotNull(), base - F.col("_eu"))
+    base = f"(_minute * {_MINUTE_SCALE} + {_PRICE_SHIFT})"
+    open_key = f"CASE WHEN StartPrice IS NOT NULL THEN {base} + _su END"
+    close_key = f"CASE WHEN EndPrice IS NOT NULL THEN {base} - _eu END"
     grouped = keyed.groupBy(*KEYS, "_fits", "_rt", "_rs", "_re").agg(
-        F.min("_minute").alias("_tmin"),
-        F.min(open_key).alias("_okey"),
-        F.min_by(start, open_key).alias("_open"),
-        F.max(close_key).alias("_ckey"),
-        F.max_by(end, close_key).alias("_close"),
-        F.min("MinPrice").alias("minimum_price_eur"),
-        F.max("MaxPrice").alias("maximum_price_eur"),
-        F.sum("TradedVolume").alias("volume_sum"),
-        F.min("StartPrice").alias("StartPrice_eur"),
-        F.min("EndPrice").alias("EndPrice_eur"),
+        *[
+            F.expr(e)
+            for e in (
+                "min(_minute) AS _tmin",
+                f"min({open_key}) AS _okey",
+                f"min_by(StartPrice, {open_key}) AS _open",
+                f"max({close_key}) AS _ckey",
+                f"max_by(EndPrice, {close_key}) AS _close",
+                "min(MinPrice) AS minimum_price_eur",
+                "max(MaxPrice) AS maximum_price_eur",
+                "sum(TradedVolume) AS volume_sum",
+                "min(StartPrice) AS StartPrice_eur",
+                "min(EndPrice) AS EndPrice_eur",
+            )
+        ]
     )
-    fitted = F.col("_fits")
-    rare_time = F.col("_rt")
-    state = grouped.select(
+    state = grouped.selectExpr(
         *KEYS,
-        F.when(fitted, _minute_text(F.col("_tmin"))).otherwise(rare_time).alias("Time"),
-        F.when(
-            fitted & F.col("_okey").isNotNull(),
-            F.struct(_minute_text(_minute_of("_okey")).alias("t"), F.col("_open").alias("p")),
-        )
-        .when(~fitted & F.col("_rs").isNotNull(), F.struct(rare_time.alias("t"), F.col("_rs").alias("p")))
-        .alias("open_key"),
-        F.when(
-            fitted & F.col("_ckey").isNotNull(),
-            F.struct(_minute_text(_minute_of("_ckey")).alias("t"), (-F.col("_close")).alias("p")),
-        )
-        .when(~fitted & F.col("_re").isNotNull(), F.struct(rare_time.alias("t"), (-F.col("_re")).alias("p")))
-        .alias("close_key"),
+        f"CASE WHEN _fits THEN {_minute_text_sql('_tmin')} ELSE _rt END AS Time",
+        f"CASE WHEN _fits AND _okey IS NOT NULL "
+        f"THEN named_struct('t', {_minute_text_sql(f'(_okey div {_MINUTE_SCALE})')}, 'p', _open) "
+        "WHEN NOT _fits AND _rs IS NOT NULL THEN named_struct('t', _rt, 'p', _rs) END AS open_key",
+        f"CASE WHEN _fits AND _ckey IS NOT NULL "
+        f"THEN named_struct('t', {_minute_text_sql(f'(_ckey div {_MINUTE_SCALE})')}, 'p', -_close) "
+        "WHEN NOT _fits AND _re IS NOT NULL THEN named_struct('t', _rt, 'p', -_re) END AS close_key",
         "minimum_price_eur",
         "maximum_price_eur",
         "volume_sum",

@@ -81,7 +81,7 @@ def test_fast_rollup_equals_general_rollup_on_odd_values(spark):
     # without an exact 18-decimal form, on the same instrument-days.
     rows = []
     odd_times = ["08:00", "8:05", "ab:cd", "", "08:00:30", "23:59", "99:99", "7:5"]
-    odd_prices = [1.5, 1.5, 1e-9, 3e-19, 1e15, -2.25, 0.1 + 0.2, 7.0, None, 123456.789]
+    odd_prices = [1.5, 1.5, 1e-9, 3e-19, 1e15, -2.25, 0.1 + 0.2, 7.0, None, 123456.789, 99999999.9999]
     for i in range(400):
         isin = f"I{i % 7}"
         date = f"2022-12-{30 + i % 2}"
