@@ -72,9 +72,9 @@ def rollup_state(normalised: DataFrame) -> DataFrame:
     return normalised.groupBy(*KEYS).agg(*state_aggregates())
 
 
-def merge_rollup_state(states: DataFrame) -> DataFrame:
+def merge_rollup_state(states: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """Combine several partial states of the same keys into one state per key."""
-    return states.groupBy(*KEYS).agg(*[fn(c).alias(c) for c, fn in STATE_MERGE.items()])
+    return states.groupBy(*keys).agg(*[fn(c).alias(c) for c, fn in STATE_MERGE.items()])
 
 
 def finish_rollup(state: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def _minute_text_sql(minute: str) -> str:
     return f"concat(lpad(CAST({minute} div 100 AS STRING), 2, '0'), ':', lpad(CAST({minute} % 100 AS STRING), 2, '0'))"
 
 
-def fast_rollup_state(normalised: DataFrame) -> DataFrame:
+def fast_rollup_state(normalised: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """The same state as ``rollup_state``, with the bars hash-aggregated.
 
     Bars whose minute is two digits, a colon and two digits and whose start
@@ -132,9 +132,10 @@ def fast_rollup_state(normalised: DataFrame) -> DataFrame:
     bar is kept apart by grouping on its own Time and prices as extra keys
     (constant for ordinary bars). One scan, one hash aggregate over the bars;
     the exact merge then runs on the rolled-up rows only. The result is
-    identical to ``rollup_state`` for every input."""
+    identical to ``rollup_state`` for every input. ``keys`` may extend the
+    instrument-day with further grouping columns (such as the delivered object)."""
     raw = normalised.selectExpr(
-        *KEYS,
+        *keys,
         "Time",
         "StartPrice",
         "EndPrice",
@@ -150,7 +151,7 @@ def fast_rollup_state(normalised: DataFrame) -> DataFrame:
         "AND (EndPrice IS NULL OR _eu0 IS NOT NULL), false)"
     )
     keyed = raw.selectExpr(
-        *KEYS,
+        *keys,
         "StartPrice",
         "EndPrice",
         "MinPrice",
@@ -167,7 +168,7 @@ def fast_rollup_state(normalised: DataFrame) -> DataFrame:
     base = f"(_minute * {_MINUTE_SCALE} + {_PRICE_SHIFT})"
     open_key = f"CASE WHEN StartPrice IS NOT NULL THEN {base} + _su END"
     close_key = f"CASE WHEN EndPrice IS NOT NULL THEN {base} - _eu END"
-    grouped = keyed.groupBy(*KEYS, "_fits", "_rt", "_rs", "_re").agg(
+    grouped = keyed.groupBy(*keys, "_fits", "_rt", "_rs", "_re").agg(
         *[
             F.expr(e)
             for e in (
@@ -185,7 +186,7 @@ def fast_rollup_state(normalised: DataFrame) -> DataFrame:
         ]
     )
     state = grouped.selectExpr(
-        *KEYS,
+        *keys,
         f"CASE WHEN _fits THEN {_minute_text_sql('_tmin')} ELSE _rt END AS Time",
         f"CASE WHEN _fits AND _okey IS NOT NULL "
         f"THEN named_struct('t', {_minute_text_sql(f'(_okey div {_MINUTE_SCALE})')}, 'p', _open) "
@@ -199,7 +200,7 @@ def fast_rollup_state(normalised: DataFrame) -> DataFrame:
         "StartPrice_eur",
         "EndPrice_eur",
     )
-    return merge_rollup_state(state)
+    return merge_rollup_state(state, keys)
 
 
 def daily_rollup(bars: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ class StoredReport:
         dates = [r[0] for r in normal.select("Date").distinct().collect()]
         if not dates:
             return
-        partial = normal.groupBy(*STATE_KEYS).agg(*rollup.state_aggregates())
+        partial = rollup.fast_rollup_state(normal, STATE_KEYS)
         # An object merged before has its partial states in the days of its own
         # bars, so only those partitions are read, however long the history.
         if _path_exists(self.spark, self.state_path):
