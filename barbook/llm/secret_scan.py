@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barbook.llm.common import read_table
+from barbook.llm.common import read_table, stored
 from barbook.session import checkpoint_dir
 
 #: Changes whenever a rule does, so that old blobs are scanned again.
@@ -75,10 +75,14 @@ def scan_new_blobs(versions: DataFrame, ledger: str, text: str = "text", rules_v
     return spark.read.schema(LEDGER).parquet(ledger).where(F.col("rules_version") == rules_version)
 
 
+def blobs_with_secrets(ledger: DataFrame) -> DataFrame:
+    """(secret_blob, secret_spans) once for each blob with findings, stored so that a blob with very many paths can be split in the join."""
+    return stored(ledger.where(F.size("spans") > 0).dropDuplicates(["blob_id"]).select(F.col("blob_id").alias("secret_blob"), F.col("spans").alias("secret_spans")), "findings")
+
+
 def findings_by_path(versions: DataFrame, ledger: DataFrame, text: str = "text") -> DataFrame:
     """``versions`` with ``secret_spans``: what the ledger has for each row's blob, empty if nothing."""
-    found = ledger.where(F.size("spans") > 0).dropDuplicates(["blob_id"]).select(F.col("blob_id").alias("secret_blob"), F.col("spans").alias("secret_spans"))
-    joined = versions.join(found, blob_id(F.col(text)) == F.col("secret_blob"), "left").drop("secret_blob")
+    joined = versions.join(blobs_with_secrets(ledger), blob_id(F.col(text)) == F.col("secret_blob"), "left").drop("secret_blob")
     return joined.withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast(f"array<{SPAN}>")))
 
 
@@ -106,8 +110,7 @@ def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None
     spans = F.col("secret_spans")
     listed = F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
     ids = docs.select("doc_id", blob_id(F.col("text")).alias("blob"))
-    found = known.where(F.size("spans") > 0).dropDuplicates(["blob_id"]).select(F.col("blob_id").alias("blob"), F.col("spans").alias("secret_spans"))
-    told = ids.join(found, "blob", "left").withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast(f"array<{SPAN}>")))
+    told = ids.join(blobs_with_secrets(known), F.col("blob") == F.col("secret_blob"), "left").withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast(f"array<{SPAN}>")))
 
     def count(kind: str) -> Column:
         return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
