@@ -2,26 +2,28 @@
 
 Two tables, both partitioned by the bars' own ``Date``:
 
-- ``state``: the mergeable roll-up state per (ISIN, Date, source_key), i.e.
-  each delivered object's contribution to each instrument-day. Objects already
-  present are skipped (anti-join on ``source_key``), so taking an object twice
-  changes nothing and the table itself is the log of merged objects. Keeping
-  per-object partials instead of bars makes the table a fraction of the bars'
-  size while every day can still be recomputed exactly.
+- ``state``: the mergeable roll-up state per (ISIN, Date, source_key), i.e. each
+  delivered part's contribution to each instrument-day. Keeping partial states
+  instead of bars makes the table a fraction of the bars' size while every day
+  can still be recomputed exactly.
 - ``days``: one row per (ISIN, Date) with the report columns and ``in_report``.
   For every Date a batch touches, the whole day is recomputed from all its
   partial states and its partition replaced by a dynamic partition overwrite,
   so a day that stops qualifying leaves the report, late bars change earlier
   days, and untouched days are never rewritten.
 
-Each merge is two Spark jobs, each committed atomically by Spark's file commit
-protocol. The touched days are derived from all bars of the batch, not only
-from new objects, so rerunning a batch after a stop between the two jobs
-repairs the report instead of skipping it.
+State rows carry the id of the attempt that wrote them. An attempt counts only once
+its single row stands in ``commits``, written last as one file: what a stopped merge
+left behind is never read. An object may arrive in several parts. A merge with a batch
+id is skipped if that batch was committed; without one, a part is skipped if a part of
+the same object with the same bars was. The touched days are recomputed either way, so
+running a stopped merge again repairs the report.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +62,9 @@ STATE_SCHEMA = (
     "ISIN string, source_key string, Time string, "
     "open_key struct<t: string, p: double>, close_key struct<t: string, p: double>, "
     "minimum_price_eur double, maximum_price_eur double, volume_sum bigint, "
-    "StartPrice_eur double, EndPrice_eur double, Date string"
+    "StartPrice_eur double, EndPrice_eur double, part string, attempt string, Date string"
 )
+COMMIT_SCHEMA = "attempt string, batch_id string"
 DAYS_SCHEMA = (
     "datetime timestamp_ntz, ISIN string, opening_price_eur double, closing_price_eur double, "
     "minimum_price_eur double, maximum_price_eur double, daily_traded_volume bigint, "
@@ -78,33 +81,56 @@ class StoredReport:
         self.rate = rate
         self.state_path = f"{path.rstrip('/')}/state"
         self.days_path = f"{path.rstrip('/')}/days"
+        self.commits_path = f"{path.rstrip('/')}/commits"
 
     def _read(self, path: str, schema: str, dates: list[str]) -> DataFrame:
         # Explicit schemas skip footer inference; the literal date filter prunes
         # partitions when the plan is made.
         return self.spark.read.schema(schema).parquet(path).where(F.col("Date").isin(dates))
 
-    def merge(self, bars: DataFrame) -> None:
-        """Merge a batch of delivered bars (with ``source_key``) into the report."""
+    def _commits(self) -> DataFrame:
+        if not _path_exists(self.spark, self.commits_path):
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+
+    def _state(self, dates: list[str]) -> DataFrame:
+        """Committed partial states of the given days."""
+        state = self._read(self.state_path, STATE_SCHEMA, dates)
+        return state.join(self._commits().select("attempt"), "attempt", "left_semi")
+
+    def _add_state(self, normal: DataFrame, dates: list[str], batch_id: str | None) -> None:
+        """Write the batch's partial states, then commit them."""
+        attempt = uuid.uuid4().hex
+        normal = normal.withColumn("part", F.lit(batch_id))
+        if batch_id is None:
+            bar = F.xxhash64(*[c for c in normal.columns if c != "part"]).cast("decimal(38,0)")
+            parts = normal.groupBy("source_key").agg(F.concat_ws(":", F.count("*"), F.sum(bar)).alias("part"))
+            if _path_exists(self.spark, self.state_path):
+                parts = parts.join(self._state(dates).select("source_key", "part"), ["source_key", "part"], "left_anti")
+            named = parts.select(F.col("source_key").alias("_object"), "part")
+            normal = normal.drop("part").join(named, F.col("source_key").eqNullSafe(F.col("_object"))).drop("_object")
+        partial = rollup.fast_rollup_state(normal, [*STATE_KEYS, "part"]).withColumn("attempt", F.lit(attempt))
+        partial.repartition("Date", "ISIN").write.mode("append").partitionBy("Date").parquet(self.state_path)
+        commit = self.spark.createDataFrame([(attempt, batch_id)], COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+
+    def merge(self, bars: DataFrame, batch_id: str | None = None) -> None:
+        """Merge a batch of delivered bars (with ``source_key``) into the report.
+
+        Give a ``batch_id`` where batches are replayed whole, as a stream does."""
         normal = normalised_bars(bars, extra=("source_key",))
         # The days a batch touches are bounded by the calendar, not by its size.
         dates = [r[0] for r in normal.select("Date").distinct().collect()]
         if not dates:
             return
-        partial = rollup.fast_rollup_state(normal, STATE_KEYS)
-        # An object merged before has its partial states in the days of its own
-        # bars, so only those partitions are read, however long the history.
-        if _path_exists(self.spark, self.state_path):
-            merged_keys = self._read(self.state_path, STATE_SCHEMA, dates).select("source_key")
-            partial = partial.join(merged_keys, "source_key", "left_anti")
-        partial.repartition("Date").write.mode("append").partitionBy("Date").parquet(self.state_path)
-
-        state = self._read(self.state_path, STATE_SCHEMA, dates)
-        days = with_datetime(rollup.finish_rollup(rollup.merge_rollup_state(state.drop("source_key"))))
+        if batch_id is None or not self._commits().where(F.col("batch_id") == batch_id).take(1):
+            self._add_state(normal, dates, batch_id)
+        state = self._state(dates).drop("source_key", "part", "attempt")
+        days = with_datetime(rollup.finish_rollup(rollup.merge_rollup_state(state)))
         days = add_report_measures(days, self.rate)
         (
             days.select(*REPORT_COLUMNS, qualifies(days).alias("in_report"), "Date")
-            .repartition("Date")
+            .repartition("Date", "ISIN")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("Date")
@@ -119,7 +145,8 @@ class StoredReport:
 
     def merged_objects(self) -> DataFrame:
         """Keys of the objects merged so far."""
-        return self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path).select("source_key").distinct()
+        state = self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
+        return state.join(self._commits().select("attempt"), "attempt", "left_semi").select("source_key").distinct()
 
 
 def folders_in_order(bars: DataFrame) -> list[str]:

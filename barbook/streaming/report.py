@@ -28,7 +28,7 @@ def start_report_stream(
     stored = StoredReport(spark, report_path, rate)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        stored.merge(batch)
+        stored.merge(batch, str(batch_id))
 
     writer = (
         spark.readStream.schema(schema)

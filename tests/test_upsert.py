@@ -10,6 +10,7 @@ from barbook.operators.report import daily_report
 from barbook.operators.upsert import StoredReport
 from barbook.plans.report import DAILY_REPORT_SQL
 from barbook.plans.upsert import merge_folders
+from barbook.sources.bars import normalised_bars
 from tests.oracle import assert_same, rows_of_spark
 
 
@@ -30,3 +31,18 @@ def test_merging_again_changes_nothing_and_late_bars_update(spark, sf0001, tmp_p
     stored.merge(bars)
     assert rows_of_spark(stored.report()) == before
     assert before == rows_of_spark(daily_report(bars))
+
+
+def test_an_object_in_two_parts_and_a_stopped_merge_lose_nothing(spark, sf0001, tmp_path):
+    bars = spark.read.parquet(os.path.join(sf0001, "price_bars.parquet")).where("source_key < '2022-10-06'")
+    first = F.pmod(F.hash("ISIN", "Time"), F.lit(2)) == 0
+    stored = StoredReport(spark, str(tmp_path / "stored"))
+    stored.merge(bars.where(F.coalesce(first, F.lit(True))), "a")
+    # A merge that stops before its commit leaves states that must not count.
+    kept, stored.commits_path = stored.commits_path, str(tmp_path / "never-read")
+    stored._add_state(normalised_bars(bars, extra=("source_key",)), ["2022-10-04"], "stopped")
+    stored.commits_path = kept
+    rest = bars.where(~F.coalesce(first, F.lit(True)))
+    stored.merge(rest, "b")
+    stored.merge(rest, "b")
+    assert rows_of_spark(stored.report()) == rows_of_spark(daily_report(bars))
