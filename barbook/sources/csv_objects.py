@@ -37,12 +37,13 @@ from barbook.sources.bars import BAR_TYPES, PRICE_COLUMNS, REPORT_COLUMNS
 
 NULL_TOKENS = ["", "NA", "null", "NaN", "n/a"]
 
-# One CSV field: a quoted field, or unquoted text without commas or quotes.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-WELL_FORMED_LINE = rf"^{_FIELD}(?:,{_FIELD})*$"
+# One CSV field: a quoted field, or unquoted text without commas or quotes. The
+# possessive repeats never step back, so a field may be of any length.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+WELL_FORMED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+$"
 # Each field with the comma before it; lines are tokenised with a comma in
 # front, so no token is empty and a leading empty field is not skipped.
-FIELD_TOKEN = r',("(?:[^"]|"")*"|[^,"]*)'
+FIELD_TOKEN = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 INTEGER_PATTERN = r"^-?[0-9]+$"

@@ -8,6 +8,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from barbook.plans import ingest
 from barbook.sources import csv_objects as csv
@@ -128,3 +129,13 @@ def test_tokeniser_quotes(spark):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = [r[0] for r in df.select(csv.tokenise(df["line"])).collect()]
     assert got == [["a", "b,c", "d"], ['x "y"', "", ""], ["", ""], ["plain"]]
+
+
+def test_quoted_fields_of_any_length(spark):
+    long = "x" * 1_000_000
+    lines = [f'"{long}",b', f'"{long},b']
+    got = spark.createDataFrame([(x,) for x in lines], "line string").select(
+        F.col("line").rlike(csv.WELL_FORMED_LINE).alias("ok"), F.length(csv.tokenise(F.col("line"))[0]).alias("n")
+    ).collect()
+    assert [r["ok"] for r in got] == [True, False]
+    assert got[0]["n"] == 1_000_000
