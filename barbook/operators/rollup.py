@@ -14,7 +14,7 @@ that has one; among bars at that minute the lowest price wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barbook.sources.bars import normalised_bars
@@ -260,23 +260,18 @@ def daily_min_start_end(bars: DataFrame) -> DataFrame:
 def bar_open_close(bars: DataFrame) -> DataFrame:
     """Every normalised bar with its day's opening and closing price attached.
 
-    A window over (ISIN, Date) with no ordering spans the whole day, so the
-    open and close are the same lexicographic minimum and maximum the roll-up
-    uses: one scan, one shuffle on the day key and one sort. An instrument-day
-    holds at most a few thousand bars, so no window partition grows with the
-    data.
+    The prices come from the roll-up, which combines bars before the shuffle, and
+    are joined back to the bars. Both sides are shuffled for the join itself, so
+    adaptive execution can split an instrument-day that holds very many bars.
     """
-    n = normalised_bars(bars)
-    day = Window.partitionBy(*KEYS)
-    start, end = F.col("StartPrice"), F.col("EndPrice")
-    open_key = F.min(F.when(start.isNotNull(), F.struct(F.col("Time").alias("t"), start.alias("p"))))
-    close_key = F.max(F.when(end.isNotNull(), F.struct(F.col("Time").alias("t"), (-end).alias("p"))))
-    return n.select(
+    day = F.struct(*KEYS)
+    prices = daily_rollup(bars).select(day.alias("_day"), "opening_price_eur", "closing_price_eur")
+    return normalised_bars(bars).join(prices, day == F.col("_day")).select(
         "ISIN",
         "Date",
         "Time",
         "StartPrice",
         "EndPrice",
-        open_key.over(day)["p"].alias("opening_price"),
-        (-close_key.over(day)["p"]).alias("closing_price"),
+        F.col("opening_price_eur").alias("opening_price"),
+        F.col("closing_price_eur").alias("closing_price"),
     )
