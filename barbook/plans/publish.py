@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barbook.functions import is_calendar_date
 from barbook.operators.report import EUR_TO_MXN, daily_report, report_diff
 from barbook.plans.report import report_diff_sql, rollup_cte_sql
 from barbook.session import run_dir
@@ -186,3 +187,14 @@ REPORT_EXPORT_POSITIONS_SQL = (
 PUBLISH_DAY_REPORT_SQL = rollup_cte_sql(DAY_FOLDER_SQL) + "SELECT * FROM report"
 PUBLISH_SINCE_REPORT_SQL = rollup_cte_sql(SINCE_FOLDERS_SQL) + "SELECT * FROM report"
 REPORT_SNAPSHOT_DIFF_SQL = report_diff_sql("source_key < '2022-12-31/'", None)
+
+
+def rebuild_report_date(spark: SparkSession, folder: str, day: str = "2022-12-30", before: str = "2022-12-31") -> DataFrame:
+    """The stored report of all deliveries before ``before``, after one report date was
+    rebuilt from every bar of that Date, late deliveries included."""
+    bars = src.read_price_bars(spark, folder)
+    delivered = F.substring_index("source_key", "/", 1)
+    path = f"{run_dir(spark, 'report-rebuild')}/report"
+    store.publish_partitioned(daily_report(bars.where(is_calendar_date(delivered) & (delivered < before))), path)
+    store.rebuild_date(daily_report(bars.where(F.col("Date") == day)), path, dt.date.fromisoformat(day))
+    return store.read_partitioned(spark, path)

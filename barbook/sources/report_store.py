@@ -132,6 +132,24 @@ def publish_partitioned(report: DataFrame, path: str) -> str:
     return path
 
 
+def rebuild_date(report: DataFrame, path: str, date: dt.date) -> str:
+    """Replace one date of a per-date report table by ``report``'s rows of it.
+
+    A date without rows gets a folder with one row of nulls, which readers skip:
+    overwriting replaces only folders that something is written to."""
+    rows = report.select(*REPORT_COLUMNS).where(F.to_date("datetime") == F.lit(date))
+    if not rows.take(1):
+        rows = report.sparkSession.createDataFrame([(None,) * len(REPORT_COLUMNS)], rows.schema)
+    (
+        rows.withColumn("report_date", F.lit(date))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("report_date")
+        .parquet(path)
+    )
+    return path
+
+
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """All rows of a per-date report table, with the report columns."""
-    return spark.read.parquet(path).select(*REPORT_COLUMNS)
+    return spark.read.schema(REPORT_SCHEMA).parquet(path).where(F.col("ISIN").isNotNull()).select(*REPORT_COLUMNS)

@@ -8,10 +8,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from barbook.operators.report import daily_report
 from barbook.plans import publish as plans
 from barbook.plans import report as report_plans
 from barbook.plans import sequence as seq_plans
 from barbook.sources import report_store as store
+from barbook.sources.bars import read_price_bars
 from tests.oracle import assert_same, rows_of_spark
 
 REPORT_PLANS = [
@@ -115,3 +117,15 @@ def test_snapshot_diff_lists_what_the_last_delivery_changed(spark, sf001):
     assert rows_of_spark(diff) == rows_of_spark(direct)
     # Nothing changes between a report and itself.
     assert report_diff(daily_report(bars), daily_report(bars)).count() == 0
+
+
+def test_rebuilding_a_date_replaces_only_it_even_when_empty(spark, sf0001, tmp_path):
+    report = daily_report(read_price_bars(spark, sf0001))
+    path = store.publish_partitioned(report, str(tmp_path / "dates"))
+    days = [r[0] for r in report.select(F.to_date("datetime")).distinct().orderBy(F.to_date("datetime")).limit(2).collect()]
+    before = store.read_partitioned(spark, path).groupBy(F.to_date("datetime").alias("d")).count().collect()
+    store.rebuild_date(report.where("false"), path, days[0])
+    after = {r["d"]: r["count"] for r in store.read_partitioned(spark, path).groupBy(F.to_date("datetime").alias("d")).count().collect()}
+    assert after == {r["d"]: r["count"] for r in before if r["d"] != days[0]}
+    store.rebuild_date(report, path, days[0])
+    assert store.read_partitioned(spark, path).count() == report.count()
