@@ -139,7 +139,7 @@ def rebuild_date(report: DataFrame, path: str, date: dt.date) -> str:
     overwriting replaces only folders that something is written to."""
     rows = report.select(*REPORT_COLUMNS).where(F.to_date("datetime") == F.lit(date))
     if not rows.take(1):
-        rows = report.sparkSession.createDataFrame([(None,) * len(REPORT_COLUMNS)], rows.schema)
+        rows = report.sparkSession.createDataFrame([(None,) * len(REPORT_COLUMNS)], REPORT_SCHEMA).select(*REPORT_COLUMNS)
     (
         rows.withColumn("report_date", F.lit(date))
         .write.mode("overwrite")
