@@ -80,10 +80,11 @@ def report_from_rollup(
     rate: float = EUR_TO_MXN,
     start: str = WINDOW_START,
     end: str = WINDOW_END,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Apply the report rules to roll-up rows (see the module docstring)."""
-    kept = time_of_day_filter(rollup.select(*ROLLUP_COLUMNS), start, end)
-    return drop_incomplete(add_report_measures(kept, rate).select(*REPORT_COLUMNS))
+    kept = time_of_day_filter(rollup.select(*by, *ROLLUP_COLUMNS), start, end)
+    return drop_incomplete(add_report_measures(kept, rate).select(*by, *REPORT_COLUMNS))
 
 
 def daily_report(
@@ -91,11 +92,13 @@ def daily_report(
     rate: float = EUR_TO_MXN,
     start: str = WINDOW_START,
     end: str = WINDOW_END,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """One report row per instrument and trading day whose first bar lies in
     the time-of-day window. Plan: scan, partial aggregate, one exchange on
-    (ISIN, Date), final aggregate, filter, project."""
-    return report_from_rollup(daily_rollup(bars), rate, start, end)
+    (ISIN, Date), final aggregate, filter, project. ``by`` names further key
+    columns of the bars: one separate report for each of their values."""
+    return report_from_rollup(daily_rollup(bars, by), rate, start, end, by)
 
 
 def timestamp_range(report: DataFrame, start: str, end: str) -> DataFrame:

@@ -77,9 +77,10 @@ def merge_rollup_state(states: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     return states.groupBy(*keys).agg(*[fn(c).alias(c) for c, fn in STATE_MERGE.items()])
 
 
-def finish_rollup(state: DataFrame) -> DataFrame:
-    """Turn roll-up state into the roll-up columns."""
+def finish_rollup(state: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Turn roll-up state into the roll-up columns, after the further keys ``by``."""
     return state.select(
+        *by,
         "ISIN",
         "Date",
         "Time",
@@ -203,11 +204,12 @@ def fast_rollup_state(normalised: DataFrame, keys: list[str] = KEYS) -> DataFram
     return merge_rollup_state(state, keys)
 
 
-def daily_rollup(bars: DataFrame) -> DataFrame:
+def daily_rollup(bars: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per (ISIN, Date) of normalised bars with first bar time, open,
     close, low, high, volume (0 when all are missing) and the lowest start and
-    end prices. No time-of-day filter and no null dropping."""
-    return finish_rollup(fast_rollup_state(normalised_bars(bars)))
+    end prices. No time-of-day filter and no null dropping. Columns named in
+    ``by`` are further keys: bars that differ in them are never combined."""
+    return finish_rollup(fast_rollup_state(normalised_bars(bars, by), [*by, *KEYS]), by)
 
 
 def first_bar_time(bars: DataFrame) -> DataFrame:

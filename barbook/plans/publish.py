@@ -52,13 +52,13 @@ def publish_report(
     rate: float = EUR_TO_MXN,
     csv_path: str | None = None,
 ) -> PublishedReport:
-    """Build the report over ``bars``, optionally write it as CSV, publish it
-    as a run-stamped snapshot under ``target`` and read the snapshot back."""
-    report = daily_report(bars, rate)
+    """Build the report over ``bars``, publish it as a run-stamped snapshot under
+    ``target`` and read it back; optionally write what was read as CSV."""
+    snapshot = store.publish_snapshot(daily_report(bars, rate), target, stamp)
+    report = store.read_snapshot(spark, snapshot)
     if csv_path is not None:
         store.write_report_csv(report, csv_path)
-    snapshot = store.publish_snapshot(report, target, stamp)
-    return PublishedReport(store.read_snapshot(spark, snapshot), snapshot, csv_path)
+    return PublishedReport(report, snapshot, csv_path)
 
 
 def run_day_report(
@@ -135,9 +135,7 @@ def report_export_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def exported_report_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The positioned export read with its fixed schema."""
-    path = run_dir(spark, "report-export") + "/export_csv"
-    store.export_with_positions(daily_report(src.read_price_bars(spark, folder)), path)
-    return store.read_export(spark, path)
+    return report_export_positions(spark, folder)
 
 
 def publish_day_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,10 +75,12 @@ BAR_SCHEMA_COLUMNS = [f.split(" ")[0] for f in BAR_SCHEMA.split(", ")]
 QUARANTINE_SCHEMA = "object_key string, line_no bigint, reason string"
 
 
-def read_csv_objects(spark: SparkSession, root: str) -> DataFrame:
+def read_csv_objects(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """CSV files under a folder tree as ``(object_key, content)``, one row per
-    file, the key being the path below ``root``."""
-    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+    file, the key being the path below ``root``. With ``folder``, only that
+    folder below ``root`` is listed and read."""
+    top = f"{root.rstrip('/')}/{folder}" if folder else root
+    files = spark.read.text(top, wholetext=True, recursiveFileLookup=True)
     return files.select(
         relative_key(F.col("_metadata.file_path"), root).alias("object_key"), F.col("value").alias("content")
     )
@@ -95,18 +97,22 @@ def tokenise(line: Column) -> Column:
     )
 
 
-def object_lines(objects: DataFrame) -> DataFrame:
-    """Lines of objects in dated folders: ``object_key``, ``header`` (line 1
-    without BOM and line end), ``header_fields``, ``line_no`` (1-based, counting
-    the header and empty lines) and ``line`` (without its line end). The
-    header line itself is included with ``line_no`` 1."""
+def dated_objects(objects: DataFrame) -> DataFrame:
+    """Objects in dated folders, one row each: ``object_key``, ``lines`` (without
+    BOM and line ends), ``header`` (the first of them) and ``header_fields``."""
     dated = spread(objects.where(is_calendar_date(folder_of("object_key"))), "object_key")
     text = F.regexp_replace(F.col("content"), "^\ufeff", "")
     lines = F.transform(F.split(text, "\n", -1), lambda s: F.regexp_replace(s, "\r$", ""))
-    with_header = dated.select(
+    return dated.select(
         "object_key", lines.alias("lines"), F.element_at(lines, 1).alias("header")
     ).withColumn("header_fields", tokenise(F.col("header")))
-    return with_header.select(
+
+
+def object_lines(objects: DataFrame) -> DataFrame:
+    """Lines of objects in dated folders: ``object_key``, ``header``,
+    ``header_fields``, ``line_no`` (1-based, counting the header and empty
+    lines) and ``line``. The header line itself is included with ``line_no`` 1."""
+    return dated_objects(objects).select(
         "object_key",
         "header",
         "header_fields",
@@ -177,8 +183,7 @@ def classify_lines(objects: DataFrame) -> DataFrame:
 
 def missing_column_objects(objects: DataFrame) -> DataFrame:
     """One quarantine row per dated object whose header lacks a report column."""
-    headers = object_lines(objects).where(F.col("line_no") == 1)
-    return headers.where(~_has_columns(REPORT_COLUMNS)).select(
+    return dated_objects(objects).where(~_has_columns(REPORT_COLUMNS)).select(
         "object_key", F.lit(1).cast("bigint").alias("line_no"), F.lit("missing_column").alias("reason")
     )
 
@@ -202,10 +207,8 @@ def quarantine(objects: DataFrame, classified: DataFrame) -> DataFrame:
 
 def header_layouts(objects: DataFrame) -> DataFrame:
     """Distinct headers of dated objects, with object and non-empty line counts."""
-    lines = object_lines(objects)
-    per_object = lines.groupBy("object_key", "header").agg(
-        F.count(F.when((F.col("line_no") > 1) & (F.col("line") != ""), True)).alias("n_lines")
-    )
+    data = F.slice("lines", 2, F.size("lines"))
+    per_object = dated_objects(objects).select("header", F.size(F.filter(data, lambda s: s != "")).alias("n_lines"))
     return per_object.groupBy("header").agg(
         F.count(F.lit(1)).alias("n_objects"), F.sum("n_lines").cast("bigint").alias("n_lines")
     )
@@ -216,8 +219,7 @@ def header_names(objects: DataFrame) -> list[str]:
     layout's order first and other names after it in text order. Only the
     distinct names reach the driver."""
     names = (
-        object_lines(objects)
-        .where(F.col("line_no") == 1)
+        dated_objects(objects)
         .select(F.explode("header_fields").alias("name"))
         .where(F.col("name") != "")
         .distinct()

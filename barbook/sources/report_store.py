@@ -27,13 +27,15 @@ EXPORT_SCHEMA = "pos bigint, " + REPORT_SCHEMA
 PUBLISHED_SCHEMA = ", ".join(f for f in REPORT_SCHEMA.split(", ") if not f.startswith("datetime "))
 
 
-def write_report_csv(report: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_report_csv(report: DataFrame, path: str, mode: str = "overwrite", by: tuple[str, ...] = ()) -> str:
     """Write the report as a CSV folder with a header, ``datetime`` first as
     ``yyyy-MM-dd HH:mm:ss``; by default replaces earlier output at ``path``.
-    Doubles are written in their shortest exact form, so they read back unchanged."""
+    Doubles are written in their shortest exact form, so they read back unchanged.
+    Columns named in ``by`` become one folder for each of their values."""
     (
-        report.select(*REPORT_COLUMNS)
+        report.select(*REPORT_COLUMNS, *by)
         .write.mode(mode)
+        .partitionBy(*by)
         .options(**CSV_TEXT_EXACT)
         .option("header", True)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
