@@ -1,8 +1,8 @@
 """Distributed training and batch inference of the LSTM forecast model.
 
 Training is data-parallel with model averaging (federated averaging,
-McMahan et al., 2017): the training windows are split into shards and
-checkpointed once; in every round the current weights (about 32,000 numbers)
+McMahan et al., 2017): the training windows are split into shards of a fixed
+size, whatever the cluster, and checkpointed once; in every round the current weights (about 32,000 numbers)
 are broadcast, each shard runs one local epoch of mini-batch Adam in
 ``mapInPandas``, and the new weights are averaged, weighted by shard size,
 with a Spark aggregation keyed by parameter index. Only the averaged weight
@@ -36,9 +36,10 @@ class TrainConfig:
     batch_size: int = 4
     seed: int = 0
     shards: int | None = None
-    # Each shard trains sequentially between averaging rounds; shards smaller
-    # than this make too few updates per round for the average to learn.
-    min_windows_per_shard: int = 2048
+    # Each shard trains sequentially between averaging rounds: smaller shards
+    # make too few updates per round for the average to learn, and a worker holds
+    # one shard in memory.
+    windows_per_shard: int = 2048
     shape: lstm.Shape = lstm.Shape()
 
 
@@ -50,10 +51,12 @@ class TrainedModel:
     history: list[dict]
 
 
-def _shard_count(slots: int, n: int, cfg: TrainConfig) -> int:
-    if cfg.shards:
-        return cfg.shards
-    return max(1, min(slots, math.ceil(n / cfg.min_windows_per_shard)))
+def _sharded(windows: DataFrame, n: int, cfg: TrainConfig) -> DataFrame:
+    """``(x, y)`` in one partition for each shard. A window's shard and its place there
+    follow from hashes of its row, so they are the same on every cluster."""
+    shards = cfg.shards or max(1, math.ceil(n / cfg.windows_per_shard))
+    placed = windows.repartition(shards, *windows.columns).sortWithinPartitions(F.xxhash64(*windows.columns))
+    return placed.select("x", "y")
 
 
 def _round_fn(state, shape: lstm.Shape, cfg: TrainConfig, round_no: int):
@@ -96,22 +99,19 @@ def _round_fn(state, shape: lstm.Shape, cfg: TrainConfig, round_no: int):
 
 def train_distributed(windows: DataFrame, cfg: TrainConfig = TrainConfig()) -> TrainedModel:
     """Train on windows ``(x array<double>, y double)`` and return the weights.
+    Further columns, such as a row's key, only spread equal windows over the shards.
 
     Each round averages the weights and the optimizer's moment estimates
     (weighted by shard size), so Adam continues across rounds instead of
     restarting its moments every epoch."""
     spark = windows.sparkSession
     checkpoint_dir(spark)
-    slots = cfg.shards or spark.sparkContext.defaultParallelism
-    # Shard once and checkpoint, so every round reads the same stable shards
-    # and the windows are computed a single time.
-    data = windows.select("x", "y").repartition(slots).checkpoint(eager=True)
-    n = data.count()
+    # The windows are computed once; every round reads the same stored shards.
+    windows = windows.checkpoint(eager=True)
+    n = windows.count()
     if n == 0:
         raise ValueError("no training windows")
-    shards = _shard_count(slots, n, cfg)
-    if shards < slots:
-        data = data.coalesce(shards)
+    data = _sharded(windows, n, cfg).checkpoint(eager=True)
     size = cfg.shape.size()
     params = lstm.init_params(cfg.shape, cfg.seed)
     moments = np.zeros(2 * size)

@@ -29,7 +29,7 @@ from barbook.operators.positions import dense_positions, split_size
 LOOK_BACK = 7
 TRAIN_SHARE = 0.8
 SERIES_ORDER = ["ISIN", "datetime"]
-BLOCK_ROWS = 1 << 20
+BLOCK_ROWS = 1 << 16
 
 
 class SeriesTooShort(ValueError):
@@ -173,13 +173,16 @@ def forecast_metrics(scores: DataFrame, label: str = "y", prediction: str = "pre
     )
 
 
-def per_instrument_windows(report: DataFrame, value_col: str = "EndPrice_eur", share: float = TRAIN_SHARE) -> DataFrame:
-    """Look-back windows inside each instrument's own series of report days.
+def instrument_windows(report: DataFrame, value_col: str = "EndPrice_eur", share: float = TRAIN_SHARE) -> DataFrame:
+    """Every report row placed in its own instrument's series of report days.
 
-    Each ISIN's rows are ordered by datetime and numbered ``k``; its own
-    ``T = ceil(0.8 m)``, ``lo`` and ``hi`` split and scale it. An instrument
-    has one report row per trading day, so its window partition is bounded by
-    the calendar, not by the volume of bars."""
+    Rows are ordered by datetime and numbered ``k``; ``m``, ``lo`` and ``hi`` are the
+    instrument's row count and value range, ``v`` and ``s`` the row's value and scaled
+    value, ``split`` its side of the instrument's own ordered split. ``x`` holds the scaled
+    values of the seven days before the row and ``latest`` those of the seven days up to
+    it, oldest first; either has nulls where the series is too short. An instrument has one
+    report row per trading day, so its window partition is bounded by the calendar, not by
+    the volume of bars."""
     by_isin = Window.partitionBy("ISIN")
     ordered = by_isin.orderBy("datetime")
     v = F.col(value_col)
@@ -195,19 +198,19 @@ def per_instrument_windows(report: DataFrame, value_col: str = "EndPrice_eur", s
     s = F.when(F.col("hi") == F.col("lo"), F.lit(0.0)).otherwise(
         (F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo"))
     )
-    scaled_rows = base.withColumn("s", s).withColumn("T", ceil_share(F.col("m"), share))
-    order_k = Window.partitionBy("ISIN").orderBy("k")
-    lags = [F.lag("s", j).over(order_k) for j in range(LOOK_BACK, 0, -1)]
-    is_train = F.col("k") < F.col("T")
-    return (
-        scaled_rows.select("*", F.array(*lags).alias("x"))
-        .where(F.col("k") >= LOOK_BACK)
-        .select(
-            "ISIN",
-            "k",
-            "datetime",
-            F.when(is_train, "train").otherwise("test").alias("split"),
-            "x",
-            F.when(is_train, F.col("s")).otherwise(F.col("v")).alias("y"),
-        )
+    is_train = F.col("k") < ceil_share(F.col("m"), share)
+    lags = [F.lag("s", j).over(Window.partitionBy("ISIN").orderBy("k")) for j in range(LOOK_BACK, 0, -1)]
+    return base.withColumn("s", s).select(
+        "*",
+        F.when(is_train, "train").otherwise("test").alias("split"),
+        F.array(*lags).alias("x"),
+        F.array(*lags[1:], F.col("s")).alias("latest"),
     )
+
+
+def per_instrument_windows(report: DataFrame, value_col: str = "EndPrice_eur", share: float = TRAIN_SHARE) -> DataFrame:
+    """Look-back windows inside each instrument's own series of report days: train
+    windows carry the scaled label, test windows the unscaled one."""
+    y = F.when(F.col("split") == "train", F.col("s")).otherwise(F.col("v"))
+    wins = instrument_windows(report, value_col, share).where(F.col("k") >= LOOK_BACK)
+    return wins.select("ISIN", "k", "datetime", "split", "x", y.alias("y"))

@@ -13,7 +13,7 @@ from barbook.operators import forecast as fc
 from barbook.operators import sequence
 from barbook.operators.report import daily_report
 from barbook.plans import publish
-from barbook.session import run_dir
+from barbook.session import checkpoint_dir, run_dir
 from barbook.sources import report_store as store
 from barbook.sources.bars import read_price_bars
 
@@ -108,21 +108,57 @@ def lstm_predict(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+TRAINING_COLUMNS = ["ISIN", "k", "x", "s AS y"]
+
+
+def _stored_windows(report: DataFrame) -> DataFrame:
+    """The instruments' windows, built from the report once."""
+    checkpoint_dir(report.sparkSession)
+    return sequence.instrument_windows(report).checkpoint(eager=True)
+
+
+def run_next_day_forecast(report: DataFrame, path: str, cfg: fc.TrainConfig = QUERY_CONFIG) -> DataFrame:
+    """Each instrument's lowest end price on its next report day, not yet known.
+
+    One model learns from every window of every instrument, is saved under ``path`` and
+    read back to predict. Instruments with fewer than seven report days get no row.
+    Columns: ISIN, last_datetime, last_price, predicted."""
+    spark = report.sparkSession
+    wins = _stored_windows(report)
+    trained = fc.train_distributed(wins.where(F.col("k") >= sequence.LOOK_BACK).selectExpr(*TRAINING_COLUMNS), cfg)
+    fc.weights_frame(trained, spark).write.mode("errorifexists").parquet(f"{path}/weights")
+    last = wins.where((F.col("k") == F.col("m") - 1) & (F.col("m") >= sequence.LOOK_BACK))
+    return predict_next_day(last, fc.model_from_weights(spark.read.parquet(f"{path}/weights")))
+
+
+def predict_next_day(last: DataFrame, model: fc.TrainedModel) -> DataFrame:
+    """One forecast for each instrument's last row of ``instrument_windows``."""
+    rows = last.select("ISIN", F.col("datetime").alias("last_datetime"), F.col("v").alias("last_price"), F.col("latest").alias("x"), "lo", "hi")
+    price = F.col("p") * (F.col("hi") - F.col("lo")) + F.col("lo")
+    return fc.predict_windows(rows, model).select("ISIN", "last_datetime", "last_price", price.alias("predicted"))
+
+
+def next_day_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Every instrument's forecast for its next report day, stored beside the model."""
+    out = run_dir(spark, "next-day-forecast")
+    run_next_day_forecast(daily_report(read_price_bars(spark, folder)), out).write.parquet(f"{out}/forecasts")
+    return spark.read.parquet(f"{out}/forecasts")
+
+
 def run_per_instrument_forecast(report: DataFrame, cfg: fc.TrainConfig = QUERY_CONFIG) -> DataFrame:
     """Forecasts of each instrument's test days from its own previous seven
     days, with one model trained on every instrument's training windows.
     Columns: ISIN, k, datetime, actual, predicted, previous (the naive
     forecast: the instrument's previous report value)."""
-    wins = sequence.per_instrument_windows(report)
-    model = fc.train_distributed(wins.where(F.col("split") == "train"), cfg)
-    bounds = report.groupBy("ISIN").agg(F.min("EndPrice_eur").alias("lo"), F.max("EndPrice_eur").alias("hi"))
-    test = wins.where(F.col("split") == "test").join(bounds, "ISIN")
+    wins = _stored_windows(report).where(F.col("k") >= sequence.LOOK_BACK)
+    model = fc.train_distributed(wins.where(F.col("split") == "train").selectExpr(*TRAINING_COLUMNS), cfg)
+    test = wins.where(F.col("split") == "test")
     span = F.col("hi") - F.col("lo")
-    return fc.predict_windows(test.select("ISIN", "k", "datetime", "x", "y", "lo", "hi"), model).select(
+    return fc.predict_windows(test.select("ISIN", "k", "datetime", "x", "v", "lo", "hi"), model).select(
         "ISIN",
         "k",
         "datetime",
-        F.col("y").alias("actual"),
+        F.col("v").alias("actual"),
         (F.col("p") * span + F.col("lo")).alias("predicted"),
         (F.col("x")[sequence.LOOK_BACK - 1] * span + F.col("lo")).alias("previous"),
     )

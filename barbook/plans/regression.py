@@ -102,7 +102,8 @@ def regression_what_if(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_label_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows' minimum price against their label."""
-    return run_regression(_report(spark, folder)).train_pairs
+    labelled = seeded_split(_report(spark, folder), ["ISIN", "datetime"], reg.TEST_SHARE, reg.SEED)
+    return labelled.where(F.col("split") == "train").select("ISIN", "datetime", "minimum_price_eur", reg.LABEL)
 
 
 def feature_label_bins(spark: SparkSession, folder: str) -> DataFrame:
