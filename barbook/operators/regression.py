@@ -33,6 +33,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barbook.operators.positions import split_size
+
 FEATURES = [
     "opening_price_eur",
     "minimum_price_eur",
@@ -138,8 +140,8 @@ class PolynomialModel:
         return out
 
 
-def fit(train: DataFrame) -> PolynomialModel:
-    """Least-squares fit over the training rows of a report (see module docs)."""
+def _feature_scales(train: DataFrame) -> PolynomialModel:
+    """A model without coefficients: row count, means and scales of the features."""
     stats = train.agg(
         F.count(F.lit(1)).alias("n"),
         *[F.avg(F.col(f).cast("double")).alias(f"m{i}") for i, f in enumerate(FEATURES)],
@@ -150,12 +152,11 @@ def fit(train: DataFrame) -> PolynomialModel:
         raise ValueError("no training rows to fit the regression on")
     means = [float(stats[f"m{i}"]) for i in range(len(FEATURES))]
     scales = [float(stats[f"s{i}"]) if stats[f"s{i}"] else 1.0 for i in range(len(FEATURES))]
-    shell = PolynomialModel(means, scales, [], n)
-    cols = [c.alias(f"d{i}") for i, c in enumerate(shell.design())]
-    design = train.select(*cols, F.col(LABEL).cast("double").alias("y"))
-    factors = design.mapInPandas(_r_factors, "rows int, cols int, r array<double>").collect()
-    stacked = np.vstack([np.array(f["r"]).reshape(f["rows"], f["cols"]) for f in factors])
-    r = np.linalg.qr(stacked, mode="r")
+    return PolynomialModel(means, scales, [], n)
+
+
+def _coefficients(r: np.ndarray) -> list[float]:
+    """The least-squares coefficients that a triangular factor of ``[design, label]`` gives."""
     p = r.shape[1] - 1
     r_xx = np.zeros((p, p))
     r_xy = np.zeros(p)
@@ -163,7 +164,83 @@ def fit(train: DataFrame) -> PolynomialModel:
     r_xx[:rows] = r[:rows, :p]
     r_xy[:rows] = r[:rows, p]
     coef, *_ = np.linalg.lstsq(r_xx, r_xy, rcond=None)
-    return PolynomialModel(means, scales, [float(c) for c in coef], n)
+    return [float(c) for c in coef]
+
+
+def fit(train: DataFrame) -> PolynomialModel:
+    """Least-squares fit over the training rows of a report (see module docs)."""
+    model = _feature_scales(train)
+    cols = [c.alias(f"d{i}") for i, c in enumerate(model.design())]
+    design = train.select(*cols, F.col(LABEL).cast("double").alias("y"))
+    factors = design.mapInPandas(_r_factors, "rows int, cols int, r array<double>").collect()
+    stacked = np.vstack([np.array(f["r"]).reshape(f["rows"], f["cols"]) for f in factors])
+    model.coefficients = _coefficients(np.linalg.qr(stacked, mode="r"))
+    return model
+
+
+def _dated_factors(batches):
+    """Per partition: for each date, the row count and triangular factor of its design rows."""
+    held = {}
+    for pdf in batches:
+        for day, rows in pdf.groupby("day"):
+            n, r = held.get(day, (0, np.zeros((0, pdf.shape[1] - 1))))
+            block = np.vstack([r, rows.drop(columns="day").to_numpy(dtype=np.float64)])
+            held[day] = (n + len(rows), np.linalg.qr(block, mode="r"))
+    if held:
+        factors = [r.ravel().tolist() for _, r in held.values()]
+        yield pd.DataFrame({"day": list(held), "n": [n for n, _ in held.values()], "r": factors})
+
+
+def _joined_factor(parts: pd.DataFrame) -> pd.DataFrame:
+    """One date's partial factors made into one."""
+    width = len(term_pairs()) + len(FEATURES) + 2
+    r = np.linalg.qr(np.vstack([np.reshape(p, (-1, width)) for p in parts["r"]]), mode="r")
+    return pd.DataFrame({"day": parts["day"][:1], "n": [parts["n"].sum()], "r": [r.ravel().tolist()]})
+
+
+def backtest(report: DataFrame, train_share: float = 0.8) -> DataFrame:
+    """Predictions of each later report date by a model fitted on all earlier dates.
+
+    The first ``ceil(train_share * m)`` of the report's ``m`` dates only train; for every
+    later one the model is fitted anew. The rows are read once for all fits: each date is
+    reduced to its own triangular factor (22 x 22 numbers), and a fit needs only the
+    factors of the dates before it, which are added one by one. Features are standardised
+    by the first training dates, so no later row changes an earlier fit. Too few dates
+    give no rows. Columns: ISIN, datetime, n_train, EndPrice_eur, prediction."""
+    spark = report.sparkSession
+    dated = report.withColumn("day", F.to_date("datetime"))
+    # Dates, their factors and their models are bounded by the calendar.
+    days = sorted(r[0] for r in dated.select("day").distinct().collect())
+    first_test = split_size(len(days), train_share)
+    models = []
+    if first_test < len(days):
+        scales = _feature_scales(dated.where(F.col("day") < days[first_test]))
+        cols = [c.alias(f"d{i}") for i, c in enumerate(scales.design())]
+        design = dated.where(F.col("day") < days[-1]).select("day", *cols, F.col(LABEL).cast("double").alias("y"))
+        partial = design.mapInPandas(_dated_factors, "day date, n long, r array<double>")
+        factors = {f["day"]: f for f in partial.groupBy("day").applyInPandas(_joined_factor, partial.schema).collect()}
+        n, r = 0, np.zeros((0, len(cols) + 1))
+        for i, day in enumerate(days):
+            if i >= first_test:
+                models.append((day, n, _coefficients(r)))
+            if day in factors:
+                n += factors[day]["n"]
+                r = np.linalg.qr(np.vstack([r, np.reshape(factors[day]["r"], (-1, len(cols) + 1))]), mode="r")
+    fitted = spark.createDataFrame(models, "day date, n_train long, coefficients array<double>")
+    prediction = F.lit(None).cast("double")
+    if models:
+        prediction = sum((F.col("coefficients")[i] * term for i, term in enumerate(scales.design())), F.lit(0.0))
+    return dated.join(fitted, "day").select("ISIN", "datetime", "n_train", LABEL, prediction.alias("prediction"))
+
+
+def r2_by_date(scored: DataFrame) -> DataFrame:
+    """(report_date, n, r2) for each date of ``datetime``, and over all dates with a null date."""
+    err = F.col(LABEL) - F.col("prediction")
+    sums = scored.rollup(F.to_date("datetime").alias("report_date")).agg(
+        F.count("*").alias("n"), F.sum(err * err).alias("sse"), F.var_pop(LABEL).alias("var_y")
+    )
+    sst = F.col("var_y") * F.col("n")
+    return sums.select("report_date", "n", F.when(sst > 0, 1 - F.col("sse") / sst).alias("r2"))
 
 
 def score(model: PolynomialModel, df: DataFrame, name: str = "prediction") -> DataFrame:

@@ -83,6 +83,17 @@ def price_regression(spark: SparkSession, folder: str) -> DataFrame:
     return run_regression(_report(spark, folder)).publish(run_dir(spark, "price-regression"))
 
 
+def regression_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each later report date predicted from all earlier ones; R-squared per date and
+    over all test dates is written beside the predictions."""
+    out = run_dir(spark, "regression-backtest")
+    _report(spark, folder).write.parquet(f"{out}/report")
+    reg.backtest(spark.read.parquet(f"{out}/report")).write.parquet(f"{out}/predictions")
+    predictions = spark.read.parquet(f"{out}/predictions")
+    reg.r2_by_date(predictions).write.parquet(f"{out}/r2")
+    return predictions
+
+
 def regression_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The fitted intercept and twenty coefficients, in raw feature units."""
     run = run_regression(_report(spark, folder))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barbook.operators import forecast as fc
-from barbook.operators import sequence
+from barbook.operators import lstm, sequence
 from barbook.plans import forecast as plans
 
 
@@ -63,3 +64,29 @@ def test_per_instrument_metrics_have_an_overall_row(spark, sf001):
     assert len(overall) == 1
     assert overall[0]["n_test"] == sum(r["n_test"] for r in rows if r["ISIN"] is not None)
     assert all(math.isfinite(r["model_rmse"]) and math.isfinite(r["previous_value_rmse"]) for r in rows)
+
+
+def test_next_day_forecast_uses_each_last_week(spark, tmp_path):
+    # Made-up reports: one instrument with nine days, one with seven, one with six.
+    days = {"A": 9, "B": 7, "C": 6}
+    rows = [(i, dt.datetime(2022, 5, 1 + d, 9), 10.0 + d % 3) for i, n in days.items() for d in range(n)]
+    report = spark.createDataFrame(rows, "ISIN string, datetime timestamp_ntz, EndPrice_eur double")
+    out = str(tmp_path / "run")
+    got = {r["ISIN"]: r for r in plans.run_next_day_forecast(report, out, fc.TrainConfig(epochs=1)).collect()}
+    assert got.keys() == {"A", "B"}
+    assert got["A"]["last_datetime"] == dt.datetime(2022, 5, 9, 9) and got["A"]["last_price"] == 12.0
+    assert all(math.isfinite(r["predicted"]) for r in got.values())
+    model = fc.model_from_weights(spark.read.parquet(f"{out}/weights"))
+    week = [(10.0 + d % 3 - 10) / 2 for d in range(2, 9)]
+    again = lstm.predict(model.params, np.array([week]))[0] * 2 + 10
+    assert math.isclose(got["A"]["predicted"], again, rel_tol=1e-12)
+    short = report.where("ISIN != 'A'")
+    with pytest.raises(ValueError, match="no training windows"):
+        plans.run_next_day_forecast(short, str(tmp_path / "short"))
+
+
+def test_shards_follow_from_the_rows_alone(spark):
+    rows = spark.range(5000).selectExpr("id AS pos", "array(0D, 1D) AS x", "double(id) AS y")
+    shards = lambda df: sorted(tuple(r["y"] for r in part) for part in fc._sharded(df, 5000, fc.TrainConfig()).rdd.glom().collect())
+    assert len(shards(rows)) == 3 and max(map(len, shards(rows))) < 2048
+    assert shards(rows.repartition(7)) == shards(rows.coalesce(1))

@@ -3,6 +3,7 @@ the split, and the SQL-stated queries."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -106,3 +107,57 @@ def test_metric_fixture(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, 4.0)], "EndPrice_eur double, prediction double")
     got = reg.r2(df).first()
     assert math.isclose(got["r2"], 0.5)
+
+
+REPORT = (
+    "ISIN string, datetime timestamp_ntz, opening_price_eur double, minimum_price_eur double, "
+    "maximum_price_eur double, daily_traded_volume bigint, StartPrice_eur double, EndPrice_eur double"
+)
+
+
+def _made_up_report(days, per_day, seed=3):
+    # Made-up report rows with a noisy linear label.
+    rng = np.random.default_rng(seed)
+    rows = []
+    for d in range(days):
+        for i in range(per_day):
+            x = [float(v) for v in rng.uniform(1, 50, 4)]
+            volume = int(rng.integers(1, 9000))
+            label = 2 + x[0] - 0.5 * x[1] + 0.001 * volume + float(rng.normal())
+            rows.append((f"I{i}", dt.datetime(2022, 3, 1 + d, 9), x[0], x[1], x[2], volume, x[3], label))
+    return rows
+
+
+def test_backtest_equals_one_fit_per_date(spark):
+    rows = _made_up_report(days=11, per_day=40)
+    got = {(r["ISIN"], r["datetime"]): r for r in reg.backtest(spark.createDataFrame(rows, REPORT).repartition(5)).collect()}
+    days = sorted({r[1] for r in rows})
+    assert {k[1] for k in got} == set(days[9:])
+    for day in days[9:]:
+        train, test = [r for r in rows if r[1] < day], [r for r in rows if r[1] == day]
+        x = np.array([r[2:7] for r in train], float)
+        z = lambda part: _design_from((np.array([r[2:7] for r in part], float) - x.mean(0)) / x.std(0))
+        coef, *_ = np.linalg.lstsq(z(train), np.array([r[7] for r in train]), rcond=None)
+        for row, want in zip(test, z(test) @ coef):
+            mine = got[row[0], day]
+            assert mine["n_train"] == len(train)
+            assert math.isclose(mine["prediction"], want, rel_tol=1e-8, abs_tol=1e-8)
+
+
+def test_backtest_ignores_later_rows_and_needs_five_dates(spark):
+    rows = _made_up_report(days=11, per_day=30)
+    last = max(r[1] for r in rows)
+    changed = [r if r[1] < last else (*r[:7], 1e6) for r in rows]
+    first = lambda part: {r["ISIN"]: r["prediction"] for r in reg.backtest(spark.createDataFrame(part, REPORT)).where(F.col("datetime") < last).collect()}
+    a, b = first(rows), first(changed)
+    assert a.keys() == b.keys() and all(math.isclose(a[k], b[k], rel_tol=1e-9) for k in a)
+    assert reg.backtest(spark.createDataFrame(_made_up_report(4, 30), REPORT)).count() == 0
+    assert reg.backtest(spark.createDataFrame([], REPORT)).count() == 0
+
+
+def test_backtest_of_the_report_has_r2_per_date(spark, sf001):
+    scored = plans.regression_backtest(spark, sf001)
+    assert scored.columns == ["ISIN", "datetime", "n_train", "EndPrice_eur", "prediction"]
+    by_date = {r["report_date"]: r for r in reg.r2_by_date(scored).collect()}
+    assert by_date[None]["n"] == scored.count() == sum(r["n"] for d, r in by_date.items() if d)
+    assert by_date[None]["r2"] > 0.9
