@@ -24,8 +24,9 @@ from barbook.llm.common import read_table
 
 #: One word in so many ends a part.
 PART_WORDS = 8
-#: Hash functions, and cells for each of them in the smallest table, which is the fingerprint.
+#: Hash functions, and cells for each of them, a power of two, in the smallest table, which is the fingerprint.
 HASHES, CELLS = 3, 4
+MINUS = np.uint64(2**64 - 1)
 #: Characters of text sketched at once.
 AT_ONCE = 400_000
 
@@ -37,55 +38,81 @@ def parts(text: str) -> np.ndarray:
         return words
     ends = (words % np.uint64(PART_WORDS) == 0) | np.append(lines[1:] != lines[:-1], True)
     begin = np.concatenate(([0], np.flatnonzero(ends)[:-1] + 1))
-    place = (np.arange(len(words)) - np.repeat(begin, np.diff(np.append(begin, len(words))))).astype(np.uint64)
-    return np.unique(hashing.mix(np.add.reduceat(words * (np.uint64(2) * hashing.mix(place) + np.uint64(1)), begin)))
+    place = np.arange(len(words)) - np.repeat(begin, np.diff(begin, append=len(words)))
+    turns = np.uint64(2) * hashing.mix(np.arange(place.max() + 1, dtype=np.uint64)) + np.uint64(1)
+    return np.unique(hashing.mix(np.add.reduceat(words * turns[place], begin)))
 
 
-def _cells(owner: np.ndarray, digests: np.ndarray, width: int) -> np.ndarray:
-    """The cells of each digest: one for each hash function, in its owner's table."""
-    spread = np.stack([hashing.mix(digests + np.uint64(977 * width + k)) % np.uint64(width) for k in range(HASHES)], 1).astype(np.int64)
-    return (owner[:, None] * HASHES + np.arange(HASHES)) * width + spread
+def tables(sides: list[np.ndarray], width: int) -> np.ndarray:
+    """Counts, digest sums and check sums (first axis) of every side's cells; sums wrap at 64 bits."""
+    owner = np.repeat(np.arange(len(sides)), list(map(len, sides)))
+    return _added(np.zeros((3, len(sides) * HASHES * width), np.uint64), owner, np.concatenate(sides), np.uint64(1), width).reshape(3, len(sides), -1)
 
 
-def tables(owner: np.ndarray, digests: np.ndarray, signs: np.ndarray, owners: int, width: int) -> np.ndarray:
-    """Counts, digest sums and check sums of every cell; sums wrap at 64 bits."""
-    out, where = np.zeros((owners * HASHES * width, 3), np.uint64), _cells(owner, digests, width)
-    values = np.stack((np.ones(len(digests), np.uint64), digests, hashing.mix(digests ^ np.uint64(0x5BD1E995))), 1) * signs[:, None]
+def _check(digests: np.ndarray) -> np.ndarray:
+    return hashing.mix(digests ^ np.uint64(0x5BD1E995))
+
+
+def _added(cells: np.ndarray, owner: np.ndarray, digests: np.ndarray, signs: np.ndarray, width: int) -> np.ndarray:
+    """``cells`` after adding each digest, times its sign, to one cell for each hash function of its owner's table."""
+    values = (np.ones(len(digests), np.uint64) * signs, digests * signs, _check(digests) * signs)
     for k in range(HASHES):
-        np.add.at(out, where[:, k], values)
-    return out
+        where = (hashing.mix(digests + np.uint64(977 * width + k)) & np.uint64(width - 1)).astype(np.int64) + (owner * HASHES + k) * width
+        for sums, value in zip(cells, values):
+            np.add.at(sums, where, value)
+    return cells
+
+
+def _peel(left: np.ndarray, owners: int, width: int) -> np.ndarray:
+    """Takes out of the subtracted tables ``left`` each digest that is alone in a cell, until none is; how many, by owner."""
+    taken = np.zeros(owners, np.int64)
+    while True:
+        single = np.flatnonzero((left[0] == 1) | (left[0] == MINUS))
+        signs = left[0, single]
+        digests = left[1, single] * signs
+        sure = _check(digests) * signs == left[2, single]
+        whose, digests, signs = single[sure] // (HASHES * width), digests[sure], signs[sure]
+        if not len(digests):
+            return taken
+        # A digest can be alone in several cells of its table.
+        once = np.unique(digests + hashing.mix(whose.astype(np.uint64)), return_index=True)[1]
+        _added(left, whose[once], digests[once], np.uint64(0) - signs[once], width)
+        taken += np.bincount(whose[once], minlength=owners)
 
 
 def differences(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """How many parts each pair of texts doesn't share, recovered from subtracted tables."""
-    found, open_, width = np.zeros(len(pairs), np.int64), np.arange(len(pairs)), CELLS
+    """How many parts each pair of texts doesn't share, recovered from subtracted tables.
+
+    The squared counts left in a table that was too small tell about how many parts differ,
+    so the next try skips sizes that can't hold them.
+    """
+    found, widths = np.zeros(len(pairs), np.int64), np.full(len(pairs), CELLS)
+    open_ = np.arange(len(pairs))
     while len(open_):
-        sides = [side for i in open_ for side in pairs[i]]
-        sizes = np.array([len(s) for s in sides])
-        owner, sign = np.repeat(np.arange(len(sides)) // 2, sizes), np.repeat(np.where(np.arange(len(sides)) % 2, np.uint64(2**64 - 1), np.uint64(1)), sizes)
-        left, taken = tables(owner, np.concatenate(sides), sign, len(open_), width), np.zeros(len(open_), np.int64)
-        while True:
-            single = np.flatnonzero((left[:, 0] == 1) | (left[:, 0] == np.uint64(2**64 - 1)))
-            digests = left[single, 1] * left[single, 0]
-            sure = hashing.mix(digests ^ np.uint64(0x5BD1E995)) * left[single, 0] == left[single, 2]
-            single, digests = single[sure], digests[sure]
-            if not len(single):
-                break
-            whose = single // (HASHES * width)
-            _, once = np.unique(np.stack((whose.astype(np.uint64), digests)), axis=1, return_index=True)
-            whose, digests, signs = whose[once], digests[once], left[single[once], 0]
-            left -= tables(whose, digests, signs, len(open_), width)
-            taken += np.bincount(whose, minlength=len(open_))
-        done = ~left.reshape(len(open_), -1).any(1)
-        found[open_[done]] = taken[done]
-        open_, width = open_[~done], width * 4
+        width = int(widths[open_].min())
+        now = open_[widths[open_] == width]
+        sides = {id(side): side for i in now for side in pairs[i]}
+        place = {name: k for k, name in enumerate(sides)}
+        first, second = (np.array([place[id(pairs[i][k])] for i in now]) for k in (0, 1))
+        sketched = tables(list(sides.values()), width)
+        left = (sketched[:, first] - sketched[:, second]).reshape(3, -1)
+        counts = left[0].view(np.int64).astype(float).reshape(len(now), HASHES, width)
+        gap = counts[:, 0].sum(1) ** 2
+        likely = np.maximum(((counts**2).sum((1, 2)) / HASHES - gap / width) * width / (width - 1), gap**0.5)
+        taken = _peel(left, len(now), width)
+        done = ~left.reshape(3, len(now), -1).any((0, 2))
+        found[now[done]] = taken[done]
+        widths[now] = 4 * width
+        while (small := widths[now] < likely / 2).any():
+            widths[now[small]] *= 4
+        open_ = np.setdiff1d(open_, now[done])
     return found
 
 
-def fingerprint(digests: np.ndarray) -> str:
-    """The smallest table as text: 12 cells of a 16-bit count and the digests' sum."""
-    cells = tables(np.zeros(len(digests), np.int64), digests, np.ones(len(digests), np.uint64), 1, CELLS)
-    return base64.b64encode(cells[:, 0].astype("<u2").tobytes() + cells[:, 1].astype("<u8").tobytes()).decode()
+def fingerprints(texts: list[np.ndarray]) -> list[str]:
+    """Each text's smallest table as text: 12 cells of a 16-bit count and the digests' sum."""
+    counts, sums, _ = tables(texts, CELLS)
+    return [base64.b64encode(c.astype("<u2").tobytes() + s.astype("<u8").tobytes()).decode() for c, s in zip(counts, sums)]
 
 
 def likeness(pairs: list[tuple[np.ndarray, np.ndarray]]) -> list[float]:
@@ -145,7 +172,9 @@ def fingerprint_versions(docs: DataFrame, key: str = "doc_id", text: str = "text
         known: dict[str, np.ndarray] = {}
         of = lambda t: known[t] if t in known else known.setdefault(t, parts(t))
         own, new, after = ([of(t) for t in side] for side in (texts, changed, following))
-        columns = [keys, [len(t) for t in texts], [hashlib.sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in changed], [fingerprint(d) for d in own], [fingerprint(d) for d in new], likeness(list(zip(own, new))), likeness(list(zip(own, after)))]
+        marks = fingerprints([*own, *new])
+        near = likeness([*zip(own, new), *zip(own, after)])
+        columns = [keys, [len(t) for t in texts], [hashlib.sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in changed], marks[: len(own)], marks[len(own) :], near[: len(own)], near[len(own) :]]
         kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["key", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 

@@ -20,9 +20,12 @@ SPAN = 1 << 20
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads each 64-bit value over all bits."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 def _spans(data: bytes) -> Iterator[bytes]:
@@ -47,8 +50,9 @@ def words(text: str, fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
         if len(begins):
             letters = np.flatnonzero(inside)
             offsets = np.searchsorted(letters, begins)
-            place = letters - np.repeat(begins, np.diff(np.append(offsets, len(letters))))
-            values = _BYTE[raw[letters]] * (_PLACE[place & 4095] + (place >> 12).astype(np.uint64))
+            place = letters - np.repeat(begins, np.diff(offsets, append=len(letters)))
+            turns = _PLACE[place] if place.max() < len(_PLACE) else _PLACE[place & 4095] + (place >> 12).astype(np.uint64)
+            values = _BYTE[raw[letters]] * turns
             hashes.append(mix(np.add.reduceat(values, offsets)))
             lines.append(seen + np.searchsorted(np.flatnonzero(raw == 10), begins))
         seen += span.count(b"\n")
