@@ -59,6 +59,10 @@ def dense_positions(
     )
 
 
+#: Digits of a digest by which rows are counted at once.
+KEY_DIGITS = 3
+
+
 def seeded_order_key(seed: int, *cols: str) -> Column:
     """A pseudo-random but repeatable sort key: the MD5 digest of the seed and
     the key columns. It depends only on the row's values, never on partitioning
@@ -74,15 +78,34 @@ def seeded_split(
     seed: int = 42,
     split_col: str = "split",
 ) -> DataFrame:
-    """Label exactly ``ceil(test_share * n)`` rows ``test`` and the rest
-    ``train``: the rows whose seeded key sorts first are the test rows."""
-    keyed = df.withColumn("_split_key", seeded_order_key(seed, *key_cols))
-    ranked = dense_positions(keyed, ["_split_key", *key_cols], pos_col="_split_rank")
-    n = ranked.count()
-    n_test = split_size(n, test_share)
-    return ranked.withColumn(
-        split_col, F.when(F.col("_split_rank") < n_test, "test").otherwise("train")
-    ).drop("_split_key", "_split_rank")
+    """Label ``ceil(test_share * n)`` rows ``test`` and the rest ``train``: the
+    rows whose seeded key sorts first are the test rows. Rows are neither sorted
+    nor shuffled; only counts decide where the training rows begin. The key columns
+    should be unique: rows that repeat a key stay on one side."""
+    checkpoint_dir(df.sparkSession)
+    keyed = df.withColumn("_split_key", seeded_order_key(seed, *key_cols)).checkpoint(eager=True)
+    first_train = _key_at(keyed, "_split_key", split_size(keyed.count(), test_share))
+    return keyed.withColumn(
+        split_col, F.when(F.col("_split_key") < first_train, "test").otherwise("train")
+    ).drop("_split_key")
+
+
+def _key_at(keyed: DataFrame, key: str, rank: int) -> str:
+    """A text that exactly ``rank`` of the hexadecimal digests in ``key`` sort before.
+    Rows are counted by their digests' first digits, then those that share the digits
+    found by the next ones; each count returns at most 16 ** KEY_DIGITS rows."""
+    found = ""
+    while rank and len(found) < 32:
+        digits = F.substring(key, 1, len(found) + KEY_DIGITS).alias("digits")
+        groups = keyed.where(F.col(key).startswith(found)).groupBy(digits).count().orderBy("digits").collect()
+        for digits, n in groups:
+            if n > rank:
+                break
+            rank -= n
+        else:
+            return "g"  # sorts after every digest
+        found = digits
+    return found
 
 
 def split_size(n: int, share: float) -> int:
