@@ -43,6 +43,22 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, held_out: Co
     return docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(chosen, "doc_id").select("text", "label")
 
 
+#: Columns of a table of documents that operators read or change.
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but DOCUMENT_COLUMNS gathered in one, so that no operator's own column clashes with them."""
+    others = [c for c in docs.columns if c not in DOCUMENT_COLUMNS]
+    known = [c for c in docs.columns if c in DOCUMENT_COLUMNS]
+    return docs.select(*known, F.struct(*(F.col(f"`{c}`") for c in others)).alias("set_aside")) if others else docs
+
+
+def restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """``docs`` with the named columns again, in that order."""
+    return docs.select(*((F.col(c) if c in DOCUMENT_COLUMNS else F.col("set_aside")[c]).alias(c) for c in columns))
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written to a new table in the shared checkpoint folder and read back.
 

@@ -78,10 +78,11 @@ def mix(docs: DataFrame, power: float = 0.8, targets: DataFrame | None = None, t
     the cell's weight per token, scaled so that the cells most in demand are kept whole
     (no document is repeated, so they may stay below their target), and a document is drawn by a hash of its id and text, so a rerun draws the same and exact
     copies with the same id go together. Nulls are a value of their own; every row stays.
+    Existing columns of these names, or named ``mix_<dimension>_key``, are replaced or dropped.
     """
     topic = content_topic(F.col("text")) if topic is None else topic
     tokens = estimated_tokens(F.col("text")) if tokens is None else tokens
-    placed = docs.withColumns({"mix_topic": topic, "mix_tokens": tokens})
+    placed = docs.drop("mix_probability", "mix_selected", *(f"mix_{d}_key" for d in DIMENSIONS)).withColumns({"mix_topic": topic, "mix_tokens": tokens})
     cells = stored(placed.groupBy("source", "lang", F.col("mix_topic").alias("topic")).agg(F.sum("mix_tokens").alias("tokens")), "cells")
     raked = rake(cells, targets if targets is not None else tempered_targets(cells, power)).withColumn("lift", F.col("weight") / F.col("tokens"))
     whole = raked.agg(F.expr(f"percentile(lift, {KEPT_WHOLE}, tokens)")).first()[0] or 1.0

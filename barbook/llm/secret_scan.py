@@ -81,8 +81,11 @@ def blobs_with_secrets(ledger: DataFrame) -> DataFrame:
 
 
 def findings_by_path(versions: DataFrame, ledger: DataFrame, text: str = "text") -> DataFrame:
-    """``versions`` with ``secret_spans``: what the ledger has for each row's blob, empty if nothing."""
-    joined = versions.join(blobs_with_secrets(ledger), blob_id(F.col(text)) == F.col("secret_blob"), "left").drop("secret_blob")
+    """``versions`` with ``secret_spans``: what the ledger has for each row's blob, empty if nothing.
+
+    An existing column of that name, or named ``secret_blob``, is replaced or dropped.
+    """
+    joined = versions.drop("secret_blob", "secret_spans").join(blobs_with_secrets(ledger), blob_id(F.col(text)) == F.col("secret_blob"), "left").drop("secret_blob")
     return joined.withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast(f"array<{SPAN}>")))
 
 
