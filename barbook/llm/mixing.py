@@ -2,8 +2,9 @@
 
 Tokens are summed for every cell of source, language and topic. The cells' weights are
 then scaled to each dimension's target shares in turn until all three hold at once, and
-documents are drawn with the probability of their cell. Only DataFrame operations are
-used; documents are read twice and never shuffled.
+documents are drawn by the weight of their cell: with a probability, or several times
+where a cell has fewer tokens than its target needs. Only DataFrame operations are used;
+documents are read twice and never shuffled.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from barbook.llm.common import read_table, stored
 
 DIMENSIONS = ("source", "lang", "topic")
-#: Cells above this quantile of demand, weighted by tokens, are kept whole; the others' probabilities follow from it.
-KEPT_WHOLE = 0.8
+#: Cells at this quantile of demand, weighted by tokens, are kept once; those above it are repeated, those below it thinned.
+KEPT_ONCE = 0.8
 #: Rounds worked out in one query, and at most in all.
 ROUNDS_AT_ONCE, ROUNDS = 4, 40
 
@@ -71,28 +72,39 @@ def rake(cells: DataFrame, targets: DataFrame, tolerance: float = 1e-3) -> DataF
 
 
 def mix(docs: DataFrame, power: float = 0.8, targets: DataFrame | None = None, topic: Column | None = None, tokens: Column | None = None, seed: int = 17) -> DataFrame:
-    """``docs`` with ``mix_topic``, ``mix_tokens``, ``mix_probability`` and ``mix_selected``.
+    """``docs`` with ``mix_topic``, ``mix_tokens``, ``mix_weight``, ``mix_probability``, ``mix_copies`` and ``mix_selected``.
 
     ``docs`` has doc_id, text, source and lang. Without ``targets`` (dimension, value,
-    target), each dimension's token shares are tempered by ``power``. The probability is
-    the cell's weight per token, scaled so that the cells most in demand are kept whole
-    (no document is repeated, so they may stay below their target), and a document is drawn by a hash of its id and text, so a rerun draws the same and exact
-    copies with the same id go together. Nulls are a value of their own; every row stays.
-    Existing columns of these names, or named ``mix_<dimension>_key``, are replaced or dropped.
+    target), each dimension's token shares are tempered by ``power``. The weight is the
+    mean number of copies that a document of the cell has in the mixture, so tokens times
+    weight follow the targets. ``mix_copies`` is the weight rounded up or down by a hash
+    of the document's id and text, so a rerun draws the same and exact copies with the
+    same id go together. A document is selected if it has a copy, and the probability is
+    the chance of that. Nulls are a value of their own; every row stays, once. Existing
+    columns of these names, or named ``mix_<dimension>_key``, are replaced or dropped.
     """
     topic = content_topic(F.col("text")) if topic is None else topic
     tokens = estimated_tokens(F.col("text")) if tokens is None else tokens
-    placed = docs.drop("mix_probability", "mix_selected", *(f"mix_{d}_key" for d in DIMENSIONS)).withColumns({"mix_topic": topic, "mix_tokens": tokens})
+    placed = docs.drop("mix_weight", "mix_probability", "mix_copies", "mix_selected", *(f"mix_{d}_key" for d in DIMENSIONS)).withColumns({"mix_topic": topic, "mix_tokens": tokens})
     cells = stored(placed.groupBy("source", "lang", F.col("mix_topic").alias("topic")).agg(F.sum("mix_tokens").alias("tokens")), "cells")
     raked = rake(cells, targets if targets is not None else tempered_targets(cells, power)).withColumn("lift", F.col("weight") / F.col("tokens"))
-    whole = raked.agg(F.expr(f"percentile(lift, {KEPT_WHOLE}, tokens)")).first()[0] or 1.0
-    chance = stored(raked.select(*(F.col(d).alias(f"mix_{d}_key") for d in DIMENSIONS), F.least(F.lit(1.0), F.col("lift") / whole).alias("mix_probability")), "chances")
+    once = raked.where("lift > 0").agg(F.expr(f"percentile(lift, {KEPT_ONCE}, tokens)")).first()[0] or 1.0
+    chance = stored(raked.select(*(F.col(d).alias(f"mix_{d}_key") for d in DIMENSIONS), (F.col("lift") / once).alias("mix_weight")), "chances")
     same = F.col("source").eqNullSafe(F.col("mix_source_key")) & F.col("lang").eqNullSafe(F.col("mix_lang_key")) & F.col("mix_topic").eqNullSafe(F.col("mix_topic_key"))
     drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / float(1 << 40)
-    return placed.join(chance, same, "left").withColumn("mix_selected", drawn < F.col("mix_probability")).drop(*(f"mix_{d}_key" for d in DIMENSIONS))
+    weight = F.col("mix_weight")
+    copies = F.floor(weight) + (drawn < weight - F.floor(weight)).cast("long")
+    told = placed.join(chance, same, "left").withColumns({"mix_probability": F.least(F.lit(1.0), weight), "mix_copies": copies, "mix_selected": copies > 0})
+    return told.drop(*(f"mix_{d}_key" for d in DIMENSIONS))
+
+
+def drawn_copies(mixed: DataFrame) -> DataFrame:
+    """The mixture itself: each row of ``mix``'s result as many times as it has copies."""
+    return mixed.where("mix_selected").withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).drop("mix_copy")
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's cell, its probability in the target mixture, and whether it is drawn."""
+    """Every document's cell, its weight in the target mixture, and how often it is drawn."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
-    return mix(docs).select("doc_id", "source", "lang", F.col("mix_topic").alias("topic"), F.col("mix_tokens").alias("tokens"), F.col("mix_probability").alias("probability"), F.col("mix_selected").alias("selected"))
+    told = {"topic": "mix_topic", "tokens": "mix_tokens", "weight": "mix_weight", "probability": "mix_probability", "copies": "mix_copies", "selected": "mix_selected"}
+    return mix(docs).select("doc_id", "source", "lang", *(F.col(c).alias(name) for name, c in told.items()))

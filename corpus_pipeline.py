@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before kept and returns documents with the
-same columns; the last returns the pieces of packed sequences.
+same columns; mixing may repeat some. The last returns the pieces of packed sequences.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Draws documents so that large sources, languages and topics weigh less."""
-    return restored(mixing.mix(set_aside(docs)).where("mix_selected"), docs.columns)
+    """Draws documents, rare ones several times, so that large sources, languages and topics weigh less."""
+    return restored(mixing.drawn_copies(mixing.mix(set_aside(docs))), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
