@@ -80,7 +80,8 @@ def learn_prototypes(texts: DataFrame, most: int = 4000) -> dict[str, np.ndarray
     """A prototype for each ``lang`` of the rows (doc_id, text, lang); null texts and languages don't count.
 
     It learns from ``most`` rows at most, chosen by a hash of the id. Workers send one
-    vector for each language, never texts.
+    vector for each language, never texts. Only the chosen rows are dealt to few tasks;
+    the table is read in as many as it has partitions.
     """
     rows = texts.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
 
@@ -94,7 +95,7 @@ def learn_prototypes(texts: DataFrame, most: int = 4000) -> dict[str, np.ndarray
         yield pd.DataFrame({"lang": list(profiles), "bundle": [bundle(p).tobytes() for p in profiles.values()]}, dtype=object)
 
     sums: dict[str, np.ndarray] = {}
-    for lang, part in bounded_sample(rows, "doc_id", most).select("text", "lang").coalesce(8).mapInPandas(partial, "lang string, bundle binary").collect():
+    for lang, part in bounded_sample(rows, "doc_id", most).select("text", "lang").repartition(8).mapInPandas(partial, "lang string, bundle binary").collect():
         sums[lang] = sums.get(lang, 0) + np.frombuffer(part, np.float32)
     return dict(sorted(sums.items()))
 
