@@ -24,8 +24,8 @@ CHUNK, STEP, FILTER, STRIDE = 512, 448, 6, 3
 FILTERS, HIDDEN = 16, 8
 #: How far back a repetition is looked for.
 RECENT = 20
-#: Chunks of a document used at once when scoring, and at most when learning.
-AT_ONCE, LEARN_CHUNKS = 256, 6
+#: Chunks worked on at once; longer documents take several turns.
+AT_ONCE = 256
 STARTS = np.arange(0, CHUNK - FILTER + 1, STRIDE)
 
 
@@ -62,6 +62,16 @@ def responses(net: dict[str, np.ndarray], seen: np.ndarray) -> np.ndarray:
     return total
 
 
+def strongest(net: dict[str, np.ndarray], seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each filter responds most in each chunk, and how strongly."""
+    where, most = [], []
+    for k in range(0, len(seen), AT_ONCE):
+        reply = responses(net, seen[k : k + AT_ONCE])
+        where.append(reply.argmax(1))
+        most.append(np.take_along_axis(reply, where[-1][:, None], 1)[:, 0])
+    return np.concatenate(where), np.concatenate(most)
+
+
 def evidence(net: dict[str, np.ndarray], rows: np.ndarray) -> np.ndarray:
     pooled = responses(net, symbols(rows)).max(1) + net["filter_bias"]
     return np.tanh(np.tanh(pooled) @ net["hidden"] + net["hidden_bias"])
@@ -78,16 +88,15 @@ def probability(net: dict[str, np.ndarray], text: str) -> float:
 def train(texts: list[np.ndarray], labels: np.ndarray, steps: int = 700, batch: int = 32, rate: float = 0.01) -> dict[str, np.ndarray]:
     """Weights fitted to chunked documents by Adam on the log loss."""
     net, draw = new_network(), np.random.default_rng(5)
-    seen = [symbols(t) for t in texts]
+    seen = [np.concatenate([symbols(t[k : k + AT_ONCE]) for k in range(0, len(t), AT_ONCE)]) for t in texts]
     first = {k: np.zeros_like(v) for k, v in net.items()}
     second = {k: np.zeros_like(v) for k, v in net.items()}
     for step in range(1, steps + 1):
         picked = draw.integers(0, len(seen), batch)
         x, sizes = np.concatenate([seen[i] for i in picked]), np.array([len(seen[i]) for i in picked])
         owner, begin = np.repeat(np.arange(batch), sizes), np.cumsum(sizes) - sizes
-        reply = responses(net, x)
-        where = reply.argmax(1)
-        pooled = np.tanh(np.take_along_axis(reply, where[:, None], 1)[:, 0] + net["filter_bias"])
+        where, most = strongest(net, x)
+        pooled = np.tanh(most + net["filter_bias"])
         found = np.tanh(pooled @ net["hidden"] + net["hidden_bias"])
         top, mean = np.maximum.reduceat(found, begin), np.add.reduceat(found, begin) / sizes[:, None]
         joined = np.concatenate((top, mean), 1)
@@ -111,14 +120,12 @@ def train(texts: list[np.ndarray], labels: np.ndarray, steps: int = 700, batch:
 def learn_network(sample: DataFrame) -> dict[str, np.ndarray]:
     """The network fitted in one task to a bounded sample of (text, label); without rows, every score is 0.5.
 
-    A document lends at most LEARN_CHUNKS chunks, spread over its whole length.
+    It learns from all chunks of every sampled document.
     """
 
     def parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            cut = [chunks(t) for t in frame["text"]]
-            cut = [c[np.unique(np.linspace(0, len(c) - 1, LEARN_CHUNKS).astype(int))].tobytes() for c in cut]
-            yield pd.DataFrame({"chunks": cut, "label": frame["label"].astype(float)})
+            yield pd.DataFrame({"chunks": [chunks(t).tobytes() for t in frame["text"]], "label": frame["label"].astype(float)})
 
     def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"chunks": [], "label": []}), *frames]).sort_values(["label", "chunks"])
