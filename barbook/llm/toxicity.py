@@ -53,7 +53,7 @@ class Lexicon(dict):
         self.weights = weights
 
     def __missing__(self, token: str):
-        word, ends = bare(token), token[-1:] in ".;!?\n"
+        word, ends = bare(token), token[-1:] in ".;!?"
         weight = max([self.weights.get(word + "$", 0.0), *(self.weights.get(word[:n], 0.0) for n in STEMS if n <= len(word))])
         kind = "insult" if weight else _KINDS.get(word, "")
         if len(self) >= REMEMBERED:
@@ -78,16 +78,19 @@ def clause_score(symbols: list[tuple[str, float, bool]]) -> float:
 
 
 def text_score(text: str, lexicon: Lexicon) -> float:
-    """The sum of the whole text's clause scores."""
-    total, clause, matched = 0.0, [], False
-    for symbol in filter(None, map(lexicon.__getitem__, text.replace("\n", " \n ").split(" "))):
-        if symbol[0]:
-            clause.append(symbol)
-            matched |= symbol[0] in ("insult", "threat")
-        if symbol[2]:
-            total += clause_score(clause) if matched else 0.0
-            clause, matched = [], False
-    return total + (clause_score(clause) if matched else 0.0)
+    """The sum of the whole text's clause scores. Words end at any white space, clauses also at line breaks."""
+    total = 0.0
+    for line in text.splitlines():
+        clause, matched = [], False
+        for symbol in filter(None, map(lexicon.__getitem__, line.split())):
+            if symbol[0]:
+                clause.append(symbol)
+                matched |= symbol[0] in ("insult", "threat")
+            if symbol[2]:
+                total += clause_score(clause) if matched else 0.0
+                clause, matched = [], False
+        total += clause_score(clause) if matched else 0.0
+    return total
 
 
 @dataclass
