@@ -32,7 +32,7 @@ AT_ONCE = 400_000
 
 
 def parts(text: str) -> np.ndarray:
-    """Sorted digests of the text's distinct paragraph parts."""
+    """Digests of the text's paragraph parts; a part that comes again has another digest each time."""
     words, lines = hashing.words(text, fold_case=False)
     if not len(words):
         return words
@@ -40,7 +40,10 @@ def parts(text: str) -> np.ndarray:
     begin = np.concatenate(([0], np.flatnonzero(ends)[:-1] + 1))
     place = np.arange(len(words)) - np.repeat(begin, np.diff(begin, append=len(words)))
     turns = np.uint64(2) * hashing.mix(np.arange(place.max() + 1, dtype=np.uint64)) + np.uint64(1)
-    return np.unique(hashing.mix(np.add.reduceat(words * turns[place], begin)))
+    found = np.sort(hashing.mix(np.add.reduceat(words * turns[place], begin)))
+    first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+    earlier = (np.arange(len(found)) - np.repeat(first, np.diff(first, append=len(found)))).astype(np.uint64)
+    return np.where(earlier > 0, hashing.mix(found + hashing.mix(earlier)), found)
 
 
 def tables(sides: list[np.ndarray], width: int) -> np.ndarray:
