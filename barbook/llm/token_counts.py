@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barbook.llm import tokens
@@ -52,6 +53,17 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     return counted.select(F.col("key").alias(key), "n_bytes", "n_tokens")
 
 
+def token_count(text: Column, tokenizer_file: str) -> Column:
+    """The tokens of each text, counted as ``count_tokens`` does."""
+
+    @F.pandas_udf("long")
+    def counted(texts: pd.Series) -> pd.Series:
+        counts = tokens.encoder(tokens.PieceCounts, tokenizer_file)
+        return pd.Series([c for run in by_bytes([t or "" for t in texts]) for c in counts.of(run)], dtype="int64")
+
+    return counted(text)
+
+
 def document_token_counts(spark: SparkSession, folder: str, tokenizer_file: str | None = None, limit: int = 1024) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of ``limit`` tokens."""
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -11,10 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barbook.llm import mixing, near_duplicates, packing, quality, secret_scan
+from barbook.llm import mixing, near_duplicates, packing, quality, secret_scan, token_counts
 from barbook.llm.common import read_table, restored, set_aside, stored
 
 
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def accept_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents whose probability of good quality is below 0.3."""
     scored = quality.score_quality(set_aside(docs), quality.learnt_from(spark, docs, folder), score="quality_score")
@@ -39,13 +43,17 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Draws documents, rare ones several times, so that large sources, languages and topics weigh less."""
-    return restored(mixing.drawn_copies(mixing.mix(set_aside(docs))), docs.columns)
+    """Draws documents, rare ones several times, so that large sources, languages and topics weigh less.
+
+    Documents count with their tokens as packed: those of the text, and one for its end.
+    """
+    tokens = token_counts.token_count(F.col("text"), tokenizer_file()) + 1
+    return restored(mixing.drawn_copies(mixing.mix(set_aside(docs), tokens=tokens)), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packs the documents into sequences of 1,024 tokens."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packing.pack(docs, tokenizer_file())
 
 
 STAGES = [
