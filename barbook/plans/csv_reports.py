@@ -9,6 +9,7 @@ what a stopped run left behind is never read, and a run date is published once.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 from barbook.functions import folder_of, is_calendar_date
 from barbook.operators.report import EUR_TO_MXN, REPORT_COLUMNS, REPORT_SCHEMA, daily_report
 from barbook.plans.ingest import ingest_objects, read_bar_files
-from barbook.plans.publish import NoInputBars
+from barbook.plans.publish import RUN_DATE, NoInputBars, PublishedReport, publish_report
 from barbook.session import run_dir
 from barbook.sources import csv_objects as csv
 from barbook.sources import report_store as store
-from barbook.sources.bars import in_day_folder
+from barbook.sources.bars import in_day_folder, in_since_folders
+from barbook.sources.bucket import listing_from_folder, since_folders
 
 PUBLISHED_SCHEMA = "run_date date, run string, n_bars bigint"
 
@@ -78,9 +80,40 @@ def publish_objects(objects: DataFrame, target: str, run_date: str | None = None
 def publish_folders(spark: SparkSession, root: str, target: str, run_date: str | None = None, rate: float = EUR_TO_MXN) -> DataFrame:
     """``publish_objects`` over the CSV files in ``<root>/<yyyy-MM-dd>/``. With a
     ``run_date``, only its folder is listed."""
-    return publish_objects(csv.read_csv_objects(spark, root, run_date), target, run_date, rate)
+    return publish_objects(csv.read_csv_objects(spark, root, *[run_date] * bool(run_date)), target, run_date, rate)
 
 
 def publish_csv_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The reports of all delivery folders in the ``bar_files`` table, published and read back."""
     return publish_objects(read_bar_files(spark, folder), run_dir(spark, "csv-reports"))
+
+
+def publish_objects_since(objects: DataFrame, target: str, run_date: str, stamp: dt.datetime, look_back_days: int = 1, rate: float = EUR_TO_MXN) -> PublishedReport:
+    """Publish one report over all objects (object_key, content) in dated folders from
+    ``run_date`` minus the look-back on, as a run-stamped snapshot and as CSV.
+
+    Bars of all these folders are taken together, so late lines form rows for earlier
+    dates. Typed bars and the quarantine are stored beside the report. Without any bar
+    ``NoInputBars`` is raised and no report is published.
+    """
+    out = f"{target.rstrip('/')}/runs/{uuid.uuid4().hex}"
+    bars_path, _ = ingest_objects(objects.where(in_since_folders(run_date, look_back_days, "object_key")), out)
+    bars = objects.sparkSession.read.schema(csv.BAR_SCHEMA).parquet(bars_path)
+    if bars.isEmpty():
+        raise NoInputBars(f"no bars found in folders since {run_date} - {look_back_days} day(s)")
+    return publish_report(objects.sparkSession, bars, target, stamp, rate, csv_path=f"{out}/report_csv")
+
+
+def publish_folders_since(spark: SparkSession, root: str, target: str, run_date: str, stamp: dt.datetime, look_back_days: int = 1, rate: float = EUR_TO_MXN) -> PublishedReport:
+    """``publish_objects_since`` over the CSV files in ``<root>/<yyyy-MM-dd>/``, reading
+    only the folders it selects. The calendar bounds their number."""
+    folders = [r[0] for r in since_folders(listing_from_folder(spark, root), run_date, look_back_days).collect()]
+    if not folders:
+        raise NoInputBars(f"no folders since {run_date} - {look_back_days} day(s) in {root}")
+    return publish_objects_since(csv.read_csv_objects(spark, root, *folders), target, run_date, stamp, look_back_days, rate)
+
+
+def publish_csv_since_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report of the ``bar_files`` objects delivered since the day before the run date, read back from its snapshot."""
+    stamp = dt.datetime.now().replace(microsecond=0)
+    return publish_objects_since(read_bar_files(spark, folder), run_dir(spark, "csv-since-report"), RUN_DATE, stamp).report

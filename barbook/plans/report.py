@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barbook.operators import report as rpt
 from barbook.operators import rollup
+from barbook.operators.rates import with_day_rates
+from barbook.session import table_path
 from barbook.sources import bars as src
 
 RUN_DATE = "2022-12-31"
@@ -105,6 +107,11 @@ def daily_report(spark: SparkSession, folder: str) -> DataFrame:
     return rpt.daily_report(_bars(spark, folder))
 
 
+def report_day_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily report with its peso column at each date's own published rate."""
+    return with_day_rates(rpt.daily_report(_bars(spark, folder)), spark.read.parquet(table_path(folder, "exchange_rates")))
+
+
 def timestamp_range(spark: SparkSession, folder: str) -> DataFrame:
     """Report rows inside the regression's time window."""
     return rpt.timestamp_range(rpt.daily_report(_bars(spark, folder)), *REGRESSION_WINDOW)
@@ -252,3 +259,12 @@ def report_diff_sql(before_filter: str | None, after_filter: str | None) -> str:
 )
 SELECT * FROM joined WHERE change IS NOT NULL"""
     )
+
+REPORT_DAY_RATES_SQL = ROLLUP_CTE_SQL + """,
+rates AS (
+  SELECT rate_date, arg_max(rate, (published_at, rate_id)) AS rate FROM exchange_rates
+  WHERE currency = 'MXN' AND rate_date IS NOT NULL AND rate > 0 AND isfinite(rate) GROUP BY rate_date
+)
+SELECT r.* REPLACE (EndPrice_eur * coalesce(rate, CAST(19.2 AS DOUBLE)) AS EndPrice_mxn),
+       coalesce(rate, CAST(19.2 AS DOUBLE)) AS mxn_rate, rate_date
+FROM report r ASOF LEFT JOIN rates ON CAST(datetime AS DATE) >= rate_date"""

@@ -75,12 +75,12 @@ BAR_SCHEMA_COLUMNS = [f.split(" ")[0] for f in BAR_SCHEMA.split(", ")]
 QUARANTINE_SCHEMA = "object_key string, line_no bigint, reason string"
 
 
-def read_csv_objects(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def read_csv_objects(spark: SparkSession, root: str, *folders: str) -> DataFrame:
     """CSV files under a folder tree as ``(object_key, content)``, one row per
-    file, the key being the path below ``root``. With ``folder``, only that
-    folder below ``root`` is listed and read."""
-    top = f"{root.rstrip('/')}/{folder}" if folder else root
-    files = spark.read.text(top, wholetext=True, recursiveFileLookup=True)
+    file, the key being the path below ``root``. With ``folders``, only those
+    below ``root`` are listed and read."""
+    tops = [f"{root.rstrip('/')}/{folder}" for folder in folders] or [root]
+    files = spark.read.text(tops, wholetext=True, recursiveFileLookup=True)
     return files.select(
         relative_key(F.col("_metadata.file_path"), root).alias("object_key"), F.col("value").alias("content")
     )

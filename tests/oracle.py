@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["price_bars", "bar_files", "bucket_objects", "price_scenarios"]
+TABLES = ["price_bars", "bar_files", "bucket_objects", "price_scenarios", "exchange_rates", "bar_archive"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
