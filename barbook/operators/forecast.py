@@ -4,9 +4,11 @@ Training is data-parallel with model averaging (federated averaging,
 McMahan et al., 2017): the training windows are split into shards of a fixed
 size, whatever the cluster, and checkpointed once; in every round the current weights (about 32,000 numbers)
 are broadcast, each shard runs one local epoch of mini-batch Adam in
-``mapInPandas``, and the new weights are averaged, weighted by shard size,
-with a Spark aggregation keyed by parameter index. Only the averaged weight
-vector, whose size is fixed by the architecture, reaches the driver.
+``mapInPandas``, and the new weights are averaged, weighted by shard size.
+A task trains several shards one after another and adds up their weights, so
+that only one vector a task is shuffled, however many shards there are; a Spark
+aggregation keyed by parameter index then adds up the tasks' vectors. Only the
+averaged weight vector, whose size is fixed by the architecture, reaches the driver.
 
 Inference broadcasts the weights and runs the forward pass per Arrow batch,
 so prediction scales with the number of windows like any other map stage.
@@ -15,6 +17,7 @@ so prediction scales with the number of windows like any other map stage.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,6 +43,8 @@ class TrainConfig:
     # make too few updates per round for the average to learn, and a worker holds
     # one shard in memory.
     windows_per_shard: int = 2048
+    # Tasks that share the shards of a round; by default as many as run at once.
+    tasks: int | None = None
     shape: lstm.Shape = lstm.Shape()
 
 
@@ -52,49 +57,57 @@ class TrainedModel:
 
 
 def _sharded(windows: DataFrame, n: int, cfg: TrainConfig) -> DataFrame:
-    """``(x, y)`` in one partition for each shard. A window's shard and its place there
+    """``(x, y, shard)`` in one partition for each shard. A window's shard and its place there
     follow from hashes of its row, so they are the same on every cluster."""
     shards = cfg.shards or max(1, math.ceil(n / cfg.windows_per_shard))
     placed = windows.repartition(shards, *windows.columns).sortWithinPartitions(F.xxhash64(*windows.columns))
-    return placed.select("x", "y")
+    return placed.select("x", "y", F.spark_partition_id().alias("shard"))
+
+
+def _whole_shards(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The shards in a task's partition, one at a time; each stands together there."""
+    parts: list[pd.DataFrame] = []
+
+    def joined() -> tuple[int, np.ndarray, np.ndarray]:
+        rows = pd.concat(parts)
+        return int(rows["shard"].iat[0]), np.stack(rows["x"].to_numpy()), rows["y"].to_numpy(dtype=np.float64)
+
+    for batch in batches:
+        for shard, rows in batch.groupby("shard", sort=False):
+            if parts and parts[0]["shard"].iat[0] != shard:
+                yield joined()
+                parts = []
+            parts.append(rows)
+    if parts:
+        yield joined()
 
 
 def _round_fn(state, shape: lstm.Shape, cfg: TrainConfig, round_no: int):
     """One local epoch per shard from the broadcast weights and optimizer
-    moments; emits everything weighted by the shard's window count."""
+    moments; emits the task's sum of everything, weighted by the shards' window counts."""
     size = shape.size()
 
-    def train_shard(batches):
-        xs, ys = [], []
-        for pdf in batches:
-            if len(pdf):
-                xs.append(np.stack(pdf["x"].to_numpy()))
-                ys.append(pdf["y"].to_numpy(dtype=np.float64))
-        if not ys:
-            return
-        x, y = np.concatenate(xs), np.concatenate(ys)
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId() if TaskContext.get() else 0
-        flat = state.value
-        params = lstm.unflatten(flat[:size], shape)
-        opt = lstm.Adam()
-        opt.load(lstm.unflatten(flat[size : 2 * size], shape), lstm.unflatten(flat[2 * size : 3 * size], shape), int(flat[-1]))
-        params, loss = lstm.train_local(
-            params,
-            x,
-            y,
-            epochs=1,
-            batch_size=cfg.batch_size,
-            seed=cfg.seed * 1_000_003 + round_no * 7919 + part,
-            optimizer=opt,
-        )
-        n = float(len(y))
-        body = np.concatenate([lstm.flatten(params), lstm.flatten(opt.m), lstm.flatten(opt.v), [float(opt.t)]]) * n
-        idx = np.arange(-2, len(body), dtype=np.int32)
-        yield pd.DataFrame({"idx": idx, "v": np.concatenate([[loss * n, n], body])})
-
-    return train_shard
+    def train_shards(batches):
+        flat, total = state.value, None
+        for shard, x, y in _whole_shards(batches):
+            params = lstm.unflatten(flat[:size], shape)
+            opt = lstm.Adam()
+            opt.load(lstm.unflatten(flat[size : 2 * size], shape), lstm.unflatten(flat[2 * size : 3 * size], shape), int(flat[-1]))
+            params, loss = lstm.train_local(
+                params,
+                x,
+                y,
+                epochs=1,
+                batch_size=cfg.batch_size,
+                seed=cfg.seed * 1_000_003 + round_no * 7919 + shard,
+                optimizer=opt,
+            )
+            own = np.concatenate([[loss, 1.0], lstm.flatten(params), lstm.flatten(opt.m), lstm.flatten(opt.v), [float(opt.t)]]) * len(y)
+            total = own if total is None else total + own
+        if total is not None:
+            yield pd.DataFrame({"idx": np.arange(-2, len(total) - 2, dtype=np.int32), "v": total})
+
+    return train_shards
 
 
 def train_distributed(windows: DataFrame, cfg: TrainConfig = TrainConfig()) -> TrainedModel:
@@ -112,6 +125,7 @@ def train_distributed(windows: DataFrame, cfg: TrainConfig = TrainConfig()) -> T
     if n == 0:
         raise ValueError("no training windows")
     data = _sharded(windows, n, cfg).checkpoint(eager=True)
+    data = data.coalesce(cfg.tasks or spark.sparkContext.defaultParallelism)
     size = cfg.shape.size()
     params = lstm.init_params(cfg.shape, cfg.seed)
     moments = np.zeros(2 * size)

@@ -90,3 +90,17 @@ def test_shards_follow_from_the_rows_alone(spark):
     shards = lambda df: sorted(tuple(r["y"] for r in part) for part in fc._sharded(df, 5000, fc.TrainConfig()).rdd.glom().collect())
     assert len(shards(rows)) == 3 and max(map(len, shards(rows))) < 2048
     assert shards(rows.repartition(7)) == shards(rows.coalesce(1))
+
+
+def test_tasks_add_up_their_shards_before_the_shuffle(spark):
+    windows = sequence.windows(_sine_series(spark, 600), sequence.series_stats(_sine_series(spark, 600))).where("split = 'train'")
+    models = [fc.train_distributed(windows, fc.TrainConfig(epochs=2, shards=9, tasks=tasks)) for tasks in (1, 4, 9)]
+    for other in models[1:]:
+        assert all(np.allclose(a, b, rtol=1e-9, atol=1e-12) for a, b in zip(models[0].params, other.params))
+        assert other.history[-1]["windows"] == models[0].history[-1]["windows"] == windows.count()
+
+    shape = lstm.Shape()
+    state = spark.sparkContext.broadcast(np.concatenate([lstm.flatten(lstm.init_params(shape, 0)), np.zeros(2 * shape.size() + 1)]))
+    for shards in (6, 12):
+        data = fc._sharded(windows, 1, fc.TrainConfig(shards=shards)).coalesce(3)
+        assert data.mapInPandas(fc._round_fn(state, shape, fc.TrainConfig(), 0), "idx int, v double").count() == 3 * (3 * shape.size() + 3)
