@@ -120,14 +120,19 @@ def look_back_windows(
     )
 
 
-def windows(series: DataFrame, stats: dict, value_col: str = "EndPrice_eur", **kw) -> DataFrame:
-    """All windows with ``split``: train windows carry the scaled label, test
-    windows the unscaled one. Columns: pos, ISIN, datetime, split, x, y."""
+def require_training_window(stats: dict) -> None:
+    """Raise ``SeriesTooShort`` if a series has no training window."""
     if stats["n"] < LOOK_BACK + 2:
         raise SeriesTooShort(
             f"the series has {stats['n']} rows; at least {LOOK_BACK + 2} are needed "
             "for one training window"
         )
+
+
+def windows(series: DataFrame, stats: dict, value_col: str = "EndPrice_eur", **kw) -> DataFrame:
+    """All windows with ``split``: train windows carry the scaled label, test
+    windows the unscaled one. Columns: pos, ISIN, datetime, split, x, y. A series
+    may be too short for one or both kinds; see ``require_training_window``."""
     lo, hi, T = stats["lo"], stats["hi"], stats["T"]
     s = series.withColumn("_s", scaled(F.col(value_col), lo, hi))
     win = look_back_windows(s, "_s", keep=["pos", "ISIN", "datetime", "_s", value_col], **kw)

@@ -14,10 +14,10 @@ Two tables, both partitioned by the bars' own ``Date``:
 
 State rows carry the id of the attempt that wrote them. An attempt counts only once
 its single row stands in ``commits``, written last as one file: what a stopped merge
-left behind is never read. An object may arrive in several parts. A merge with a batch
-id is skipped if that batch was committed; without one, a part is skipped if a part of
-the same object with the same bars was. The touched days are recomputed either way, so
-running a stopped merge again repairs the report.
+left behind is never read. A merge with a batch id is skipped if that batch was
+committed, and an object may arrive in several such batches. Without a batch id, objects
+are taken whole, and those that were merged before are skipped. The touched days are
+recomputed either way, so running a stopped merge again repairs the report.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ STATE_SCHEMA = (
     "ISIN string, source_key string, Time string, "
     "open_key struct<t: string, p: double>, close_key struct<t: string, p: double>, "
     "minimum_price_eur double, maximum_price_eur double, volume_sum bigint, "
-    "StartPrice_eur double, EndPrice_eur double, part string, attempt string, Date string"
+    "StartPrice_eur double, EndPrice_eur double, attempt string, Date string"
 )
 COMMIT_SCHEMA = "attempt string, batch_id string"
 DAYS_SCHEMA = (
@@ -101,15 +101,10 @@ class StoredReport:
     def _add_state(self, normal: DataFrame, dates: list[str], batch_id: str | None) -> None:
         """Write the batch's partial states, then commit them."""
         attempt = uuid.uuid4().hex
-        normal = normal.withColumn("part", F.lit(batch_id))
-        if batch_id is None:
-            bar = F.xxhash64(*[c for c in normal.columns if c != "part"]).cast("decimal(38,0)")
-            parts = normal.groupBy("source_key").agg(F.concat_ws(":", F.count("*"), F.sum(bar)).alias("part"))
-            if _path_exists(self.spark, self.state_path):
-                parts = parts.join(self._state(dates).select("source_key", "part"), ["source_key", "part"], "left_anti")
-            named = parts.select(F.col("source_key").alias("_object"), "part")
-            normal = normal.drop("part").join(named, F.col("source_key").eqNullSafe(F.col("_object"))).drop("_object")
-        partial = rollup.fast_rollup_state(normal, [*STATE_KEYS, "part"]).withColumn("attempt", F.lit(attempt))
+        if batch_id is None and _path_exists(self.spark, self.state_path):
+            known = self._state(dates).select(F.col("source_key").alias("_object")).distinct()
+            normal = normal.join(known, F.col("source_key").eqNullSafe(F.col("_object")), "left_anti")
+        partial = rollup.fast_rollup_state(normal, STATE_KEYS).withColumn("attempt", F.lit(attempt))
         partial.repartition("Date", "ISIN").write.mode("append").partitionBy("Date").parquet(self.state_path)
         commit = self.spark.createDataFrame([(attempt, batch_id)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
@@ -117,7 +112,8 @@ class StoredReport:
     def merge(self, bars: DataFrame, batch_id: str | None = None) -> None:
         """Merge a batch of delivered bars (with ``source_key``) into the report.
 
-        Give a ``batch_id`` where batches are replayed whole, as a stream does."""
+        Give a ``batch_id`` where an object may come in several batches, or where
+        batches are replayed whole, as a stream does."""
         normal = normalised_bars(bars, extra=("source_key",))
         # The days a batch touches are bounded by the calendar, not by its size.
         dates = [r[0] for r in normal.select("Date").distinct().collect()]
@@ -125,7 +121,7 @@ class StoredReport:
             return
         if batch_id is None or not self._commits().where(F.col("batch_id") == batch_id).take(1):
             self._add_state(normal, dates, batch_id)
-        state = self._state(dates).drop("source_key", "part", "attempt")
+        state = self._state(dates).drop("source_key", "attempt")
         days = with_datetime(rollup.finish_rollup(rollup.merge_rollup_state(state)))
         days = add_report_measures(days, self.rate)
         (

@@ -53,6 +53,7 @@ def run_forecast(series: DataFrame, cfg: fc.TrainConfig = QUERY_CONFIG) -> Forec
     ``series`` has ``pos, ISIN, datetime, EndPrice_eur`` with dense positions.
     Fewer than 9 rows raise ``SeriesTooShort``."""
     stats = sequence.series_stats(series)
+    sequence.require_training_window(stats)
     wins = sequence.windows(series, stats)
     model = fc.train_distributed(wins.where(F.col("split") == "train"), cfg)
     test = wins.where(F.col("split") == "test").select("pos", "ISIN", "datetime", "x", "y")
@@ -82,6 +83,7 @@ def lstm_train(spark: SparkSession, folder: str) -> DataFrame:
     """Train the model, save its weights and return the per-round training log."""
     series = _series(spark, folder)
     stats = sequence.series_stats(series)
+    sequence.require_training_window(stats)
     wins = sequence.windows(series, stats)
     model = fc.train_distributed(wins.where(F.col("split") == "train"), QUERY_CONFIG)
     fc.weights_frame(model, spark).write.parquet(run_dir(spark, "lstm-weights") + "/weights")
@@ -92,6 +94,7 @@ def lstm_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Train, save and reload the weights, then predict every test window."""
     series = _series(spark, folder)
     stats = sequence.series_stats(series)
+    sequence.require_training_window(stats)
     wins = sequence.windows(series, stats)
     trained = fc.train_distributed(wins.where(F.col("split") == "train"), QUERY_CONFIG)
     path = run_dir(spark, "lstm-weights") + "/weights"

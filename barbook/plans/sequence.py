@@ -64,8 +64,10 @@ def _windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Seven-step training windows with scaled labels."""
-    return _windows(spark, folder).where("split = 'train'").select("pos", "ISIN", "datetime", "x", "y")
+    """Seven-step training windows with scaled labels; a series without any is an error."""
+    series, stats = series_of(spark, folder)
+    sequence.require_training_window(stats)
+    return sequence.windows(series, stats).where("split = 'train'").select("pos", "ISIN", "datetime", "x", "y")
 
 
 def test_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,8 +67,10 @@ def test_split_sizes_are_exact():
     assert split_size(10, 0.3) == 3
 
 
-def test_short_series_is_an_error(spark):
+def test_only_training_windows_need_nine_rows(spark):
     rows = [(i, "A", None, float(i)) for i in range(8)]
     series = spark.createDataFrame(rows, "pos bigint, ISIN string, datetime timestamp_ntz, EndPrice_eur double")
+    stats = ops.series_stats(series)
     with pytest.raises(ops.SeriesTooShort):
-        ops.windows(series, ops.series_stats(series))
+        ops.require_training_window(stats)
+    assert [(r["pos"], r["split"], r["y"]) for r in ops.windows(series, stats).collect()] == [(7, "test", 7.0)]

@@ -11,6 +11,7 @@ from barbook.operators.upsert import StoredReport
 from barbook.plans.report import DAILY_REPORT_SQL
 from barbook.plans.upsert import merge_folders
 from barbook.sources.bars import normalised_bars
+from barbook.sources.csv_objects import BAR_SCHEMA
 from tests.oracle import assert_same, rows_of_spark
 
 
@@ -46,3 +47,15 @@ def test_an_object_in_two_parts_and_a_stopped_merge_lose_nothing(spark, sf0001,
     stored.merge(rest, "b")
     stored.merge(rest, "b")
     assert rows_of_spark(stored.report()) == rows_of_spark(daily_report(bars))
+
+
+def test_a_whole_object_after_its_parts_counts_once(spark, tmp_path):
+    # Made-up object of three bars with a volume of ten each, merged in two parts first.
+    rows = [("A", "AA", "2022-12-01", f"09:0{n}", 1.0, 2.0, 1.0, 2.0, 10, "2022-12-01/a.csv") for n in range(3)]
+    bars = spark.createDataFrame(rows, BAR_SCHEMA)
+    stored = StoredReport(spark, str(tmp_path / "stored"))
+    stored.merge(bars.where("Time < '09:01'"), "1")
+    stored.merge(bars.where("Time >= '09:01'"), "2")
+    for _ in range(2):
+        stored.merge(bars)
+        assert [r["daily_traded_volume"] for r in stored.report().collect()] == [30]
