@@ -24,11 +24,42 @@ ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 RULES = {"assign": ASSIGNED, "access": "AKIA[A-Z0-9]{14,}", "hex": "[0-9a-f]{16,}"}
 #: Fewest characters of an assigned value.
 ASSIGNED_CHARS = 12
+#: Findings whose places are put together at once.
+BLOCK = 256
 
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
 LEDGER = f"blob_id string, rules_version string, spans array<{SPAN}>"
 
 
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _folded(items: Column, nothing: Column, step, of_block=lambda at, block: F.lit(None)) -> Column:
+    """(at, parts): ``items`` folded in blocks, so that their results aren't copied once for every item.
+
+    ``step(at, out, item, aid)`` gives the next place and result; each block's result
+    begins with ``nothing`` and becomes one of ``parts``. ``aid`` is what ``of_block``
+    makes of the block and the place where it begins.
+    """
+    blocks = _let(items, lambda x: F.transform(F.sequence(F.lit(0), ((F.size(x) - 1) / BLOCK).cast("int")), lambda b: F.slice(x, b * BLOCK + 1, BLOCK)))
+
+    def one_item(aid: Column):
+        def moved(so_far: Column, item: Column) -> Column:
+            at, out = step(so_far["at"], so_far["out"], item, aid)
+            return F.struct(at.alias("at"), out.alias("out"))
+
+        return moved
+
+    def one_block(so_far: Column, block: Column) -> Column:
+        begin = F.struct(so_far["at"].alias("at"), nothing.alias("out"))
+        folded = _let(of_block(so_far["at"], block), lambda aid: F.aggregate(block, begin, one_item(aid)))
+        return _let(folded, lambda r: F.struct(r["at"].alias("at"), F.concat(so_far["parts"], F.array(r["out"])).alias("parts")))
+
+    return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.slice(F.array(nothing), 1, 0).alias("parts")), one_block)
+
+
 def _spans(text: Column, rank: int, kind: str, pattern: str) -> Column:
     """Places of all matches, left to right without overlap, as characters with an exclusive end.
 
@@ -38,16 +69,15 @@ def _spans(text: Column, rank: int, kind: str, pattern: str) -> Column:
     matches, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     nothing = F.array().cast(f"array<{SPAN}>")
 
-    def add(so_far: Column, both: Column) -> Column:
-        start = so_far["at"] + F.length(both["gap"])
+    def add(at: Column, out: Column, both: Column, _: Column) -> tuple[Column, Column]:
+        start = at + F.length(both["gap"])
         end = start + F.length(both["match"])
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"))
         kept = F.length(F.regexp_extract(both["match"], ASSIGNED, 1)) >= ASSIGNED_CHARS if kind == "assign" else F.lit(True)
-        return F.struct(end.alias("at"), F.when(kept, F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"]).alias("spans"))
+        return end, F.when(kept, F.concat(out, F.array(span))).otherwise(out)
 
-    steps = F.arrays_zip(matches.alias("match"), F.slice(gaps, 1, F.size(matches)).alias("gap"))
-    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda x: x["spans"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(nothing)
+    steps = _let(matches, lambda m: F.arrays_zip(m.alias("match"), F.slice(gaps, 1, F.size(m)).alias("gap")))
+    return F.when(F.regexp_like(text, F.lit(pattern)), F.flatten(_folded(steps, nothing, add)["parts"])).otherwise(nothing)
 
 
 def secret_spans(text: Column) -> Column:
@@ -92,13 +122,16 @@ def findings_by_path(versions: DataFrame, ledger: DataFrame, text: str = "text")
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with every span, and spans that overlap as one, replaced by ``mark``."""
 
-    def step(so_far: Column, span: Column) -> Column:
-        gap = F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"])
-        text_so_far = F.when(span["start"] >= so_far["at"], F.concat(so_far["out"], gap, F.lit(mark))).otherwise(so_far["out"])
-        return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), text_so_far.alias("out"))
+    def piece(at: Column, block: Column) -> Column:
+        # The text of a block's spans, so that no span is looked up from the text's beginning.
+        return F.struct(at.alias("at"), F.substring(text, at + 1, F.greatest(F.lit(0), F.element_at(block, -1)["start"] - at)).alias("text"))
+
+    def step(at: Column, out: Column, span: Column, near: Column) -> tuple[Column, Column]:
+        gap = F.substring(near["text"], at - near["at"] + 1, span["start"] - at)
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, F.concat(out, gap, F.lit(mark))).otherwise(out)
 
-    rest = lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest))
+    whole = _let(_folded(spans, F.lit(""), step, piece), lambda x: F.concat(F.array_join(x["parts"], ""), F.substring(text, x["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) == 0, text).otherwise(whole)
 
 
 def new_ledger(spark: SparkSession) -> str:
