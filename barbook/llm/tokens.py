@@ -12,6 +12,9 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
+
+import numpy as np
 
 #: The split pattern of byte-level BPE vocabularies of this kind.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -21,6 +24,8 @@ REMEMBERED = 700_000
 RUN_CHARS = 1_000_000
 
 _BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
+#: White space too long for the pattern engine of ``tiktoken``, which gives up at a million characters.
+_LONG_SPACE = re.compile(r"\s{100000}")
 _DOUBLE_SPACE = re.compile(r"\s\s")
 
 
@@ -45,17 +50,23 @@ def spelled(piece: str) -> str:
     return piece if piece[:1] == "\n" else " " + piece
 
 
+def _tokenizer(path: str):
+    """The vocabulary file in the ``tokenizers`` library, encoding texts whole."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class PieceCounts(dict):
     """Token counts of pieces by the ``tokenizers`` library."""
 
     def __init__(self, path: str):
         super().__init__()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = _tokenizer(path)
 
     def _lengths(self, texts: list[str]) -> list[int]:
         return [len(x) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -86,17 +97,28 @@ class TextIds:
     """Token ids of whole texts as little-endian unsigned 32-bit integers.
 
     The vocabulary file is read into ``tiktoken``, which encodes several times faster
-    than ``tokenizers`` and gives the same ids.
+    than ``tokenizers`` and gives the same ids. Text with very long white space, which
+    only ``tokenizers`` can split, is left to that.
     """
 
     def __init__(self, path: str):
         import tiktoken
 
+        self.path = path
         ranks, special = _vocabulary(path)
         self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
+    @cached_property
+    def tokenizer(self):
+        return _tokenizer(self.path)
+
+    def _run(self, text: str) -> bytes:
+        if _LONG_SPACE.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+
     def of(self, text: str) -> bytes:
-        return b"".join(self.encoding.encode_to_numpy(run, allowed_special="all").astype("<u4", copy=False).tobytes() for run in runs(text))
+        return b"".join(map(self._run, runs(text)))
 
 
 _loaded: dict[tuple, dict] = {}
