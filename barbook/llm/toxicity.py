@@ -105,12 +105,12 @@ class Grammar:
         return float(1 / (1 + np.exp(-np.clip(self.slope * (score - self.middle), -30, 30))))
 
 
-def learn_insults(sample: DataFrame, most: int = 5000) -> dict[str, float]:
+def learn_insults(sample: DataFrame) -> dict[str, float]:
     """Log odds of words and beginnings that mark toxic texts; a beginning stands for the words it covers.
 
     A term's evidence is the number of different words it covers in toxic and in clean
     texts, so a stem with many endings is found from few texts. Words are counted on the
-    workers; what comes back is at most ``most`` terms.
+    workers; the bounded sample bounds the terms that come back.
     """
 
     def terms(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,7 +132,7 @@ def learn_insults(sample: DataFrame, most: int = 5000) -> dict[str, float]:
     ratio = F.col("yes") * F.log(share / base) + F.when(F.col("no") > 0, F.col("no") * F.log((1 - share) / (1 - base))).otherwise(0.0)
     odds = (F.col("yes") + 0.5) / total["yes"] / ((F.col("no") + 0.5) / total["no"])
     sure = counted.where((F.col("texts") > 1) & (share >= PRECISION) & (ratio >= EVIDENCE)).withColumn("odds", odds)
-    rows = {r["term"]: float(np.log(r["odds"])) for r in sure.orderBy(F.desc("yes"), "term").limit(most).collect()}
+    rows = {r["term"]: float(np.log(r["odds"])) for r in sure.collect()}
     return known | {t: w for t, w in rows.items() if not any(t[:k] in rows for k in range(3, len(t.rstrip("$"))))}
 
 
