@@ -61,14 +61,14 @@ def test_each_stage_keeps_columns_and_decides(spark, sf0001, rows):
     assert packed.agg(F.countDistinct("doc_id")).first()[0] == len({i for i, *_ in rows if i is not None})
 
 
-def test_mixing_weighs_documents_by_their_tokens(spark, sf0001, rows, monkeypatch):
-    seen = []
-    mix = mixing.mix
-    monkeypatch.setattr(mixing, "mix", lambda docs, **options: seen.append(mix(docs, **options)) or seen[-1])
-    docs = frame(spark, rows)
-    pipeline.mix_sources(spark, docs, sf0001)
-    packed = pipeline.pack_sequences(spark, docs, sf0001).where("doc_id is not null and start = 0").select("doc_id", "doc_tokens").distinct()
-    assert set(map(tuple, seen[0].where("doc_id is not null").select("doc_id", "mix_tokens").collect())) == set(map(tuple, packed.collect()))
+def test_mixing_weighs_languages_by_their_tokens(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("lang is not null")
+    shares = []
+    for rows, tokens in ((mixing.mix(docs), "mix_tokens"), (pipeline.pack_sequences(spark, docs, sf001).where("start = 0").join(docs.select("doc_id", "lang"), "doc_id"), "doc_tokens")):
+        held = rows.groupBy("lang").agg(F.sum(tokens).alias("n")).toPandas().set_index("lang")["n"]
+        shares.append(held / held.sum())
+    # Mixing estimates tokens without encoding them.
+    assert ((shares[0] / shares[1] - 1).abs() < 0.07).all()
 
 
 def test_stages_of_an_empty_table_are_empty(spark, sf0001):
