@@ -1,11 +1,12 @@
-"""Price series jobs: as-of prices, minute grids, distributions, similar instruments and regimes."""
+"""Price series jobs: as-of prices, minute grids, distributions, similar instruments, regimes
+and trading activity."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barbook.operators import distributions, prices, regimes, similarity
+from barbook.operators import activity, distributions, prices, regimes, similarity
 from barbook.plans.report import NORMALISED_BARS_SQL
 from barbook.session import run_dir
 from barbook.sources.bars import read_price_bars
@@ -38,6 +39,18 @@ def price_regimes(spark: SparkSession, folder: str) -> DataFrame:
     return regimes.price_regimes(read_price_bars(spark, folder))
 
 
+def trading_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each instrument-day's stretches of trading and the pauses of more than half an hour between them."""
+    return activity.trading_stretches(read_price_bars(spark, folder))
+
+
+def active_instruments(spark: SparkSession, folder: str) -> DataFrame:
+    """Instruments that trade in each month, and those that joined and left, from stored daily sketches."""
+    path = f"{run_dir(spark, 'active-instruments')}/days"
+    activity.day_sketches(read_price_bars(spark, folder)).write.mode("errorifexists").parquet(path)
+    return activity.period_changes(spark.read.parquet(path), F.substring("Date", 1, 7))
+
+
 TIMED_BARS_SQL = f"""WITH {NORMALISED_BARS_SQL},
 timed AS (
   SELECT ISIN, Date, TRY_CAST(Date || ' ' || Time || ':00' AS TIMESTAMP) AS datetime, EndPrice, TradedVolume
@@ -84,3 +97,28 @@ FROM seen WHERE abs((price - previous) / previous) > 0.01
 UNION ALL
 SELECT ISIN, datetime, 'silent', NULL
 FROM seen WHERE strftime(datetime, '%H:%M') <= '15:30' AND (next IS NULL OR next > datetime + INTERVAL 60 MINUTE)"""
+TRADING_GAPS_SQL = f"""{TIMED_BARS_SQL},
+marked AS (
+  SELECT *, CASE WHEN datetime <= lag(datetime) OVER day + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+  FROM timed WINDOW day AS (PARTITION BY ISIN, Date ORDER BY datetime)
+),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY ISIN, Date ORDER BY datetime) AS stretch FROM marked),
+stretches AS (
+  SELECT ISIN, Date, CAST(stretch AS INTEGER) AS stretch, min(datetime) AS first_bar, max(datetime) AS last_bar,
+         count(*) AS n_bars, CAST(coalesce(sum(TradedVolume), 0) AS BIGINT) AS volume
+  FROM numbered GROUP BY ALL
+)
+SELECT *, date_diff('minute', last_bar, lead(first_bar) OVER (PARTITION BY ISIN, Date ORDER BY stretch)) AS pause_minutes
+FROM stretches"""
+ACTIVE_INSTRUMENTS_SQL = f"""WITH {NORMALISED_BARS_SQL},
+active AS (SELECT DISTINCT substr(Date, 1, 7) AS period, ISIN FROM bars),
+periods AS (SELECT period, lag(period) OVER (ORDER BY period) AS earlier FROM (SELECT DISTINCT period FROM active)),
+sets AS (
+  SELECT p.period, earlier, (SELECT list(ISIN) FROM active a WHERE a.period = p.period) AS now,
+         (SELECT list(ISIN) FROM active a WHERE a.period = p.earlier) AS before
+  FROM periods p
+)
+SELECT period, len(now) AS n_active, CASE WHEN before IS NOT NULL THEN len(list_intersect(now, before)) END AS n_stayed,
+       CASE WHEN before IS NOT NULL THEN len(now) - len(list_intersect(now, before)) END AS n_joined,
+       len(before) - len(list_intersect(now, before)) AS n_left
+FROM sets"""

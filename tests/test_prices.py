@@ -25,7 +25,7 @@ def bar(isin, date, time, end, volume=1):
     return (isin, "ABC", date, time, end, end, end, end, volume)
 
 
-@pytest.mark.parametrize("job, sql", [(jobs.price_asof, jobs.PRICE_ASOF_SQL), (jobs.minute_grid, jobs.MINUTE_GRID_SQL), (report.report_day_rates, report.REPORT_DAY_RATES_SQL)])
+@pytest.mark.parametrize("job, sql", [(jobs.price_asof, jobs.PRICE_ASOF_SQL), (jobs.minute_grid, jobs.MINUTE_GRID_SQL), (jobs.trading_gaps, jobs.TRADING_GAPS_SQL), (jobs.active_instruments, jobs.ACTIVE_INSTRUMENTS_SQL), (report.report_day_rates, report.REPORT_DAY_RATES_SQL)])
 @pytest.mark.parametrize("size", ["sf0001", "odd"])
 def test_equals_sql(spark, request, job, sql, size):
     folder = request.getfixturevalue(size)
