@@ -1,10 +1,11 @@
 """Toxicity scores from weighted finite-state patterns over clauses.
 
 Words become symbols: insults, each with a weight, and threats, targets, negations and
-words of reporting. Small transducers read a clause's symbols and add to its score: an
-insult adds its weight, more if it has a target; a threat counts only against a target;
-negation and reported speech damp what follows in the clause. A document's probability
-comes from the sum over its clauses. Insults and their weights are learnt from labelled
+words of reporting. Small transducers read a clause's symbols together. Along the path of
+an attack, which only a clause with a target completes, insults and threats add their full
+weight; the path of mere mention is open to every clause, but there an insult adds little
+and a threat nothing. Negation and reported speech damp what follows on either. A clause
+scores its best complete path, and a document's probability comes from their sum. Insults and their weights are learnt from labelled
 texts: whole words, or beginnings that many inflected words share.
 """
 
@@ -29,8 +30,12 @@ THREATS = "kill hurt destroy shoot stab töten umbringen tuer frapper matar golp
 #: Insults that are known without learning, and their weight until a sample gives one.
 INSULTS = "idiot moron stupid loser trash pathetic worthless disgusting clown scum dumm trottel abschaum imbécile ordure basura imbécil"
 KNOWN = 3.0
-#: Factors on what follows in the clause, and on an insult with a target; the weight of a threat against one.
-DAMPED, REPORTED, TARGETED, THREAT = 0.6, 0.6, 1.25, 4.0
+#: The weight of a threat.
+THREAT = 4.0
+#: The scope transducer: what a symbol does to the weights after it in the clause.
+SCOPE = {"not": 0.6, "report": 0.6}
+#: The paths through a clause: the symbol that completes each, and the share of a symbol's weight that it adds.
+PATHS = {"attack": ("target", {"insult": 1.0, "threat": 1.0}), "mention": (None, {"insult": 0.4})}
 #: Lengths of beginnings that can be an insult, their least share of toxic texts, and the log-likelihood
 #: ratio that a term needs, which chance gives to hardly one of a language's words.
 STEMS, PRECISION, EVIDENCE = range(3, 9), 0.8, 11.5
@@ -56,6 +61,7 @@ class Lexicon(dict):
         word, ends = bare(token), token[-1:] in ".;!?"
         weight = max([self.weights.get(word + "$", 0.0), *(self.weights.get(word[:n], 0.0) for n in STEMS if n <= len(word))])
         kind = "insult" if weight else _KINDS.get(word, "")
+        weight = THREAT if kind == "threat" else weight
         if len(self) >= REMEMBERED:
             self.clear()
         self[token] = symbol = (kind, weight, ends) if kind or ends else None
@@ -63,18 +69,17 @@ class Lexicon(dict):
 
 
 def clause_score(symbols: list[tuple[str, float, bool]]) -> float:
-    """The weight of the paths that accept a clause."""
-    aimed, factor, total = any(k == "target" for k, *_ in symbols), 1.0, 0.0
+    """The weight of the best path that accepts a clause: the scope transducer composed with each of PATHS."""
+    scored, best = [], 0.0
+    scope = 1.0
     for kind, weight, _ in symbols:
-        if kind == "not":
-            factor *= DAMPED
-        elif kind == "report":
-            factor *= REPORTED
-        elif kind == "insult":
-            total += factor * weight * (TARGETED if aimed else 1)
-        elif kind == "threat" and aimed:
-            total += factor * THREAT
-    return total
+        scope *= SCOPE.get(kind, 1.0)
+        scored.append((kind, scope * weight))
+    kinds = {kind for kind, _ in scored}
+    for completed_by, shares in PATHS.values():
+        if completed_by is None or completed_by in kinds:
+            best = max(best, sum(shares.get(kind, 0.0) * weight for kind, weight in scored))
+    return best
 
 
 def text_score(text: str, lexicon: Lexicon) -> float:
