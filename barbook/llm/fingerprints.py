@@ -5,7 +5,8 @@ hash, so an edit changes only the parts it touches. Each part's digest is added
 cells of a small table: a count, the sum of digests and a sum of their checks. Subtracting
 two texts' tables leaves only the parts in which they differ, and cells that hold one part
 give it away; taking it out uncovers more. If that stops early, both texts are sketched
-again with four times the cells, until every differing part is recovered.
+again with four times the cells, until every differing part is recovered. The smallest
+table is the fingerprint: two stored ones tell small differences without their texts.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ PART_WORDS = 8
 #: Hash functions, and cells for each of them, a power of two, in the smallest table, which is the fingerprint.
 HASHES, CELLS = 3, 4
 MINUS = np.uint64(2**64 - 1)
-#: Characters of text sketched at once.
-AT_ONCE = 400_000
+#: Characters of text sketched at once, and bytes of text in a range of keys.
+AT_ONCE, RANGE_BYTES = 400_000, 16 << 20
 
 
 def parts(text: str) -> np.ndarray:
@@ -66,9 +67,12 @@ def _added(cells: np.ndarray, owner: np.ndarray, digests: np.ndarray, signs: np.
     return cells
 
 
-def _peel(left: np.ndarray, owners: int, width: int) -> np.ndarray:
-    """Takes out of the subtracted tables ``left`` each digest that is alone in a cell, until none is; how many, by owner."""
-    taken = np.zeros(owners, np.int64)
+def _peel(left: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Takes out of the subtracted tables ``left`` each digest that is alone in a cell, until none is.
+
+    Returns their owners, the digests, and whether each is on the first side.
+    """
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool))]
     while True:
         single = np.flatnonzero((left[0] == 1) | (left[0] == MINUS))
         signs = left[0, single]
@@ -76,20 +80,20 @@ def _peel(left: np.ndarray, owners: int, width: int) -> np.ndarray:
         sure = _check(digests) * signs == left[2, single]
         whose, digests, signs = single[sure] // (HASHES * width), digests[sure], signs[sure]
         if not len(digests):
-            return taken
+            return tuple(map(np.concatenate, zip(*found)))
         # A digest can be alone in several cells of its table.
         once = np.unique(digests + hashing.mix(whose.astype(np.uint64)), return_index=True)[1]
         _added(left, whose[once], digests[once], np.uint64(0) - signs[once], width)
-        taken += np.bincount(whose[once], minlength=owners)
+        found.append((whose[once], digests[once], signs[once] == 1))
 
 
-def differences(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """How many parts each pair of texts doesn't share, recovered from subtracted tables.
+def differences(pairs: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The digests that only the first and only the second text of each pair has, recovered from subtracted tables.
 
     The squared counts left in a table that was too small tell about how many parts differ,
     so the next try skips sizes that can't hold them.
     """
-    found, widths = np.zeros(len(pairs), np.int64), np.full(len(pairs), CELLS)
+    found, widths = [None] * len(pairs), np.full(len(pairs), CELLS)
     open_ = np.arange(len(pairs))
     while len(open_):
         width = int(widths[open_].min())
@@ -102,9 +106,13 @@ def differences(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         counts = left[0].view(np.int64).astype(float).reshape(len(now), HASHES, width)
         gap = counts[:, 0].sum(1) ** 2
         likely = np.maximum(((counts**2).sum((1, 2)) / HASHES - gap / width) * width / (width - 1), gap**0.5)
-        taken = _peel(left, len(now), width)
+        owners, digests, ahead = _peel(left, width)
         done = ~left.reshape(3, len(now), -1).any((0, 2))
-        found[now[done]] = taken[done]
+        order = np.argsort(owners, kind="stable")
+        ends = np.cumsum(np.bincount(owners, minlength=len(now)))
+        for k, part in enumerate(np.split(order, ends[:-1])):
+            if done[k]:
+                found[now[k]] = digests[part[ahead[part]]], digests[part[~ahead[part]]]
         widths[now] = 4 * width
         while (small := widths[now] < likely / 2).any():
             widths[now[small]] *= 4
@@ -113,15 +121,21 @@ def differences(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
 
 
 def fingerprints(texts: list[np.ndarray]) -> list[str]:
-    """Each text's smallest table as text: 12 cells of a 16-bit count and the digests' sum."""
-    counts, sums, _ = tables(texts, CELLS)
-    return [base64.b64encode(c.astype("<u2").tobytes() + s.astype("<u8").tobytes()).decode() for c, s in zip(counts, sums)]
+    """Each text's smallest table as text: 12 cells, each with a count, the digests' sum and that of their checks."""
+    return [base64.b64encode(table.astype("<u8").tobytes()).decode() for table in tables(texts, CELLS).transpose(1, 0, 2)]
+
+
+def stored_difference(first: str, second: str) -> tuple[np.ndarray, np.ndarray] | None:
+    """The digests that only one of two fingerprinted texts has, for each side, or None if they are too many for the fingerprints."""
+    a, b = (np.frombuffer(base64.b64decode(mark), "<u8").reshape(3, -1) for mark in (first, second))
+    left = a - b
+    _, digests, ahead = _peel(left, CELLS)
+    return None if left.any() else (digests[ahead], digests[~ahead])
 
 
-def likeness(pairs: list[tuple[np.ndarray, np.ndarray]]) -> list[float]:
-    """Twice the shared parts over all parts of both texts: 1 for equal parts, 0 for none in common."""
-    total = np.array([len(a) + len(b) for a, b in pairs])
-    return np.where(total > 0, 1 - differences(pairs) / np.maximum(total, 1), 1.0).tolist()
+def likeness(pairs: list[tuple[np.ndarray, np.ndarray]], apart: list[tuple[np.ndarray, np.ndarray]]) -> list[float]:
+    """Twice the shared parts over all parts of both texts: 1 for equal parts, 0 for none in common. ``apart`` has the pairs' differences."""
+    return [1 - (len(x) + len(y)) / (len(a) + len(b)) if len(a) + len(b) else 1.0 for (a, b), (x, y) in zip(pairs, apart)]
 
 
 def edited(text: str, following: str) -> str:
@@ -162,12 +176,13 @@ def fingerprint_versions(docs: DataFrame, key: str = "doc_id", text: str = "text
 
     The edit replaces the last third of a text by the beginning of the next document, by
     falling key. Columns: the key, ``n_chars``, ``edited_sha256``, ``fingerprint``,
-    ``edited_fingerprint``, ``near_edited`` and ``near_next`` (0 to 1). A null text is
-    empty; two empty texts are alike. Equal keys follow each other by text, and a row
+    ``edited_fingerprint``, ``near_edited`` and ``near_next`` (0 to 1), and the digests of the
+    parts that the edit took out and brought in, ``lost_parts`` and ``new_parts``. A null text
+    is empty; two empty texts are alike. Equal keys follow each other by text, and a row
     without key is its own next document. Keys are integers; other columns aren't read.
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    ranges = ranges or 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ranges or -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES) or 1
 
     def compared(batch: list[tuple[int | None, str, str]]) -> pa.RecordBatch:
         keys, texts, following = zip(*batch)
@@ -176,10 +191,13 @@ def fingerprint_versions(docs: DataFrame, key: str = "doc_id", text: str = "text
         of = lambda t: known[t] if t in known else known.setdefault(t, parts(t))
         own, new, after = ([of(t) for t in side] for side in (texts, changed, following))
         marks = fingerprints([*own, *new])
-        near = likeness([*zip(own, new), *zip(own, after)])
-        columns = [keys, [len(t) for t in texts], [hashlib.sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in changed], marks[: len(own)], marks[len(own) :], near[: len(own)], near[len(own) :]]
-        kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["key", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+        pairs = [*zip(own, new), *zip(own, after)]
+        apart = differences(pairs)
+        near = likeness(pairs, apart)
+        lost, brought = ([side.view(np.int64) for side in sides] for sides in zip(*apart[: len(own)]))
+        columns = [keys, [len(t) for t in texts], [hashlib.sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in changed], marks[: len(own)], marks[len(own) :], near[: len(own)], near[len(own) :], lost, brought]
+        kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["key", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "lost_parts", "new_parts"])
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, ready, size = None, [], 0
@@ -200,7 +218,7 @@ def fingerprint_versions(docs: DataFrame, key: str = "doc_id", text: str = "text
         if ready:
             yield compared(ready)
 
-    told = _with_next(rows, ranges).mapInArrow(pair, "key long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+    told = _with_next(rows, ranges).mapInArrow(pair, "key long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, lost_parts array<long>, new_parts array<long>")
     return told.withColumnRenamed("key", key)
 
 
