@@ -4,8 +4,9 @@ Every vector belongs to its nearest pivot and is kept in order of its distance t
 run of the index is an annulus around a pivot. For a query at distance d of the pivot, the
 triangle inequality puts every vector of an annulus between r and s at least
 max(r - d, d - s) away, and norms turn that into the highest inner product it can hold.
-Annuli are searched from the most promising on, until none left can reach a query's k-th
-best score. Queries are compared in blocks, and only each task's best rows are shuffled.
+Every query first searches its most promising annuli. Their k-th best score then rules out
+most of the others, and only what can still reach it is searched. Queries and annuli meet
+in shuffles, so neither passes the driver; a large annulus is cut into slices.
 """
 
 from __future__ import annotations
@@ -21,8 +22,11 @@ from barbook.llm.common import bounded_sample, read_table, stored
 
 #: Pivots, drawn from a bounded sample, whose vectors also give each query its first k-th best score.
 PIVOTS, SAMPLE = 32, 2000
-#: Vectors of an annulus, and queries sent to the workers at once.
-ANNULUS, QUERY_BLOCK = 1024, 8192
+#: Annuli around each pivot, and those that a query searches first.
+RINGS, FIRST = 8, 2
+#: Vectors of one slice of an annulus, queries that meet it at once, and vectors and queries compared at once.
+SLICE, TOGETHER = 65_536, 65_536
+ANNULUS, QUERY_BLOCK = 1024, 512
 
 
 def whole_vectors(rows: DataFrame, key: str, vector: str, scale: int) -> DataFrame:
@@ -85,7 +89,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, key: str = "vec_id", vector:
     ``id``. Ties go to the smaller id; a query with fewer than k other rows gets them all.
     Rows with the query's own id are left out, and a repeated query id is searched once.
     Vectors of another length than most of the sample are left out, as are nulls and
-    non-finite ones. Queries go to the workers QUERY_BLOCK at a time.
+    non-finite ones.
     """
     spark = vectors.sparkSession
     out = f"query_id long, {key} long, score long"
@@ -99,45 +103,76 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, key: str = "vec_id", vector:
     pivots = np.unique(known, axis=0)
     pivots = pivots[np.random.default_rng(1).permutation(len(pivots))[:PIVOTS]]
 
+    def distances(v: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.maximum(0, (v**2).sum(1)[:, None] + (pivots**2).sum(1) - 2 * v @ pivots.T))
+
+    far = distances(known)
+    edges = [np.quantile(own if len(own := far[far.argmin(1) == p, p]) else [0.0], np.arange(1, RINGS) / RINGS) for p in range(len(pivots))]
+
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            v = _matrix(frame["v"])
-            if len(v):
-                far = np.sqrt(np.maximum(0, (v**2).sum(1)[:, None] + (pivots**2).sum(1) - 2 * v @ pivots.T))
-                yield frame.assign(pivot=far.argmin(1), distance=far.min(1))
-
-    placed = rows.where(F.size("v") == length).mapInPandas(place, "id long, v array<double>, pivot int, distance double")
-    index = stored(placed.repartitionByRange("pivot", "distance", "id").sortWithinPartitions("pivot", "distance", "id"), "pivot-index")
-    asked = stored(index.where(is_query).select("id", "v").dropDuplicates(["id"]).repartitionByRange("id"), "queries")
-
-    def search(block: pd.DataFrame) -> DataFrame:
-        ids, q = block["id"].to_numpy(), _matrix(block["v"])
-        first = products(q, known)
-        first[known_ids[None] == ids[:, None]] = NONE
-        floor = np.sort(first, 1)[:, -k].astype(float) if len(known) >= k else np.full(len(q), -np.inf)
-        sent = spark.sparkContext.broadcast((ids, q, floor))
-
-        def found(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            ids, q, floor = sent.value
-            for frame in frames:
-                if len(frame):
-                    best_ids, best = search_annuli((ids, q), pivots, floor, frame, k)
-                    row, column = np.nonzero((best > NONE) & (best >= floor[:, None]))
-                    yield pd.DataFrame({"query_id": ids[row], key: best_ids[row, column], "score": best[row, column]})
-
-        return index.mapInPandas(found, out)
-
-    results, block = None, []
-    for row in asked.toLocalIterator():
-        block.append((row["id"], np.array(row["v"])))
-        if len(block) == QUERY_BLOCK:
-            part = stored(search(pd.DataFrame(block, columns=["id", "v"])), "found")
-            results, block = part if results is None else results.unionByName(part), []
-    if block or results is None:
-        part = search(pd.DataFrame(block, columns=["id", "v"])) if block else spark.createDataFrame([], out)
-        results = part if results is None else results.unionByName(part)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), key)
-    return results.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", key, "score")
+            if len(frame):
+                v = _matrix(frame["v"])
+                far = distances(v)
+                pivot, distance = far.argmin(1), far.min(1)
+                ring = [np.searchsorted(edges[p], d) for p, d in zip(pivot, distance)]
+                yield frame.assign(pivot=pivot, distance=distance, annulus=pivot * RINGS + ring, norm=(v**2).sum(1))
+
+    index = stored(rows.where(F.size("v") == length).mapInPandas(place, "id long, v array<double>, pivot int, distance double, annulus int, norm double"), "pivot-index")
+    # One row for each annulus: the constants above bound them.
+    annuli = index.groupBy("annulus").agg(F.count("*").alias("n"), F.min("distance").alias("near"), F.max("distance").alias("far"), F.max("norm").alias("norm")).orderBy("annulus").toPandas()
+    slices = dict(zip(annuli["annulus"].tolist(), (-(-annuli["n"] // SLICE)).tolist()))
+    asked = stored(index.where(is_query).select("id", "v").dropDuplicates(["id"]), "queries")
+    groups = max(1, -(-asked.count() // TOGETHER))
+
+    def route(first: bool):
+        def routed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for whole in frames:
+                for a in range(0, len(whole), QUERY_BLOCK):
+                    frame = whole.iloc[a : a + QUERY_BLOCK]
+                    ids, q = frame["id"].to_numpy(), _matrix(frame["v"])
+                    if first:
+                        scores = products(q, known)
+                        scores[known_ids[None] == ids[:, None]] = NONE
+                        frame = frame.assign(floor=np.sort(scores, 1)[:, -k].astype(float) if len(known) >= k else -np.inf)
+                    norm, to = (q * q).sum(1)[:, None], distances(q)[:, annuli["annulus"] // RINGS]
+                    gap = np.maximum(0, np.maximum(annuli["near"].to_numpy() - to, to - annuli["far"].to_numpy()))
+                    highest = (norm + annuli["norm"].to_numpy() - gap**2) / 2 + 1e-6 * (1 + norm + annuli["norm"].to_numpy())
+                    place = np.argsort(np.argsort(-highest, 1, kind="stable"), 1)
+                    wanted = (highest >= frame["floor"].to_numpy()[:, None]) & ((place < FIRST) == first)
+                    for n, annulus in enumerate(annuli["annulus"].tolist()):
+                        if wanted[:, n].any():
+                            for part in range(slices[annulus]):
+                                yield frame[wanted[:, n]].assign(annulus=annulus, slice=part)
+
+        return routed
+
+    sliced = F.pmod(F.xxhash64("id"), F.element_at(F.create_map(*(F.lit(x) for pair in slices.items() for x in pair)), F.col("annulus"))).cast("int").alias("slice")
+    dealt = index.select("id", "v", "pivot", "distance", "annulus", sliced, F.explode(F.expr(f"sequence(0L, {groups - 1}L)")).alias("part"))
+
+    def found(asks: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        parts = [pd.DataFrame({"query_id": [], key: [], "score": []}, dtype="int64")]
+        rows = rows.sort_values(["pivot", "distance", "id"])
+        for a in range(0, len(asks) if len(rows) else 0, QUERY_BLOCK):
+            some = asks.iloc[a : a + QUERY_BLOCK]
+            ids, floor = some["id"].to_numpy(), some["floor"].to_numpy()
+            best_ids, best = search_annuli((ids, _matrix(some["v"])), pivots, floor, rows, k)
+            row, column = np.nonzero((best > NONE) & (best >= floor[:, None]))
+            parts.append(pd.DataFrame({"query_id": ids[row], key: best_ids[row, column], "score": best[row, column]}))
+        return pd.concat(parts)
+
+    def search(queries: DataFrame, first: bool) -> DataFrame:
+        sent = queries.mapInPandas(route(first), "id long, v array<double>, floor double, annulus int, slice int").withColumn("part", F.pmod(F.xxhash64("id"), F.lit(groups)))
+        return sent.groupBy("annulus", "slice", "part").cogroup(dealt.groupBy("annulus", "slice", "part")).applyInPandas(found, out)
+
+    def best(results: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), key)
+        return results.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    begun = stored(best(search(asked, True)).drop("rank"), "found")
+    reached = begun.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") >= k, F.min("score").cast("double")).alias("floor"))
+    rest = search(asked.join(reached, "id", "left").select("id", "v", F.coalesce("floor", F.lit(float("-inf"))).alias("floor")), False)
+    return best(begun.unionByName(rest)).select("query_id", "rank", key, "score")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
