@@ -51,7 +51,10 @@ def words(text: str, fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
             letters = np.flatnonzero(inside)
             offsets = np.searchsorted(letters, begins)
             place = letters - np.repeat(begins, np.diff(offsets, append=len(letters)))
-            turns = _PLACE[place] if place.max() < len(_PLACE) else _PLACE[place & 4095] + (place >> 12).astype(np.uint64)
+            turns = _PLACE[place & 4095]
+            if place.max() > 4095:
+                # Each further stretch of a very long word has factors of its own.
+                turns = np.where(place > 4095, mix(turns + (place >> 12).astype(np.uint64)) | np.uint64(1), turns)
             values = _BYTE[raw[letters]] * turns
             hashes.append(mix(np.add.reduceat(values, offsets)))
             lines.append(seen + np.searchsorted(np.flatnonzero(raw == 10), begins))
