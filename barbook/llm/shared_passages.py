@@ -27,15 +27,17 @@ from barbook.llm.common import read_table
 
 #: Text bytes of a part, and of the windows that one block of the sketch stands for.
 PART_BYTES = 16 << 20
-#: Rows of the sketch, and cells (as a power of two) in one block of a row: about six for each window.
-ROWS, CELL_BITS = 2, 24
+#: Cells (as a power of two) in one block of each of the sketch's two rows: about six for each window.
+CELL_BITS = 24
+#: Steps that parts get answers for.
+SKETCHED, GROUPED = 0, 1
 
 _draw = np.random.default_rng(31)
 _TURN = _draw.integers(1, 2**63, (2, 64), np.uint64) | np.uint64(1)
 _NO_KEY = np.iinfo(np.int64).max
 
 REPLY = pa.schema([("part", pa.int32()), ("step", pa.int32()), ("block", pa.int32()), ("bits", pa.binary())])
-SKETCH = pa.schema([("block", pa.int32()), ("part", pa.int32()), ("cells", pa.binary())])
+SKETCH = pa.schema([("block", pa.int32()), ("part", pa.int32()), ("cells", pa.binary()), ("others", pa.binary())])
 EXACT = pa.schema([("block", pa.int32()), ("part", pa.int32()), ("hash", pa.binary()), ("more", pa.binary()), ("low", pa.binary())])
 
 
@@ -62,7 +64,7 @@ def _unpack_sorted(data: bytes, kind: type) -> np.ndarray:
 
 
 class _Part:
-    """The windows of one part: distinct hashes in order, each with the lowest key that holds it here."""
+    """The windows of one part: their order by hash, which of them are new in that order, and the distinct hashes."""
 
     def __init__(self, table: pa.Table, words: int):
         keys = table["key"].to_numpy(zero_copy_only=False) if not table["key"].null_count else np.array([_NO_KEY if k is None else k for k in table["key"].to_pylist()], np.int64)
@@ -77,16 +79,23 @@ class _Part:
         self.at = np.flatnonzero(np.arange(count) + words <= self.ends[doc]) if count else np.zeros(0, np.int64)
         self.doc = doc[self.at]
 
-        def rolled(turn: np.ndarray) -> np.ndarray:
-            total = np.full(count, words, np.uint64)
+        def rolled(turn: np.ndarray, some: np.ndarray) -> np.ndarray:
+            at = self.at[some]
+            total = np.full(len(at), words, np.uint64)
             for k in range(words):
-                total += joined[k : count + k] * turn[k]
-            return hashing.mix(total[self.at])
+                total += joined[at + k] * turn[k]
+            return hashing.mix(total)
 
-        self.hash, self.first, self.place = np.unique(rolled(_TURN[0]), return_index=True, return_inverse=True)
-        self.more = lambda: (rolled(_TURN[1])[self.first] >> np.uint64(32)).astype(np.uint32)
-        # Documents are in order of their keys, so a window's first one has the lowest.
-        self.low = self.keys[self.doc[self.first]]
+        hashes = rolled(_TURN[0], slice(None))
+        self.order = np.argsort(hashes)
+        hashes = hashes[self.order]
+        self.new = np.ones(len(hashes), bool)
+        self.new[1:] = hashes[1:] != hashes[:-1]
+        self.hash, self.rolled = hashes[self.new], rolled
+
+    def first(self) -> np.ndarray:
+        """Where each window stands first. Documents are in order of their keys, so that one has the lowest."""
+        return np.minimum.reduceat(self.order, np.flatnonzero(self.new)) if len(self.order) else self.order
 
 
 def _cut(values: np.ndarray, blocks: int) -> np.ndarray:
@@ -96,37 +105,38 @@ def _cut(values: np.ndarray, blocks: int) -> np.ndarray:
     return np.concatenate(([0], np.searchsorted(values, edges), [len(values)]))
 
 
-def _sketch_rows(part: _Part) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The order of the part's windows in each row of the sketch, and their hashes there."""
-    hashes = [part.hash if r == 0 else hashing.mix(part.hash + np.uint64(r)) for r in range(ROWS)]
-    orders = [np.argsort(h) for h in hashes]
-    return [(o, h[o]) for o, h in zip(orders, hashes)]
+def _cells(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's cell in the sketch's first row, and the last 16 bits of that in the second, which lies near it."""
+    first = (hashes << np.uint64(blocks.bit_length() - 1)) >> np.uint64(64 - CELL_BITS)
+    return first.astype(np.uint32), hashing.mix(hashes).astype(np.uint16)
 
 
-def _answers(replies: pa.Table, step: int, lengths: np.ndarray) -> np.ndarray:
-    """One bit for each window sent, put together from the answers of all blocks."""
+def _answers(replies: pa.Table, step: int, hashes: np.ndarray, blocks: int) -> np.ndarray:
+    """What was answered for each window sent, put together from all blocks."""
     known = {b: bits for s, b, bits in zip(*(replies[c].to_pylist() for c in ("step", "block", "bits"))) if s == step}
-    bits = [np.unpackbits(np.frombuffer(known[b], np.uint8), count=n) for b, n in enumerate(lengths) if n]
+    bits = [np.unpackbits(np.frombuffer(known[b], np.uint8), count=n) for b, n in enumerate(np.diff(_cut(hashes, blocks))) if n]
     return np.concatenate([*bits, np.zeros(0, np.uint8)]).astype(bool)
 
 
-def _repeated(part: _Part, replies: pa.Table, blocks: int) -> np.ndarray:
-    """Whether each window is estimated to be in more parts than this one."""
-    found = np.ones(len(part.hash), bool)
-    for r, (order, values) in enumerate(_sketch_rows(part)):
-        found[order] &= _answers(replies, r, np.diff(_cut(values, blocks)))
-    return found
-
-
 def _merge_sketches(table: pa.Table) -> list[bytes]:
-    """Adds up one block of the parts' sketches; counts beyond two don't matter, so two bitmaps hold them."""
-    seen, again = np.zeros(1 << CELL_BITS, bool), np.zeros(1 << CELL_BITS, bool)
-    cells = table["cells"].to_pylist()
-    for data in cells:
-        c = np.unique(_unpack_sorted(data, np.uint32))
-        again[c] |= seen[c]
-        seen[c] = True
-    return [np.packbits(again[_unpack_sorted(data, np.uint32)]).tobytes() for data in cells]
+    """For every part, whether each of its windows is estimated in another part too.
+
+    Counts of parts beyond one don't matter, so two bitmaps hold a row's cells.
+    """
+    rows = []
+    for cells, others in zip(table["cells"].to_pylist(), table["others"].to_pylist()):
+        first = _unpack_sorted(cells, np.uint32)
+        rows.append((first, first >> np.uint32(16) << np.uint32(16) | _unpack(others, np.uint16)))
+    estimate = [np.ones(len(first), bool) for first, _ in rows]
+    for r in range(2):
+        seen, again = np.zeros(1 << CELL_BITS, bool), np.zeros(1 << CELL_BITS, bool)
+        for row in rows:
+            before = row[r][seen[row[r]]]
+            again[before] = True
+            seen[row[r]] = True
+        for found, row in zip(estimate, rows):
+            found &= again[row[r]]
+    return [np.packbits(found).tobytes() for found in estimate]
 
 
 def _merge_windows(table: pa.Table) -> list[bytes]:
@@ -158,39 +168,38 @@ def remove_shared_passages(docs: DataFrame, words: int = 13, key: str = "doc_id"
     blocks = 1 << (parts - 1).bit_length()
     dealt = rows.withColumn("part", F.pmod(F.xxhash64("key", "text"), F.lit(parts)).cast("int"))
 
+    def sent(schema: pa.Schema, own: int, hashes: np.ndarray, *columns: tuple) -> pa.Table:
+        """A row for each block with the packed values of its windows."""
+        edges = _cut(hashes, blocks)
+        out = [(b, own, *(pack(values[i:j]) for pack, values in columns)) for b, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * len(schema), schema.types)], schema=schema)
+
     def sketch(table: pa.Table) -> pa.Table:
-        own, part = table["part"][0].as_py(), _Part(table, words)
-        out = []
-        for r, (_, values) in enumerate(_sketch_rows(part)):
-            bits = blocks.bit_length() - 1
-            cells = ((values << np.uint64(bits)) >> np.uint64(64 - CELL_BITS)).astype(np.uint32)
-            edges = _cut(values, blocks)
-            out += [(r * blocks + b, own, _pack_sorted(cells[i:j])) for b, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
-        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 3, SKETCH.types)], schema=SKETCH)
-
-    def replies(merge, offset: int):
+        hashes = _Part(table, words).hash
+        cells, others = _cells(hashes, blocks)
+        return sent(SKETCH, table["part"][0].as_py(), hashes, (_pack_sorted, cells), (_pack, others))
+
+    def answers(merge, step: int):
         def answered(table: pa.Table) -> pa.Table:
-            row, block = divmod(table["block"][0].as_py(), blocks)
-            n = len(table)
-            return pa.Table.from_arrays([table["part"].combine_chunks(), pa.array([offset + row] * n, pa.int32()), pa.array([block] * n, pa.int32()), pa.array(merge(table), pa.binary())], schema=REPLY)
+            columns = [table["part"].combine_chunks(), pa.array([step] * len(table), pa.int32()), table["block"].combine_chunks(), pa.array(merge(table), pa.binary())]
+            return pa.Table.from_arrays(columns, schema=REPLY)
 
         return answered
 
     def exact(table: pa.Table, told: pa.Table) -> pa.Table:
-        own, part = table["part"][0].as_py(), _Part(table, words)
-        again = _repeated(part, told, blocks)
-        hashes, more, low = part.hash[again], part.more()[again], part.low[again]
-        edges = _cut(hashes, blocks)
-        out = [(b, own, _pack_sorted(hashes[i:j]), _pack(more[i:j]), _pack(low[i:j])) for b, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
-        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 5, EXACT.types)], schema=EXACT)
+        part = _Part(table, words)
+        again = _answers(told, SKETCHED, part.hash, blocks)
+        first = part.first()[again]
+        more = (part.rolled(_TURN[1], first) >> np.uint64(32)).astype(np.uint32)
+        return sent(EXACT, table["part"][0].as_py(), part.hash[again], (_pack_sorted, part.hash[again]), (_pack, more), (_pack, part.keys[part.doc[first]]))
 
     def clean(table: pa.Table, told: pa.Table) -> pa.Table:
         part = _Part(table, words)
-        again = _repeated(part, told, blocks)
-        earlier = np.zeros(len(part.hash), bool)
-        earlier[again] = _answers(told, ROWS, np.diff(_cut(part.hash[again], blocks)))
-        gone = part.at[earlier[part.place] | (part.low[part.place] < part.keys[part.doc])]
-        cover = np.zeros((part.ends[-1] if len(part.ends) else 0) + 1, np.int64)
+        earlier = _answers(told, SKETCHED, part.hash, blocks)
+        earlier[earlier] = _answers(told, GROUPED, part.hash[earlier], blocks)
+        place, low = np.cumsum(part.new) - 1, part.keys[part.doc[part.first()]]
+        gone = part.at[part.order[earlier[place] | (low[place] < part.keys[part.doc[part.order]])]]
+        cover = np.zeros((part.ends[-1] if len(part.ends) else 0) + 1, np.int32)
         cover[gone] += 1
         cover[gone + words] -= 1
         kept = np.cumsum(cover)[:-1] == 0
@@ -204,8 +213,8 @@ def remove_shared_passages(docs: DataFrame, words: int = 13, key: str = "doc_id"
 
     # Every step groups the same documents by part, so Spark deals the texts once.
     by_part = lambda: dealt.groupBy("part")
-    sketched = by_part().applyInArrow(sketch, _ddl(SKETCH)).groupBy("block").applyInArrow(replies(_merge_sketches, 0), _ddl(REPLY))
-    grouped = by_part().cogroup(sketched.groupBy("part")).applyInArrow(exact, _ddl(EXACT)).groupBy("block").applyInArrow(replies(_merge_windows, ROWS), _ddl(REPLY))
+    sketched = by_part().applyInArrow(sketch, _ddl(SKETCH)).groupBy("block").applyInArrow(answers(_merge_sketches, SKETCHED), _ddl(REPLY))
+    grouped = by_part().cogroup(sketched.groupBy("part")).applyInArrow(exact, _ddl(EXACT)).groupBy("block").applyInArrow(answers(_merge_windows, GROUPED), _ddl(REPLY))
     told = by_part().cogroup(sketched.unionByName(grouped).groupBy("part")).applyInArrow(clean, "key long, n_words long, n_removed long, kept_text string")
     return told.withColumnRenamed("key", key)
 
