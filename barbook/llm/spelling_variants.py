@@ -1,6 +1,6 @@
 """Groups spelling variants: words that differ by one letter from a much more frequent one.
 
-Distinct words are dealt to blocks by length and by how many letters of two groups they
+Distinct words are dealt to blocks by length and by how many letters of a few groups they
 hold. One inserted, deleted or replaced letter moves a word to the same or an adjacent
 block, so only those are compared. There, the matrix product of the words' letter counts
 gives all squared distances at once. One edit changes them by at most two; the few pairs
@@ -29,10 +29,17 @@ LETTERS = "A-Za-zÀ-ÿ"
 COUNTED = 500_000
 #: Characters of the words that are compared at once.
 BLOCK_CHARS = 20_000
-#: Letters whose number refines the blocks.
-GROUPS = ("aeio", "nrstl")
-#: Steps in length and both groups' numbers from a word to one that is as long or longer by one, each pair once.
-STEPS = [(0, 0, 0), (0, 0, 1), (0, 1, 0), (0, 1, -1), (1, 0, 0), (1, 0, 1), (1, 1, 0)]
+#: Letters whose numbers refine the blocks.
+GROUPS = ("aeu", "iodn", "rstl")
+#: Pairs of blocks that one task compares.
+PAIRS_IN_TASK = 200
+
+
+def block_steps() -> list[tuple[int, ...]]:
+    """Steps in length and each group's number from a word to those one edit away, as long or longer by one. Each pair of blocks is met once."""
+    letter = [tuple(int(g == c) for g in range(len(GROUPS))) for c in range(len(GROUPS) + 1)]
+    replaced = [(0, *(x - y for x, y in zip(a, b))) for n, a in enumerate(letter) for b in letter[n + 1 :]]
+    return [(0,) * (1 + len(GROUPS)), *replaced, *((1, *a) for a in letter)]
 
 
 def word_counts(docs: DataFrame, text: str, least_chars: int, letters: str = LETTERS) -> DataFrame:
@@ -86,15 +93,17 @@ def near_pairs(counts: DataFrame) -> DataFrame:
     """(a, b) of all distinct words in ``counts`` that are one edit apart, each pair once."""
     amount = lambda letters: F.length("word") - F.length(F.translate("word", letters, ""))
     placed = counts.select("word", F.length("word").alias("length"), *(amount(g).alias(f"group_{k}") for k, g in enumerate(GROUPS)))
-    block = ["length", "group_0", "group_1"]
+    block = ["length", *(f"group_{k}" for k in range(len(GROUPS)))]
     pieces = placed.groupBy(*block).agg(F.ceil(F.count("*") * F.col("length") / BLOCK_CHARS).alias("pieces"))
     packed = stored(placed.join(pieces, block).groupBy(*block, F.pmod(F.xxhash64("word"), "pieces").alias("piece")).agg(F.collect_list("word").alias("words")), "word-blocks")
 
-    steps = F.explode(F.array(*(F.struct(*(F.lit(s).alias(c) for s, c in zip(step, block))) for step in STEPS)))
-    moved = packed.withColumn("step", steps)
-    own = (F.col("step.length") == 0) & (F.col("step.group_0") == 0) & (F.col("step.group_1") == 0)
-    left = moved.select(F.col("words").alias("first"), F.col("piece").alias("from_piece"), own.alias("own"), *((F.col(c) + F.col("step")[c]).alias(c) for c in block))
-    met = left.join(packed, block).where("NOT own OR from_piece <= piece").select("first", F.col("words").alias("second"), F.expr("own AND from_piece = piece").alias("same"))
+    steps = block_steps()
+    tasks = -(-packed.count() * len(steps) // PAIRS_IN_TASK) or 1
+    step = F.explode(F.array(*(F.struct(*(F.lit(x).alias(c) for x, c in zip(s, block)), F.lit(not any(s)).alias("own")) for s in steps)))
+    left = packed.withColumn("step", step).select(F.col("words").alias("first"), F.col("piece").alias("from_piece"), "step.own", *((F.col(c) + F.col("step")[c]).alias(c) for c in block))
+    # Comparing takes far longer than reading, so tasks are dealt by the number of pairs and not by their size.
+    met = left.repartition(tasks, *block).join(packed.repartition(tasks, *block), block).where("NOT own OR from_piece <= piece")
+    met = met.select("first", F.col("words").alias("second"), F.expr("own AND from_piece = piece").alias("same"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
