@@ -22,14 +22,9 @@ ROUNDS_AT_ONCE, ROUNDS = 4, 40
 
 
 def estimated_tokens(text: Column) -> Column:
-    """About the tokens of a byte-level vocabulary, and one for the text's end.
-
-    A token has two characters in the mean, words have fewer tokens than their white
-    space suggests, and characters beyond ASCII break words up.
-    """
-    length, bytes_ = F.length(text), F.octet_length(text)
-    spaces = length - F.length(F.translate(text, " \n", ""))
-    return F.coalesce(F.greatest(F.ceil(length / 2 - 0.75 * spaces + (bytes_ - length)), F.lit(0)), F.lit(0)) + 1
+    """About the tokens of a byte-level vocabulary, three for eight characters and one for each byte beyond ASCII, and one for the text's end."""
+    length = F.length(text)
+    return F.coalesce(F.ceil(length * 3 / 8 + F.octet_length(text) - length), F.lit(0)) + 1
 
 
 def content_topic(text: Column) -> Column:
