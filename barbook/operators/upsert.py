@@ -1,23 +1,28 @@
 """A stored daily report kept current by merging delivered objects as they arrive.
 
-Two tables, both partitioned by the bars' own ``Date``:
+Three tables:
 
 - ``state``: the mergeable roll-up state per (ISIN, Date, source_key), i.e. each
   delivered part's contribution to each instrument-day. Keeping partial states
   instead of bars makes the table a fraction of the bars' size while every day
-  can still be recomputed exactly.
+  can still be recomputed exactly. Every merge writes a folder of its own.
+- ``versions``: after each merge, one small file that names the merges whose states
+  count for each Date. Only the newest is read, and what a stopped merge left behind
+  is in none.
 - ``days``: one row per (ISIN, Date) with the report columns and ``in_report``.
   For every Date a batch touches, the whole day is recomputed from all its
   partial states and its partition replaced by a dynamic partition overwrite,
   so a day that stops qualifying leaves the report, late bars change earlier
   days, and untouched days are never rewritten.
 
-State rows carry the id of the attempt that wrote them. An attempt counts only once
-its single row stands in ``commits``, written last as one file: what a stopped merge
-left behind is never read. A merge with a batch id is skipped if that batch was
-committed, and an object may arrive in several such batches. Without a batch id, objects
-are taken whole, and those that were merged before are skipped. The touched days are
-recomputed either way, so running a stopped merge again repairs the report.
+Once the states of a Date lie in ``MERGES_APART`` folders, the next merge writes them
+together into its own. So a merge reads a bounded number of folders for each Date,
+however many came before it.
+
+A batch with an id is taken once, and an object may arrive in several such batches.
+Without an id, objects are taken whole, and what was merged before is skipped. The
+touched days are recomputed either way, so running a stopped merge again repairs the
+report. One merge runs at a time.
 """
 
 from __future__ import annotations
@@ -40,13 +45,8 @@ from barbook.operators.report import (
 from barbook.sources.bars import normalised_bars
 
 STATE_KEYS = ["ISIN", "Date", "source_key"]
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+#: Folders that the states of one Date may lie in before a merge joins them.
+MERGES_APART = 16
 
 
 def qualifies(days: DataFrame) -> F.Column:
@@ -62,9 +62,9 @@ STATE_SCHEMA = (
     "ISIN string, source_key string, Time string, "
     "open_key struct<t: string, p: double>, close_key struct<t: string, p: double>, "
     "minimum_price_eur double, maximum_price_eur double, volume_sum bigint, "
-    "StartPrice_eur double, EndPrice_eur double, attempt string, Date string"
+    "StartPrice_eur double, EndPrice_eur double, batch_id string, attempt string, Date string"
 )
-COMMIT_SCHEMA = "attempt string, batch_id string"
+VERSION_SCHEMA = "Date string, attempt string"
 DAYS_SCHEMA = (
     "datetime timestamp_ntz, ISIN string, opening_price_eur double, closing_price_eur double, "
     "minimum_price_eur double, maximum_price_eur double, daily_traded_volume bigint, "
@@ -81,33 +81,55 @@ class StoredReport:
         self.rate = rate
         self.state_path = f"{path.rstrip('/')}/state"
         self.days_path = f"{path.rstrip('/')}/days"
-        self.commits_path = f"{path.rstrip('/')}/commits"
-
-    def _read(self, path: str, schema: str, dates: list[str]) -> DataFrame:
-        # Explicit schemas skip footer inference; the literal date filter prunes
-        # partitions when the plan is made.
-        return self.spark.read.schema(schema).parquet(path).where(F.col("Date").isin(dates))
-
-    def _commits(self) -> DataFrame:
-        if not _path_exists(self.spark, self.commits_path):
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-
-    def _state(self, dates: list[str]) -> DataFrame:
-        """Committed partial states of the given days."""
-        state = self._read(self.state_path, STATE_SCHEMA, dates)
-        return state.join(self._commits().select("attempt"), "attempt", "left_semi")
-
-    def _add_state(self, normal: DataFrame, dates: list[str], batch_id: str | None) -> None:
-        """Write the batch's partial states, then commit them."""
+        self.versions_path = f"{path.rstrip('/')}/versions"
+
+    def _versions(self) -> list[str]:
+        """Names of the complete versions, oldest first."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.versions_path)
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return []
+        # A version is one file, which appears in its folder only when it is whole.
+        found = files.globStatus(folder.suffix("/*/part-*"))
+        return sorted(f.getPath().getParent().getName() for f in found)
+
+    def _current(self) -> tuple[int, dict[str, list[str]]]:
+        """The newest version's number, and the merges that count for each Date."""
+        names, live = self._versions(), {}
+        if not names:
+            return 0, live
+        # Dates are bounded by the calendar, and merges of each by MERGES_APART.
+        for date, attempt in self.spark.read.schema(VERSION_SCHEMA).parquet(f"{self.versions_path}/{names[-1]}").collect():
+            live.setdefault(date, []).append(attempt)
+        return int(names[-1].split("-")[0]), live
+
+    def _state(self, live: dict[str, list[str]]) -> DataFrame:
+        """The partial states that count for the given Dates."""
+        folders = sorted({f"{self.state_path}/attempt={a}" for attempts in live.values() for a in attempts})
+        if not folders:
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        # Both are folder names, so other folders aren't read.
+        counts = F.concat_ws("/", "attempt", "Date").isin([f"{a}/{date}" for date, attempts in live.items() for a in attempts])
+        return self.spark.read.schema(STATE_SCHEMA).option("basePath", self.state_path).parquet(*folders).where(counts)
+
+    def _add_state(self, normal: DataFrame, batch_id: str | None, known: dict[str, list[str]]) -> str:
+        """Write the batch's partial states, with those of Dates that lie in many folders."""
         attempt = uuid.uuid4().hex
-        if batch_id is None and _path_exists(self.spark, self.state_path):
-            known = self._state(dates).select(F.col("source_key").alias("_object")).distinct()
-            normal = normal.join(known, F.col("source_key").eqNullSafe(F.col("_object")), "left_anti")
-        partial = rollup.fast_rollup_state(normal, STATE_KEYS).withColumn("attempt", F.lit(attempt))
-        partial.repartition("Date", "ISIN").write.mode("append").partitionBy("Date").parquet(self.state_path)
-        commit = self.spark.createDataFrame([(attempt, batch_id)], COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+        if batch_id is None and any(known.values()):
+            merged = self._state(known).select("Date", "source_key").distinct()
+            same = [normal[c].eqNullSafe(merged[c]) for c in ("Date", "source_key")]
+            normal = normal.join(merged, same, "left_anti")
+        state = rollup.fast_rollup_state(normal, STATE_KEYS).withColumn("batch_id", F.lit(batch_id).cast("string"))
+        crowded = {d: attempts for d, attempts in known.items() if len(attempts) >= MERGES_APART}
+        if crowded:
+            state = state.unionByName(self._state(crowded).drop("attempt"))
+        state.repartition("Date", "ISIN").write.partitionBy("Date").parquet(f"{self.state_path}/attempt={attempt}")
+        return attempt
+
+    def _publish(self, number: int, live: dict[str, list[str]]) -> None:
+        """Make ``live`` the newest version."""
+        rows = self.spark.createDataFrame([(d, a) for d, attempts in live.items() for a in attempts], VERSION_SCHEMA)
+        rows.coalesce(1).write.parquet(f"{self.versions_path}/{number:09d}-{uuid.uuid4().hex[:8]}")
 
     def merge(self, bars: DataFrame, batch_id: str | None = None) -> None:
         """Merge a batch of delivered bars (with ``source_key``) into the report.
@@ -119,9 +141,13 @@ class StoredReport:
         dates = [r[0] for r in normal.select("Date").distinct().collect()]
         if not dates:
             return
-        if batch_id is None or not self._commits().where(F.col("batch_id") == batch_id).take(1):
-            self._add_state(normal, dates, batch_id)
-        state = self._state(dates).drop("source_key", "attempt")
+        number, live = self._current()
+        known = {d: live.get(d, []) for d in dates}
+        if batch_id is None or not self._state(known).where(F.col("batch_id") == batch_id).take(1):
+            attempt = self._add_state(normal, batch_id, known)
+            known = {d: [*(a if len(a) < MERGES_APART else []), attempt] for d, a in known.items()}
+            self._publish(number + 1, live | known)
+        state = self._state(known).drop("source_key", "batch_id", "attempt")
         days = with_datetime(rollup.finish_rollup(rollup.merge_rollup_state(state)))
         days = add_report_measures(days, self.rate)
         (
@@ -141,8 +167,7 @@ class StoredReport:
 
     def merged_objects(self) -> DataFrame:
         """Keys of the objects merged so far."""
-        state = self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
-        return state.join(self._commits().select("attempt"), "attempt", "left_semi").select("source_key").distinct()
+        return self._state(self._current()[1]).select("source_key").distinct()
 
 
 def folders_in_order(bars: DataFrame) -> list[str]:

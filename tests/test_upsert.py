@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+from unittest.mock import Mock
 
+import pytest
 from pyspark.sql import functions as F
 
+from barbook.operators import upsert
 from barbook.operators.report import daily_report
 from barbook.operators.upsert import StoredReport
 from barbook.plans.report import DAILY_REPORT_SQL
 from barbook.plans.upsert import merge_folders
-from barbook.sources.bars import normalised_bars
 from barbook.sources.csv_objects import BAR_SCHEMA
 from tests.oracle import assert_same, rows_of_spark
 
@@ -34,15 +36,15 @@ def test_merging_again_changes_nothing_and_late_bars_update(spark, sf0001, tmp_p
     assert before == rows_of_spark(daily_report(bars))
 
 
-def test_an_object_in_two_parts_and_a_stopped_merge_lose_nothing(spark, sf0001, tmp_path):
+def test_an_object_in_two_parts_and_a_stopped_merge_lose_nothing(spark, sf0001, tmp_path, monkeypatch):
     bars = spark.read.parquet(os.path.join(sf0001, "price_bars.parquet")).where("source_key < '2022-10-06'")
     first = F.pmod(F.hash("ISIN", "Time"), F.lit(2)) == 0
     stored = StoredReport(spark, str(tmp_path / "stored"))
     stored.merge(bars.where(F.coalesce(first, F.lit(True))), "a")
-    # A merge that stops before its commit leaves states that must not count.
-    kept, stored.commits_path = stored.commits_path, str(tmp_path / "never-read")
-    stored._add_state(normalised_bars(bars, extra=("source_key",)), ["2022-10-04"], "stopped")
-    stored.commits_path = kept
+    # A merge that stops before its version is written leaves states that must not count.
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(stored, "_publish", Mock(side_effect=InterruptedError))
+        stored.merge(bars, "stopped")
     rest = bars.where(~F.coalesce(first, F.lit(True)))
     stored.merge(rest, "b")
     stored.merge(rest, "b")
@@ -59,3 +61,18 @@ def test_a_whole_object_after_its_parts_counts_once(spark, tmp_path):
     for _ in range(2):
         stored.merge(bars)
         assert [r["daily_traded_volume"] for r in stored.report().collect()] == [30]
+
+
+def test_states_are_joined_and_still_tell_what_was_merged(spark, tmp_path, monkeypatch):
+    # Made-up objects of one bar each, a third of them late for the day before.
+    monkeypatch.setattr(upsert, "MERGES_APART", 3)
+    rows = [("A", "AA", f"2022-12-0{2 - (n % 3 == 0)}", f"09:0{n}", 1.0, 2.0, 1.0, 2.0, 10, f"2022-12-02/{n}.csv") for n in range(9)]
+    bars, stored = spark.createDataFrame(rows, BAR_SCHEMA), StoredReport(spark, str(tmp_path / "stored"))
+    for n in range(9):
+        stored.merge(bars.where(F.col("source_key") == f"2022-12-02/{n}.csv"), str(n) if n % 2 else None)
+    live = stored._current()[1]
+    assert max(map(len, live.values())) <= 3 and sum(map(len, live.values())) < 9
+    assert stored.merged_objects().count() == 9
+    for batch in (None, "1"):
+        stored.merge(bars.where("source_key = '2022-12-02/1.csv'"), batch)
+        assert rows_of_spark(stored.report()) == rows_of_spark(daily_report(bars))
