@@ -1,13 +1,14 @@
-"""Price series jobs: as-of prices, minute grids, distributions, similar instruments, regimes
-and trading activity."""
+"""Price series jobs: as-of prices, minute grids, distributions, similar instruments, regimes,
+reversals and trading activity."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barbook.operators import activity, distributions, prices, regimes, similarity
-from barbook.plans.report import NORMALISED_BARS_SQL
+from barbook.operators import activity, distributions, patterns, prices, regimes, similarity
+from barbook.operators.report import daily_report
+from barbook.plans.report import NORMALISED_BARS_SQL, ROLLUP_CTE_SQL
 from barbook.session import run_dir
 from barbook.sources.bars import read_price_bars
 
@@ -39,6 +40,11 @@ def price_regimes(spark: SparkSession, folder: str) -> DataFrame:
     return regimes.price_regimes(read_price_bars(spark, folder))
 
 
+def price_reversals(spark: SparkSession, folder: str) -> DataFrame:
+    """Turns of each instrument's closing price after at least three days in one direction, on growing volume."""
+    return patterns.price_reversals(daily_report(read_price_bars(spark, folder)))
+
+
 def trading_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Each instrument-day's stretches of trading and the pauses of more than half an hour between them."""
     return activity.trading_stretches(read_price_bars(spark, folder))
@@ -122,3 +128,20 @@ SELECT period, len(now) AS n_active, CASE WHEN before IS NOT NULL THEN len(list_
        CASE WHEN before IS NOT NULL THEN len(now) - len(list_intersect(now, before)) END AS n_joined,
        len(before) - len(list_intersect(now, before)) AS n_left
 FROM sets"""
+
+PRICE_REVERSALS_SQL = f"""{ROLLUP_CTE_SQL.rstrip()},
+moves AS (
+  SELECT ISIN, datetime, closing_price_eur AS price, daily_traded_volume > lag(daily_traded_volume) OVER days AS grown,
+         sign(closing_price_eur - lag(closing_price_eur) OVER days) AS way, row_number() OVER days AS day
+  FROM report WINDOW days AS (PARTITION BY ISIN ORDER BY datetime)
+),
+runs AS (SELECT *, day - row_number() OVER (PARTITION BY ISIN, way ORDER BY day) AS run FROM moves),
+lengths AS (SELECT *, row_number() OVER (PARTITION BY ISIN, way, run ORDER BY day) AS so_far FROM runs),
+turns AS (
+  SELECT *, lag(way) OVER days AS way_before, lag(so_far) OVER days AS n_before
+  FROM lengths WINDOW days AS (PARTITION BY ISIN ORDER BY day)
+)
+SELECT t.ISIN, CASE WHEN t.way > 0 THEN 'upturn' ELSE 'downturn' END AS pattern, CAST(f.datetime AS DATE) AS first_date,
+       CAST(t.datetime AS DATE) AS last_date, t.n_before + 1 AS n_days, t.price / f.price - 1 AS change
+FROM turns t JOIN moves f ON f.ISIN = t.ISIN AND f.day = t.day - t.n_before
+WHERE t.grown AND t.way <> 0 AND t.way_before = -t.way AND t.n_before >= 3"""

@@ -1,6 +1,5 @@
-"""Structured Streaming versions of the ingest and the daily report.
+"""Structured Streaming jobs: the ingest, the daily report, price alerts and delivery matching.
 
-Both read delivery files as they land in a folder, process each micro-batch
-with ``foreachBatch`` and write idempotently, so a restart from the
-checkpoint replays at most the last uncommitted batch without loss or
-doubling."""
+All read files as they land in a folder and write each micro-batch idempotently,
+so a restart from the checkpoint replays at most the last uncommitted batch
+without loss or doubling."""

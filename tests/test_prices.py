@@ -6,13 +6,14 @@ import bisect
 import datetime as dt
 import math
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barbook.operators import distributions, prices, regimes, similarity
+from barbook.operators import distributions, patterns, prices, regimes, similarity
 from barbook.plans import prices as jobs
 from barbook.plans import report
 from barbook.sources.bars import BAR_TYPES
@@ -25,7 +26,7 @@ def bar(isin, date, time, end, volume=1):
     return (isin, "ABC", date, time, end, end, end, end, volume)
 
 
-@pytest.mark.parametrize("job, sql", [(jobs.price_asof, jobs.PRICE_ASOF_SQL), (jobs.minute_grid, jobs.MINUTE_GRID_SQL), (jobs.trading_gaps, jobs.TRADING_GAPS_SQL), (jobs.active_instruments, jobs.ACTIVE_INSTRUMENTS_SQL), (report.report_day_rates, report.REPORT_DAY_RATES_SQL)])
+@pytest.mark.parametrize("job, sql", [(jobs.price_asof, jobs.PRICE_ASOF_SQL), (jobs.minute_grid, jobs.MINUTE_GRID_SQL), (jobs.trading_gaps, jobs.TRADING_GAPS_SQL), (jobs.active_instruments, jobs.ACTIVE_INSTRUMENTS_SQL), (jobs.price_reversals, jobs.PRICE_REVERSALS_SQL), (report.report_day_rates, report.REPORT_DAY_RATES_SQL)])
 @pytest.mark.parametrize("size", ["sf0001", "odd"])
 def test_equals_sql(spark, request, job, sql, size):
     folder = request.getfixturevalue(size)
@@ -137,3 +138,15 @@ def test_constant_returns_have_no_correlation():
     a = np.array([[0.1, 0.1, 0.1, np.nan], [0.1, 0.2, 0.3, 0.4]])
     found, n = similarity.correlations(a, np.array([[1.0, 2.0, 4.0, 9.0]]), 3)
     assert math.isnan(found[0, 0]) and found[1, 0] == pytest.approx(np.corrcoef(a[1], [1, 2, 4, 9])[0, 1]) and n.tolist() == [[3], [4]]
+
+
+def test_patterns_match_as_regular_expressions_do(spark):
+    draw = random.Random(4)
+    series = {key: "".join(draw.choice("ab-") for _ in range(draw.randrange(40))) for key in "ABCDEFGH"} | {"X": "aaaa", "Y": "abab", "Z": "b"}
+    rows = [(key, n, None if code == "-" else code) for key, codes in series.items() for n, code in enumerate(codes)]
+    draw.shuffle(rows)
+    table = spark.createDataFrame([*rows, (None, 1, "a"), ("A", None, "a")], "k string, n long, code string")
+    wanted = {"run": "a{2,}", "pair": "ab", "gap": "a-+b|b$", "none": "x", "empty": "a*"}
+    found = patterns.find_patterns(table, "k", "n", F.col("code"), wanted).collect()
+    told = sorted((r["k"], r["pattern"], r["first"]["n"], r["last"]["n"], r["n_rows"]) for r in found)
+    assert told == sorted((k, name, m.start(), m.end() - 1, len(m[0])) for k, codes in series.items() for name, p in wanted.items() for m in re.finditer(p, codes) if m[0])
