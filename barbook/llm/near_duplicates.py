@@ -6,9 +6,11 @@
    folded into a bitmap by parity, are its odd sketch: the number of bits in which two
    sketches differ tells high similarities apart. The set's own parity bitmap follows it.
 3. In every bucket all members are compared with one hub, the member that shares the most
-   buckets. Then members that are still in another component than the hub are compared
-   with all the rest. So a bucket full of copies costs about one comparison a member, and
-   no link between two components is missed.
+   buckets. So a bucket full of copies costs about one comparison a member. Members that
+   are still in another component than the hub are then compared with all the rest, if the
+   bucket is small. In a large one, such as the texts made from one template, only those
+   meet that share one of their rarest shingles, as all pairs that are similar enough do.
+   No link between two components is missed.
 4. Sketches rule out pairs that are clearly too different; the others are confirmed on
    their full shingle sets, and the links' connected components are the result.
 """
@@ -35,6 +37,8 @@ SAMPLES = BANDS * ROWS
 BITS, SET_BITS = 512, 1024
 #: Turns in which all members of a bucket meet one hub, before the members still apart meet all others.
 HUB_TURNS = 1
+#: Members of a bucket that are compared pair by pair if they are still apart.
+FEW = 64
 #: Shingles hashed at once.
 AT_ONCE = 60_000
 
@@ -134,6 +138,49 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return pairs.join(of("b"), "b").join(of("a"), "a").where(similar("text_a", "text_b")).select("a", "b")
 
 
+def _shingles_of(texts: DataFrame, words: int) -> DataFrame:
+    """(node, shingle): the set of every text, a row for each shingle."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, text in zip(*(batch.column(c).to_pylist() for c in ("node", "text"))):
+                held = shingles(text, words).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(held), node)), pa.array(held)], ["node", "shingle"])
+
+    return texts.select("node", "text").mapInArrow(spread, "node long, shingle long")
+
+
+def _rare_pairs(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """(a, b) of members (node, root, n_shingles, sketch) with different roots that may be similar enough.
+
+    Shingles are ranked from rare to frequent. Two similar sets share one among the first of
+    both, since too few would be left otherwise: the smaller set needs to look at about a
+    seventh of its shingles, the larger at a quarter (for 75 percent). So what a template
+    gives to all of its texts is hardly ever looked at.
+    """
+    sizes = members.groupBy("root").agg(F.count("*").alias("weight"))
+    known = stored(_shingles_of(texts.join(members.select("node"), "node"), words), "shingles")
+    often = known.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    shared = known.join(often, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    n, alone = F.col("n_shingles"), F.col("n_shingles") - F.size("shared")
+    first = lambda part, whole: n - F.ceil(n * part / whole) + 1
+    looked_at = F.slice("shared", 1, F.greatest(first(percent, 100) - alone, F.lit(0)).cast("int"))
+    placed = members.join(sizes, "root").join(shared, "node").select("node", "root", "weight", "n_shingles", alone.alias("alone"), F.posexplode(looked_at).alias("place", "of"))
+    ranked = placed.select("node", "root", "weight", "n_shingles", "of.shingle", (F.col("alone") + F.col("place") < first(2 * percent, 100 + percent)).alias("early"))
+    ranked = stored(ranked, "rare-shingles")
+    # Members of the largest component that holds a shingle needn't meet each other.
+    main = ranked.groupBy("shingle").agg(F.max_by("root", F.struct("weight", "root")).alias("main"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("shingle", "main")
+    others = ranked.join(main, "shingle").where("root != main")
+    order = lambda side: F.struct(F.col(f"{side}.n_shingles"), F.col(f"{side}.node"))
+    met = lambda small, large: (
+        small.where("early").alias("s").join(large.alias("l"), "shingle").where(F.col("s.root") != F.col("l.root")).where(order("s") < order("l"))
+        .where(100 * F.col("s.n_shingles") >= percent * F.col("l.n_shingles")).select(F.col("s.node").alias("s"), F.col("l.node").alias("l"))
+    )
+    pairs = met(others, ranked).unionByName(met(ranked, others)).distinct()
+    of = lambda node: members.select(F.col("node").alias(node), F.struct("node", "n_shingles", "sketch").alias(f"of_{node}"))
+    return pairs.join(of("s"), "s").join(of("l"), "l").where(_alike("of_s", "of_l", percent)).select(F.greatest("s", "l").alias("a"), F.least("s", "l").alias("b"))
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
     """(key, n_shingles, component_id, kept) of each row of ``docs``.
 
@@ -158,20 +205,25 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     texts = stored(rows.select("set_id", "text").join(in_buckets, "set_id").dropDuplicates(["node"]).select("node", "text"), "texts")
 
     links = tested = roots = None
+    either = F.greatest("m.node", "o.node").alias("a"), F.least("m.node", "o.node").alias("b")
     for turn in range(HUB_TURNS + 1):
         placed = members.withColumn("root", F.col("node")) if roots is None else members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         rank = F.struct(F.col("votes") if turn == 0 else F.xxhash64(F.lit(turn), "bucket", "node"), "node")
         hubs = (
-            placed.groupBy("bucket").agg(F.max_by(F.struct("node", "root", "n_shingles", "sketch"), rank).alias("hub"), F.min("root").alias("first"), F.max("root").alias("last"))
-            .where("first != last").select("bucket", "hub.*")
+            placed.groupBy("bucket").agg(F.max_by(F.struct("node", "root", "n_shingles", "sketch"), rank).alias("hub"), F.min("root").alias("first"), F.max("root").alias("last"), F.count("*").alias("size"))
+            .where("first != last").select("bucket", "size", "hub.*")
         )
         if turn < HUB_TURNS:
             near = placed.alias("m").join(hubs.alias("o"), "bucket").where(F.col("m.root") != F.col("o.root")).where(_alike("m", "o", percent))
+            pairs = near.select(*either)
         else:
-            split = stored(placed.join(hubs.select("bucket", F.col("root").alias("hub_root")), "bucket"), "split")
+            split = stored(placed.join(hubs.select("bucket", "size", F.col("root").alias("hub_root")), "bucket"), "split")
+            few = split.where(F.col("size") <= FEW)
             once = (F.col("o.root") == F.col("o.hub_root")) | (F.col("m.node") < F.col("o.node"))
-            near = split.where("root != hub_root").alias("m").join(split.alias("o"), (F.col("m.bucket") == F.col("o.bucket")) & (F.col("m.root") != F.col("o.root")) & once & _alike("m", "o", percent))
-        pairs = near.select(F.greatest("m.node", "o.node").alias("a"), F.least("m.node", "o.node").alias("b")).distinct()
+            near = few.where("root != hub_root").alias("m").join(few.alias("o"), (F.col("m.bucket") == F.col("o.bucket")) & (F.col("m.root") != F.col("o.root")) & once & _alike("m", "o", percent))
+            many = stored(split.where(F.col("size") > FEW).select("node", "root", "n_shingles", "sketch").dropDuplicates(["node"]), "many")
+            pairs = near.select(*either).unionByName(_rare_pairs(many, texts, words, percent))
+        pairs = pairs.distinct()
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         found = stored(_confirmed(pairs, texts, words, percent), "confirmed")
         tested = pairs if tested is None else tested.unionByName(pairs)
