@@ -72,6 +72,8 @@ DUPLICATE_KEY_COLUMNS = [
     "TradedVolume",
     "NumberOfTrades",
 ]
+#: 64-bit words of the bitmap that marks repeated lines: 64 million bits.
+BITMAP_WORDS = 2**20
 
 
 def _fingerprint(df: DataFrame, keys: list[str]) -> F.Column:
@@ -94,14 +96,18 @@ def duplicate_bar_lines(bars: DataFrame, key_columns: list[str] | None = None) -
 
     Repeats are rare, so the rows are not shuffled whole: first only a 64-bit
     fingerprint per row is aggregated (with map-side combining) to find the
-    fingerprints seen twice, then only rows carrying such a fingerprint are
-    grouped exactly. The candidate set is joined without a broadcast hint;
-    adaptive execution broadcasts it only when its measured size is small and
-    uses a shuffle join otherwise."""
+    fingerprints seen twice. They are marked in a bitmap of fixed size, which
+    every task gets, and only rows whose bit is set are grouped exactly. Where
+    very many lines repeat, more single rows pass the bitmap and are grouped
+    too, at the cost of a larger shuffle."""
     keys = [c for c in (key_columns or DUPLICATE_KEY_COLUMNS) if c in bars.columns]
     keyed = bars.select(*keys, "source_key", _fingerprint(bars, keys).alias("_fp"))
-    repeated = keyed.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_fp")
-    candidates = keyed.join(repeated, "_fp", "left_semi")
+    repeated = keyed.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    word, bit = F.expr(f"pmod(_fp div 64, {BITMAP_WORDS})"), F.expr("shiftleft(1L, CAST(pmod(_fp, 64) AS INT))")
+    bitmap = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    candidates = (
+        keyed.withColumn("_word", word).join(F.broadcast(bitmap), "_word").where(F.col("_bits").bitwiseAND(bit) != 0)
+    )
     return (
         candidates.groupBy(*keys)
         .agg(
