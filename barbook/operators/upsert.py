@@ -2,10 +2,11 @@
 
 Three tables:
 
-- ``state``: the mergeable roll-up state per (ISIN, Date, source_key), i.e. each
-  delivered part's contribution to each instrument-day. Keeping partial states
-  instead of bars makes the table a fraction of the bars' size while every day
-  can still be recomputed exactly. Every merge writes a folder of its own.
+- ``state``: each merge's mergeable roll-up state per (ISIN, Date), i.e. what it
+  contributed to each instrument-day, and beside it one row without an ISIN for each
+  object that it took bars of a Date from. Keeping partial states instead of bars makes
+  the table a fraction of the bars' size while every day can still be recomputed
+  exactly. Every merge writes a folder of its own.
 - ``versions``: after each merge, one small file that names the merges whose states
   count for each Date. Only the newest is read, and what a stopped merge left behind
   is in none.
@@ -44,7 +45,6 @@ from barbook.operators.report import (
 )
 from barbook.sources.bars import normalised_bars
 
-STATE_KEYS = ["ISIN", "Date", "source_key"]
 #: Folders that the states of one Date may lie in before a merge joins them.
 MERGES_APART = 16
 
@@ -112,18 +112,24 @@ class StoredReport:
         counts = F.concat_ws("/", "attempt", "Date").isin([f"{a}/{date}" for date, attempts in live.items() for a in attempts])
         return self.spark.read.schema(STATE_SCHEMA).option("basePath", self.state_path).parquet(*folders).where(counts)
 
-    def _add_state(self, normal: DataFrame, batch_id: str | None, known: dict[str, list[str]]) -> str:
+    def _objects(self, live: dict[str, list[str]]) -> DataFrame:
+        """(Date, source_key, batch_id) of what was merged. Reports stored earlier have the object in each state."""
+        return self._state(live).where("ISIN IS NULL OR source_key IS NOT NULL").select("Date", "source_key", "batch_id")
+
+    def _add_state(self, normal: DataFrame, objects: DataFrame, batch_id: str | None, known: dict[str, list[str]]) -> str:
         """Write the batch's partial states, with those of Dates that lie in many folders."""
         attempt = uuid.uuid4().hex
         if batch_id is None and any(known.values()):
-            merged = self._state(known).select("Date", "source_key").distinct()
-            same = [normal[c].eqNullSafe(merged[c]) for c in ("Date", "source_key")]
-            normal = normal.join(merged, same, "left_anti")
-        state = rollup.fast_rollup_state(normal, STATE_KEYS).withColumn("batch_id", F.lit(batch_id).cast("string"))
+            merged = self._objects(known).select("Date", "source_key").distinct()
+            same = lambda rows: [rows[c].eqNullSafe(merged[c]) for c in ("Date", "source_key")]
+            # Names of the objects delivered for a few Dates: far fewer than their bars.
+            normal, objects = (rows.join(F.broadcast(merged), same(rows), "left_anti") for rows in (normal, objects))
+        objects = objects.withColumn("batch_id", F.lit(batch_id).cast("string"))
+        state = rollup.fast_rollup_state(normal).unionByName(objects, allowMissingColumns=True)
         crowded = {d: attempts for d, attempts in known.items() if len(attempts) >= MERGES_APART}
         if crowded:
             state = state.unionByName(self._state(crowded).drop("attempt"))
-        state.repartition("Date", "ISIN").write.partitionBy("Date").parquet(f"{self.state_path}/attempt={attempt}")
+        state.write.partitionBy("Date").parquet(f"{self.state_path}/attempt={attempt}")
         return attempt
 
     def _publish(self, number: int, live: dict[str, list[str]]) -> None:
@@ -137,22 +143,26 @@ class StoredReport:
         Give a ``batch_id`` where an object may come in several batches, or where
         batches are replayed whole, as a stream does."""
         normal = normalised_bars(bars, extra=("source_key",))
-        # The days a batch touches are bounded by the calendar, not by its size.
-        dates = [r[0] for r in normal.select("Date").distinct().collect()]
-        if not dates:
-            return
-        number, live = self._current()
-        known = {d: live.get(d, []) for d in dates}
-        if batch_id is None or not self._state(known).where(F.col("batch_id") == batch_id).take(1):
-            attempt = self._add_state(normal, batch_id, known)
-            known = {d: [*(a if len(a) < MERGES_APART else []), attempt] for d, a in known.items()}
-            self._publish(number + 1, live | known)
-        state = self._state(known).drop("source_key", "batch_id", "attempt")
+        # Read once, for the Dates and for the record of what was merged. They are few names.
+        objects = normal.select("Date", "source_key").distinct().coalesce(1).persist()
+        try:
+            # The days a batch touches are bounded by the calendar, not by its size.
+            dates = [r[0] for r in objects.select("Date").distinct().collect()]
+            if not dates:
+                return
+            number, live = self._current()
+            known = {d: live.get(d, []) for d in dates}
+            if batch_id is None or not self._objects(known).where(F.col("batch_id") == batch_id).take(1):
+                attempt = self._add_state(normal, objects, batch_id, known)
+                known = {d: [*(a if len(a) < MERGES_APART else []), attempt] for d, a in known.items()}
+                self._publish(number + 1, live | known)
+        finally:
+            objects.unpersist()
+        state = self._state(known).where("ISIN IS NOT NULL").drop("source_key", "batch_id", "attempt")
         days = with_datetime(rollup.finish_rollup(rollup.merge_rollup_state(state)))
         days = add_report_measures(days, self.rate)
         (
             days.select(*REPORT_COLUMNS, qualifies(days).alias("in_report"), "Date")
-            .repartition("Date", "ISIN")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("Date")
@@ -167,7 +177,7 @@ class StoredReport:
 
     def merged_objects(self) -> DataFrame:
         """Keys of the objects merged so far."""
-        return self._state(self._current()[1]).select("source_key").distinct()
+        return self._objects(self._current()[1]).select("source_key").distinct()
 
 
 def folders_in_order(bars: DataFrame) -> list[str]:

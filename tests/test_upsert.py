@@ -76,3 +76,14 @@ def test_states_are_joined_and_still_tell_what_was_merged(spark, tmp_path, monke
     for batch in (None, "1"):
         stored.merge(bars.where("source_key = '2022-12-02/1.csv'"), batch)
         assert rows_of_spark(stored.report()) == rows_of_spark(daily_report(bars))
+
+
+def test_a_merge_keeps_one_state_for_each_instrument_day(spark, tmp_path):
+    # Made-up bars of one day that came in five objects.
+    rows = [("A", "AA", "2022-12-01", f"09:0{n}", 1.0, 2.0, 1.0, 2.0, 10, f"2022-12-01/{n}.csv") for n in range(5)]
+    bars, stored = spark.createDataFrame(rows, BAR_SCHEMA), StoredReport(spark, str(tmp_path / "stored"))
+    for _ in range(2):
+        stored.merge(bars)
+        assert stored._state(stored._current()[1]).where("ISIN IS NOT NULL").count() == 1
+        assert stored.merged_objects().count() == 5
+        assert rows_of_spark(stored.report()) == rows_of_spark(daily_report(bars))
