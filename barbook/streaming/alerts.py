@@ -35,7 +35,8 @@ def on_time_minutes(bars: DataFrame) -> DataFrame:
 def find_alerts(minutes: DataFrame, open_day: str | None = None) -> DataFrame:
     """The alerts of whole days of minutes. On ``open_day``, which is still trading, an
     instrument is silent only once others have traded for long enough after its last bar."""
-    once = minutes.groupBy("ISIN", "Date", "datetime").agg(F.min("price").alias("price"))
+    # One shuffle by instrument-day serves both the grouping and the windows.
+    once = minutes.repartition("ISIN", "Date").groupBy("ISIN", "Date", "datetime").agg(F.min("price").alias("price"))
     day = Window.partitionBy("ISIN", "Date").orderBy("datetime")
     previous = F.last("price", ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, -1))
     seen = once.select("*", previous.alias("previous"), F.lead("datetime").over(day).alias("next"))
@@ -67,38 +68,41 @@ class AlertStore:
         self.alerts_path = f"{path.rstrip('/')}/alerts"
 
     def _replace(self, rows: DataFrame, path: str, *parts: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Parts of a day are gathered in few files, and a large day is split over several tasks.
+        writer = rows.hint("rebalance", "Date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*parts).parquet(path)
 
-    def days(self) -> list[str]:
-        """Days with minutes, from the names of their folders."""
+    def _batches(self) -> dict[str, set[str]]:
+        """The batches that brought minutes of each day, from the names of their folders."""
         folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.minutes_path)
         files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
-        return sorted(n.removeprefix("Date=") for n in names if n.startswith("Date="))
+        found = {}
+        for f in files.globStatus(folder.suffix("/Date=*/batch=*")) if files.exists(folder) else []:
+            day, batch = f.getPath().getParent().getName(), f.getPath().getName()
+            found.setdefault(day.removeprefix("Date="), set()).add(batch.removeprefix("batch="))
+        return found
+
+    def days(self) -> list[str]:
+        """Days with minutes."""
+        return sorted(self._batches())
 
     def _raise_alerts(self, days: list[str], open_day: str | None) -> None:
         minutes = self.spark.read.schema(MINUTE_SCHEMA).parquet(self.minutes_path).where(F.col("Date").isin(days))
         # A day whose alerts are all gone still needs an empty partition: a row without an instrument keeps it.
         kept = self.spark.createDataFrame([(d,) for d in days], "Date string")
         alerts = find_alerts(minutes, open_day).unionByName(kept, allowMissingColumns=True)
-        self._replace(alerts.repartition("Date"), self.alerts_path, "Date")
+        self._replace(alerts, self.alerts_path, "Date")
 
     def add(self, bars: DataFrame, batch: str) -> None:
         """Take in one batch of delivered bars; the same batch again changes nothing."""
-        minutes = on_time_minutes(bars).withColumn("batch", F.lit(batch)).persist()
-        try:
-            # A batch touches few days, whatever its size.
-            touched = [r[0] for r in minutes.select("Date").distinct().collect()]
-            if not touched:
-                return
-            before = self.days()
-            self._replace(minutes, self.minutes_path, "Date", "batch")
-        finally:
-            minutes.unpersist()
-        newest = max([*before, *touched])
+        self._replace(on_time_minutes(bars).withColumn("batch", F.lit(batch)), self.minutes_path, "Date", "batch")
+        batches = self._batches()
+        touched = [d for d, names in batches.items() if batch in names]
+        if not touched:
+            return
         # The day that was open until now is over once a later one begins.
-        self._raise_alerts(sorted({*touched, *before[-1:]}), newest)
+        before = sorted(d for d, names in batches.items() if names - {batch})
+        self._raise_alerts(sorted({*touched, *before[-1:]}), max([*before, *touched]))
 
     def close_day(self) -> None:
         """Raise the last alerts of the newest day after its last delivery."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
+import pytest
 from pyspark.sql import functions as F
 
 from barbook.plans.prices import BAR_ALERTS_SQL
@@ -57,3 +60,22 @@ def test_restart_neither_loses_nor_repeats_alerts(spark, tmp_path):
     store.add(bars(spark, ("A", day, day, "09:00", 10.0), ("A", day, day, "09:00", 10.0)), "9")
     store.close_day()
     assert [(t, k) for _, t, k, _ in found(store)] == [("01 10:00", "jump"), ("01 12:00", "jump"), ("01 13:00", "silent")]
+
+
+def test_minutes_of_a_day_lie_in_few_files(spark, tmp_path):
+    # Made-up bars of one day that are spread over many tasks.
+    day, store = "2022-12-01", AlertStore(spark, str(tmp_path))
+    store.add(bars(spark, *((f"I{n}", day, day, "09:00", 1.0) for n in range(200))).repartition(40), "0")
+    assert len(list(tmp_path.glob("minutes/Date=*/batch=0/*.parquet"))) == 1
+
+
+def test_a_stopped_batch_still_closes_the_day_before(spark, tmp_path, monkeypatch):
+    # Made-up bars: the second batch stops after its minutes are written, and is run again.
+    store = AlertStore(spark, str(tmp_path))
+    store.add(bars(spark, ("A", "2022-12-01", "2022-12-01", "09:00", 1.0)), "0")
+    later = bars(spark, ("A", "2022-12-02", "2022-12-02", "09:00", 1.0))
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(store, "_raise_alerts", Mock(side_effect=InterruptedError))
+        store.add(later, "1")
+    store.add(later, "1")
+    assert found(store) == [("A", "01 09:00", "silent", None)]
