@@ -7,10 +7,10 @@
    sketches differ tells high similarities apart. The set's own parity bitmap follows it.
 3. In every bucket all members are compared with one hub, the member that shares the most
    buckets. So a bucket full of copies costs about one comparison a member. Members that
-   are still in another component than the hub are then compared with all the rest, if the
-   bucket is small. In a large one, such as the texts made from one template, only those
-   meet that share one of their rarest shingles, as all pairs that are similar enough do.
-   No link between two components is missed.
+   are still in another component than the hub are then compared with all the rest. Those
+   of a large bucket, such as the texts made from one template, meet in blocks, which
+   compare sketches in bulk and return only pairs that may be similar enough. No link
+   between two components is missed.
 4. Sketches rule out pairs that are clearly too different; the others are confirmed on
    their full shingle sets, and the links' connected components are the result.
 """
@@ -37,8 +37,10 @@ SAMPLES = BANDS * ROWS
 BITS, SET_BITS = 512, 1024
 #: Turns in which all members of a bucket meet one hub, before the members still apart meet all others.
 HUB_TURNS = 1
-#: Members of a bucket that are compared pair by pair if they are still apart.
+#: Members of a bucket up to which a join compares those still apart; larger buckets are compared in blocks.
 FEW = 64
+#: Members of a large bucket in one block.
+BLOCK = 4096
 #: Shingles hashed at once.
 AT_ONCE = 60_000
 
@@ -138,47 +140,40 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return pairs.join(of("b"), "b").join(of("a"), "a").where(similar("text_a", "text_b")).select("a", "b")
 
 
-def _shingles_of(texts: DataFrame, words: int) -> DataFrame:
-    """(node, shingle): the set of every text, a row for each shingle."""
+def _met_in_blocks(split: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of each bucket's members with different roots whose sizes and sketches leave the similarity possible.
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for node, text in zip(*(batch.column(c).to_pylist() for c in ("node", "text"))):
-                held = shingles(text, words).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(held), node)), pa.array(held)], ["node", "shingle"])
-
-    return texts.select("node", "text").mapInArrow(spread, "node long, shingle long")
-
-
-def _rare_pairs(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """(a, b) of members (node, root, n_shingles, sketch) with different roots that may be similar enough.
-
-    Shingles are ranked from rare to frequent. Two similar sets share one among the first of
-    both, since too few would be left otherwise: the smaller set needs to look at about a
-    seventh of its shingles, the larger at a quarter (for 75 percent). So what a template
-    gives to all of its texts is hardly ever looked at.
+    ``split`` holds (bucket, size, node, root, hub_root, n_shingles, sketch). A bucket's
+    members are dealt to blocks of about ``BLOCK``, and every two blocks meet in one task.
+    Only pairs that may be similar enough leave it. Members of the hub's component
+    don't meet each other.
     """
-    sizes = members.groupBy("root").agg(F.count("*").alias("weight"))
-    known = stored(_shingles_of(texts.join(members.select("node"), "node"), words), "shingles")
-    often = known.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    shared = known.join(often, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
-    n, alone = F.col("n_shingles"), F.col("n_shingles") - F.size("shared")
-    first = lambda part, whole: n - F.ceil(n * part / whole) + 1
-    looked_at = F.slice("shared", 1, F.greatest(first(percent, 100) - alone, F.lit(0)).cast("int"))
-    placed = members.join(sizes, "root").join(shared, "node").select("node", "root", "weight", "n_shingles", alone.alias("alone"), F.posexplode(looked_at).alias("place", "of"))
-    ranked = placed.select("node", "root", "weight", "n_shingles", "of.shingle", (F.col("alone") + F.col("place") < first(2 * percent, 100 + percent)).alias("early"))
-    ranked = stored(ranked, "rare-shingles")
-    # Members of the largest component that holds a shingle needn't meet each other.
-    main = ranked.groupBy("shingle").agg(F.max_by("root", F.struct("weight", "root")).alias("main"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("shingle", "main")
-    others = ranked.join(main, "shingle").where("root != main")
-    order = lambda side: F.struct(F.col(f"{side}.n_shingles"), F.col(f"{side}.node"))
-    met = lambda small, large: (
-        small.where("early").alias("s").join(large.alias("l"), "shingle").where(F.col("s.root") != F.col("l.root")).where(order("s") < order("l"))
-        .where(100 * F.col("s.n_shingles") >= percent * F.col("l.n_shingles")).select(F.col("s.node").alias("s"), F.col("l.node").alias("l"))
+    most, odd_words = allowed_difference(percent / 100), BITS // 64
+
+    def meet(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("n_shingles")
+        node, root, size, own, apart = (cell[c].to_numpy() for c in ("node", "root", "n_shingles", "own", "apart"))
+        sketch = cell["sketch"].combine_chunks().flatten().to_numpy().reshape(len(node), -1).T.copy()
+        within = cell["low"][0] == cell["high"][0]
+        begin, end = np.searchsorted(100 * size, percent * size), np.searchsorted(percent * size, 100 * size, "right")
+        differ = lambda words, of, i: np.bitwise_count((words[:, of] ^ words[:, i : i + 1]).view(np.uint64)).sum(0, dtype=np.int64)
+        found = [np.zeros((2, 0), np.int64)]
+        for i in np.flatnonzero(apart):
+            at = begin[i] + np.flatnonzero(differ(sketch[:odd_words], slice(begin[i], end[i]), i) <= most)
+            at = at[(root[at] != root[i]) & (~apart[at] | (node[at] > node[i])) & (within | (own[at] != own[i]))]
+            # As in _alike: sets differ in at least as many shingles as parity bits.
+            at = at[(100 + percent) * differ(sketch[odd_words:], at, i) <= (100 - percent) * (size[at] + size[i])]
+            found.append(np.stack((np.maximum(node[at], node[i]), np.minimum(node[at], node[i]))))
+        a, b = np.concatenate(found, 1)
+        return pa.table({"a": a, "b": b})
+
+    blocks = F.ceil(F.col("size") / BLOCK)
+    dealt = split.withColumn("own", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    cells = dealt.select(
+        "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own",
+        "node", "root", (F.col("root") != F.col("hub_root")).alias("apart"), "n_shingles", "sketch",
     )
-    pairs = met(others, ranked).unionByName(met(ranked, others)).distinct()
-    of = lambda node: members.select(F.col("node").alias(node), F.struct("node", "n_shingles", "sketch").alias(f"of_{node}"))
-    return pairs.join(of("s"), "s").join(of("l"), "l").where(_alike("of_s", "of_l", percent)).select(F.greatest("s", "l").alias("a"), F.least("s", "l").alias("b"))
+    return cells.groupBy("bucket", "low", "high").applyInArrow(meet, "a long, b long")
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
@@ -221,8 +216,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
             few = split.where(F.col("size") <= FEW)
             once = (F.col("o.root") == F.col("o.hub_root")) | (F.col("m.node") < F.col("o.node"))
             near = few.where("root != hub_root").alias("m").join(few.alias("o"), (F.col("m.bucket") == F.col("o.bucket")) & (F.col("m.root") != F.col("o.root")) & once & _alike("m", "o", percent))
-            many = stored(split.where(F.col("size") > FEW).select("node", "root", "n_shingles", "sketch").dropDuplicates(["node"]), "many")
-            pairs = near.select(*either).unionByName(_rare_pairs(many, texts, words, percent))
+            pairs = near.select(*either).unionByName(_met_in_blocks(split.where(F.col("size") > FEW), percent))
         pairs = pairs.distinct()
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         found = stored(_confirmed(pairs, texts, words, percent), "confirmed")
