@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barbook.operators.report import EUR_TO_MXN
 from barbook.operators.upsert import StoredReport
+from barbook.sources.bars import REPORT_COLUMNS
 
 
 def start_report_stream(
@@ -34,6 +35,8 @@ def start_report_stream(
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(landing)
+        # Each batch is read with every column selected here, however few its merge uses.
+        .select(*REPORT_COLUMNS, "source_key")
         .writeStream.foreachBatch(merge_batch)
         .option("checkpointLocation", checkpoint)
     )
